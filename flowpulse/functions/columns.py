@@ -70,6 +70,16 @@ def whole_minutes(start, end) -> Column:
     return F.timestamp_diff("MINUTE", col_(start), col_(end))
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def floor_to_minutes(ts, minutes: int) -> Column:
+    """Start of the ``minutes``-long slot holding ``ts``, slots aligned to midnight UTC."""
+    epoch = ts_lit(EPOCH)
+    n = F.floor(F.timestamp_diff("MINUTE", epoch, col_(ts)) / minutes) * minutes
+    return F.timestamp_add("MINUTE", n.cast("long"), epoch)
+
+
 def add_minutes(ts, minutes) -> Column:
     return F.timestamp_add("MINUTE", F.lit(minutes) if not isinstance(minutes, Column) else minutes,
                            col_(ts))

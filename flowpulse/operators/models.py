@@ -11,6 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +29,15 @@ SPLIT_DATE = dt.datetime(2026, 4, 5)
 FORECAST_HISTORY = 15
 
 
+def _array_median(values):
+    """Median of a short array: the middle value, or the mean of the two middle ones."""
+    xs = F.array_sort(values)
+    n = F.size(xs)
+    lo = F.get(xs, F.floor((n - 1) / 2).cast("int"))
+    hi = F.get(xs, F.floor(n / 2).cast("int"))
+    return F.when(n > 0, (lo + hi) / 2)
+
+
 def task_duration_forecast(task_instances: DataFrame, split=SPLIT_DATE,
                            history: int = FORECAST_HISTORY) -> DataFrame:
     """Forecast run time of each successful instance on or after ``split``.
@@ -37,7 +50,7 @@ def task_duration_forecast(task_instances: DataFrame, split=SPLIT_DATE,
     ok = successful_durations(task_instances).select(*TASK, "execution_date", "duration_seconds")
     w = Window.partitionBy(*TASK).orderBy("execution_date")
     prior = w.rowsBetween(-history, -1)
-    feats = ok.withColumn("base", F.median("duration_seconds").over(prior))
+    feats = ok.withColumn("base", _array_median(F.collect_list("duration_seconds").over(prior)))
     cut = ts_lit(split)
     train = feats.where((F.col("execution_date") < cut) & F.col("base").isNotNull()
                         & (F.col("base") > 0))
@@ -78,9 +91,6 @@ def task_trouble_prediction(task_instances: DataFrame, split=SPLIT_DATE) -> Data
     task, DAG, operator and pool, plus the retry limit; a logistic
     regression fitted on instances before ``split`` combines them.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
     lab = labelled_instances(task_instances).select(
         "dag_id", "task_id", "operator", "pool", "max_retries", "execution_date", "label")
     cut = ts_lit(split)
@@ -92,9 +102,15 @@ def task_trouble_prediction(task_instances: DataFrame, split=SPLIT_DATE) -> Data
     feats = feats.withColumn("retries", F.coalesce(F.col("max_retries"), F.lit(0)).cast("double"))
     cols = ["r_task", "r_dag", "r_op", "r_pool", "retries"]
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01) \
-        .fit(assembled.where(F.col("execution_date") < cut))
+    # The optimiser passes over the training set once per iteration; keep it
+    # materialised (memory, spilling to disk) instead of recomputing windows.
+    train = (assembled.where(F.col("execution_date") < cut).select("features", "label")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
+                                   regParam=0.01).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(assembled.where(F.col("execution_date") >= cut))
-    from pyspark.ml.functions import vector_to_array
     return scored.select("dag_id", "execution_date", "task_id",
                          vector_to_array("probability")[1].alias("p_trouble"))

@@ -13,7 +13,7 @@ from flowpulse.sources import payloads
 from flowpulse.sources.tables import read_table
 
 
-def _load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def load_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     ensure_utc(spark)
     return [read_table(spark, folder, n) for n in names]
 
@@ -21,310 +21,310 @@ def _load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 # Runs -----------------------------------------------------------------------
 
 def latest_execution_date(spark, folder):
-    return runs.latest_execution_date(*_load(spark, folder, "dag_runs"))
+    return runs.latest_execution_date(*load_tables(spark, folder, "dag_runs"))
 
 
 def latest_non_backfill_run(spark, folder):
-    return runs.latest_non_backfill_run(*_load(spark, folder, "dag_runs"))
+    return runs.latest_non_backfill_run(*load_tables(spark, folder, "dag_runs"))
 
 
 def monitor_gate(spark, folder):
-    return runs.monitor_gate(*_load(spark, folder, "dag_runs", "dag_config"))
+    return runs.monitor_gate(*load_tables(spark, folder, "dag_runs", "dag_config"))
 
 
 def run_budget_status(spark, folder, as_of=DEFAULT_AS_OF):
-    return runs.run_budget_status(*_load(spark, folder, "dag_runs", "dag_config"), as_of=as_of)
+    return runs.run_budget_status(*load_tables(spark, folder, "dag_runs", "dag_config"), as_of=as_of)
 
 
 def dag_daily_outcomes(spark, folder):
-    return runs.dag_daily_outcomes(*_load(spark, folder, "dag_runs"))
+    return runs.dag_daily_outcomes(*load_tables(spark, folder, "dag_runs"))
 
 
 def failure_streaks(spark, folder):
-    return runs.failure_streaks(*_load(spark, folder, "dag_runs"))
+    return runs.failure_streaks(*load_tables(spark, folder, "dag_runs"))
 
 
 def mean_time_to_recovery(spark, folder):
-    return runs.mean_time_to_recovery(*_load(spark, folder, "dag_runs"))
+    return runs.mean_time_to_recovery(*load_tables(spark, folder, "dag_runs"))
 
 
 def run_duration_ewma(spark, folder):
-    return runs.run_duration_ewma(*_load(spark, folder, "dag_runs"))
+    return runs.run_duration_ewma(*load_tables(spark, folder, "dag_runs"))
 
 
 def missing_scheduled_runs(spark, folder):
-    return runs.missing_scheduled_runs(*_load(spark, folder, "dag_runs", "dag_config"))
+    return runs.missing_scheduled_runs(*load_tables(spark, folder, "dag_runs", "dag_config"))
 
 
 # Tasks ----------------------------------------------------------------------
 
 def adjacent_task_pairs(spark, folder):
-    return tasks.adjacent_task_pairs(*_load(spark, folder, "task_instances"))
+    return tasks.adjacent_task_pairs(*load_tables(spark, folder, "task_instances"))
 
 
 def unfinished_task_runs(spark, folder):
-    return tasks.unfinished_task_runs(*_load(spark, folder, "task_instances"))
+    return tasks.unfinished_task_runs(*load_tables(spark, folder, "task_instances"))
 
 
 def failed_task_instances(spark, folder):
-    return tasks.failed_task_instances(*_load(spark, folder, "task_instances"))
+    return tasks.failed_task_instances(*load_tables(spark, folder, "task_instances"))
 
 
 def task_log_urls(spark, folder, base_url=DEFAULT_BASE_URL):
-    return tasks.task_log_urls(*_load(spark, folder, "task_instances"), base_url=base_url)
+    return tasks.task_log_urls(*load_tables(spark, folder, "task_instances"), base_url=base_url)
 
 
 def stuck_queued_tasks(spark, folder, as_of=DEFAULT_AS_OF, max_minutes=30):
-    return tasks.stuck_queued_tasks(*_load(spark, folder, "task_instances"), as_of, max_minutes)
+    return tasks.stuck_queued_tasks(*load_tables(spark, folder, "task_instances"), as_of, max_minutes)
 
 
 def zombie_tasks(spark, folder, as_of=DEFAULT_AS_OF, max_hours=6):
-    return tasks.zombie_tasks(*_load(spark, folder, "task_instances"), as_of, max_hours)
+    return tasks.zombie_tasks(*load_tables(spark, folder, "task_instances"), as_of, max_hours)
 
 
 def run_durations(spark, folder):
-    return tasks.run_durations(*_load(spark, folder, "task_instances"))
+    return tasks.run_durations(*load_tables(spark, folder, "task_instances"))
 
 
 def slowest_runs_top10(spark, folder):
-    return tasks.slowest_runs_top10(*_load(spark, folder, "task_instances"))
+    return tasks.slowest_runs_top10(*load_tables(spark, folder, "task_instances"))
 
 
 def flaky_tasks(spark, folder):
-    return tasks.flaky_tasks(*_load(spark, folder, "task_instances"))
+    return tasks.flaky_tasks(*load_tables(spark, folder, "task_instances"))
 
 
 def retry_histogram(spark, folder):
-    return tasks.retry_histogram(*_load(spark, folder, "task_instances"))
+    return tasks.retry_histogram(*load_tables(spark, folder, "task_instances"))
 
 
 def dag_task_volume_top10(spark, folder):
-    return tasks.dag_task_volume_top10(*_load(spark, folder, "task_instances"))
+    return tasks.dag_task_volume_top10(*load_tables(spark, folder, "task_instances"))
 
 
 def busy_time_share(spark, folder):
-    return tasks.busy_time_share(*_load(spark, folder, "task_instances"))
+    return tasks.busy_time_share(*load_tables(spark, folder, "task_instances"))
 
 
 def queue_wait_by_pool(spark, folder):
-    return tasks.queue_wait_by_pool(*_load(spark, folder, "task_instances"))
+    return tasks.queue_wait_by_pool(*load_tables(spark, folder, "task_instances"))
 
 
 def host_load_daily(spark, folder):
-    return tasks.host_load_daily(*_load(spark, folder, "task_instances"))
+    return tasks.host_load_daily(*load_tables(spark, folder, "task_instances"))
 
 
 def concurrency_peaks(spark, folder):
-    return tasks.concurrency_peaks(*_load(spark, folder, "task_instances"))
+    return tasks.concurrency_peaks(*load_tables(spark, folder, "task_instances"))
 
 
 def run_start_delay(spark, folder):
-    return tasks.run_start_delay(*_load(spark, folder, "task_instances", "dag_config"))
+    return tasks.run_start_delay(*load_tables(spark, folder, "task_instances", "dag_config"))
 
 
 def deadline_history(spark, folder):
-    return tasks.deadline_history(*_load(spark, folder, "task_instances", "dag_config"))
+    return tasks.deadline_history(*load_tables(spark, folder, "task_instances", "dag_config"))
 
 
 def sla_compliance_daily(spark, folder):
-    return tasks.sla_compliance_daily(*_load(spark, folder, "task_instances", "dag_config"))
+    return tasks.sla_compliance_daily(*load_tables(spark, folder, "task_instances", "dag_config"))
 
 
 # Durations ------------------------------------------------------------------
 
 def task_duration_stats(spark, folder):
-    return durations.task_duration_stats(*_load(spark, folder, "task_instances"))
+    return durations.task_duration_stats(*load_tables(spark, folder, "task_instances"))
 
 
 def task_duration_median(spark, folder):
-    return durations.task_duration_median(*_load(spark, folder, "task_instances"))
+    return durations.task_duration_median(*load_tables(spark, folder, "task_instances"))
 
 
 def task_duration_percentiles_approx(spark, folder):
-    return durations.task_duration_percentiles_approx(*_load(spark, folder, "task_instances"))
+    return durations.task_duration_percentiles_approx(*load_tables(spark, folder, "task_instances"))
 
 
 def task_duration_outliers(spark, folder):
-    return durations.task_duration_outliers(*_load(spark, folder, "task_instances"))
+    return durations.task_duration_outliers(*load_tables(spark, folder, "task_instances"))
 
 
 def duration_regressions(spark, folder, as_of=DEFAULT_AS_OF):
-    return durations.duration_regressions(*_load(spark, folder, "task_instances"), as_of=as_of)
+    return durations.duration_regressions(*load_tables(spark, folder, "task_instances"), as_of=as_of)
 
 
 # Failures and data quality --------------------------------------------------
 
 def last_failure_per_task(spark, folder):
-    return failures.last_failure_per_task(*_load(spark, folder, "task_failures"))
+    return failures.last_failure_per_task(*load_tables(spark, folder, "task_failures"))
 
 
 def orphan_failures(spark, folder):
-    return failures.orphan_failures(*_load(spark, folder, "task_failures", "task_instances"))
+    return failures.orphan_failures(*load_tables(spark, folder, "task_failures", "task_instances"))
 
 
 def top_failing_tasks(spark, folder):
-    return failures.top_failing_tasks(*_load(spark, folder, "task_failures"))
+    return failures.top_failing_tasks(*load_tables(spark, folder, "task_failures"))
 
 
 def run_state_mismatch(spark, folder):
-    return quality.run_state_mismatch(*_load(spark, folder, "dag_runs", "task_instances"))
+    return quality.run_state_mismatch(*load_tables(spark, folder, "dag_runs", "task_instances"))
 
 
 def runs_missing_from_export(spark, folder):
-    return quality.runs_missing_from_export(*_load(spark, folder, "task_instances", "dag_runs"))
+    return quality.runs_missing_from_export(*load_tables(spark, folder, "task_instances", "dag_runs"))
 
 
 def incomplete_runs(spark, folder):
-    return quality.incomplete_runs(*_load(spark, folder, "dag_runs", "task_instances"))
+    return quality.incomplete_runs(*load_tables(spark, folder, "dag_runs", "task_instances"))
 
 
 def config_coverage(spark, folder):
-    return quality.config_coverage(*_load(spark, folder, "dag_config", "dag_runs"))
+    return quality.config_coverage(*load_tables(spark, folder, "dag_config", "dag_runs"))
 
 
 def task_changes_quarantine(spark, folder):
-    return quality.task_changes_quarantine(*_load(spark, folder, "task_instances"))
+    return quality.task_changes_quarantine(*load_tables(spark, folder, "task_instances"))
 
 
 def landing_lag_approx(spark, folder):
-    return landing.landing_lag_approx(*_load(spark, folder, "task_instances"))
+    return landing.landing_lag_approx(*load_tables(spark, folder, "task_instances"))
 
 
 def late_change_counts(spark, folder):
-    return landing.late_change_counts(*_load(spark, folder, "task_instances"))
+    return landing.late_change_counts(*load_tables(spark, folder, "task_instances"))
 
 
 def distinct_counts_approx(spark, folder):
-    return landing.distinct_counts_approx(*_load(spark, folder, "task_instances"))
+    return landing.distinct_counts_approx(*load_tables(spark, folder, "task_instances"))
 
 
 # Payloads -------------------------------------------------------------------
 
 def runs_from_payloads(spark, folder):
-    return payloads.runs_from_payloads(*_load(spark, folder, "run_payloads"))
+    return payloads.runs_from_payloads(*load_tables(spark, folder, "run_payloads"))
 
 
 def first_listed_runs(spark, folder):
-    return payloads.first_listed_runs(*_load(spark, folder, "run_payloads"))
+    return payloads.first_listed_runs(*load_tables(spark, folder, "run_payloads"))
 
 
 def tasks_from_payloads(spark, folder):
-    return payloads.tasks_from_payloads(*_load(spark, folder, "task_payloads")).drop("end_text")
+    return payloads.tasks_from_payloads(*load_tables(spark, folder, "task_payloads")).drop("end_text")
 
 
 def payload_quarantine(spark, folder):
-    return payloads.payload_quarantine(*_load(spark, folder, "run_payloads", "task_payloads"))
+    return payloads.payload_quarantine(*load_tables(spark, folder, "run_payloads", "task_payloads"))
 
 
 def payload_fetch_health(spark, folder):
-    return payloads.payload_fetch_health(*_load(spark, folder, "run_payloads", "task_payloads"))
+    return payloads.payload_fetch_health(*load_tables(spark, folder, "run_payloads", "task_payloads"))
 
 
 def history_row_count(spark, folder, as_of=DEFAULT_AS_OF):
-    return history.history_row_count(*_load(spark, folder, "run_payloads", "task_payloads"), as_of)
+    return history.history_row_count(*load_tables(spark, folder, "run_payloads", "task_payloads"), as_of)
 
 
 # Catalog --------------------------------------------------------------------
 
 def table_availability_history(spark, folder):
-    return catalog.table_availability_history(*_load(spark, folder, "catalog_listing", "catalog_metadata"))
+    return catalog.table_availability_history(*load_tables(spark, folder, "catalog_listing", "catalog_metadata"))
 
 
 def table_outage_intervals(spark, folder):
-    return catalog.table_outage_intervals(*_load(spark, folder, "catalog_listing", "catalog_metadata"))
+    return catalog.table_outage_intervals(*load_tables(spark, folder, "catalog_listing", "catalog_metadata"))
 
 
 def dropped_tables(spark, folder):
-    return catalog.dropped_tables(*_load(spark, folder, "catalog_listing"))
+    return catalog.dropped_tables(*load_tables(spark, folder, "catalog_listing"))
 
 
 def catalog_changes_between_checks(spark, folder):
-    return catalog.catalog_changes_between_checks(*_load(spark, folder, "catalog_listing"))
+    return catalog.catalog_changes_between_checks(*load_tables(spark, folder, "catalog_listing"))
 
 
 def database_availability_summary(spark, folder):
-    return catalog.database_availability_summary(*_load(spark, folder, "catalog_listing", "catalog_metadata"))
+    return catalog.database_availability_summary(*load_tables(spark, folder, "catalog_listing", "catalog_metadata"))
 
 
 def stale_tables(spark, folder, as_of=DEFAULT_AS_OF, days=30):
-    return catalog.stale_tables(*_load(spark, folder, "catalog_metadata"), as_of, days)
+    return catalog.stale_tables(*load_tables(spark, folder, "catalog_metadata"), as_of, days)
 
 
 def catalog_tables(spark, folder, as_of=DEFAULT_AS_OF, databases=None):
-    return catalog.catalog_tables(*_load(spark, folder, "catalog_listing"), as_of, databases)
+    return catalog.catalog_tables(*load_tables(spark, folder, "catalog_listing"), as_of, databases)
 
 
 # Jobs -----------------------------------------------------------------------
 
 def job_failure_signatures(spark, folder):
-    return jobs.job_failure_signatures(*_load(spark, folder, "job_results"))
+    return jobs.job_failure_signatures(*load_tables(spark, folder, "job_results"))
 
 
 def job_failure_rate(spark, folder):
-    return jobs.job_failure_rate(*_load(spark, folder, "job_results"))
+    return jobs.job_failure_rate(*load_tables(spark, folder, "job_results"))
 
 
 def traceback_near_duplicates(spark, folder):
-    return jobs.traceback_near_duplicates(*_load(spark, folder, "job_results"))
+    return jobs.traceback_near_duplicates(*load_tables(spark, folder, "job_results"))
 
 
 # Alerts ---------------------------------------------------------------------
 
 def deadline_alerts(spark, folder, as_of=DEFAULT_AS_OF, recipients=DEFAULT_RECIPIENTS):
-    return alerts.deadline_alerts(*_load(spark, folder, "dag_runs", "task_instances"), as_of, recipients)
+    return alerts.deadline_alerts(*load_tables(spark, folder, "dag_runs", "task_instances"), as_of, recipients)
 
 
 def task_gap_alerts(spark, folder, as_of=DEFAULT_AS_OF, max_gap_minutes=5, recipients=DEFAULT_RECIPIENTS):
-    return alerts.task_gap_alerts(*_load(spark, folder, "task_instances"), as_of, max_gap_minutes, recipients)
+    return alerts.task_gap_alerts(*load_tables(spark, folder, "task_instances"), as_of, max_gap_minutes, recipients)
 
 
 def run_overrun_alerts(spark, folder, as_of=DEFAULT_AS_OF, recipients=DEFAULT_RECIPIENTS):
-    return alerts.run_overrun_alerts(*_load(spark, folder, "dag_runs", "dag_config"), as_of, recipients)
+    return alerts.run_overrun_alerts(*load_tables(spark, folder, "dag_runs", "dag_config"), as_of, recipients)
 
 
 def failed_task_alerts(spark, folder, as_of=DEFAULT_AS_OF, base_url=DEFAULT_BASE_URL,
                        recipients=DEFAULT_RECIPIENTS):
-    ti, tf, cfg = _load(spark, folder, "task_instances", "task_failures", "dag_config")
+    ti, tf, cfg = load_tables(spark, folder, "task_instances", "task_failures", "dag_config")
     return alerts.failed_task_alerts(ti, tf, cfg, as_of, base_url, recipients, rule="attempts")
 
 
 def failed_task_alerts_duration_rule(spark, folder, as_of=DEFAULT_AS_OF, base_url=DEFAULT_BASE_URL,
                                      recipients=DEFAULT_RECIPIENTS):
-    ti, tf, cfg = _load(spark, folder, "task_instances", "task_failures", "dag_config")
+    ti, tf, cfg = load_tables(spark, folder, "task_instances", "task_failures", "dag_config")
     return alerts.failed_task_alerts(ti, tf, cfg, as_of, base_url, recipients, rule="duration")
 
 
 def monitor_alerts(spark, folder, as_of=DEFAULT_AS_OF, base_url=DEFAULT_BASE_URL, max_gap_minutes=5,
                    recipients=DEFAULT_RECIPIENTS, subject_prefix=""):
-    dr, ti, tf, cfg = _load(spark, folder, "dag_runs", "task_instances", "task_failures", "dag_config")
+    dr, ti, tf, cfg = load_tables(spark, folder, "dag_runs", "task_instances", "task_failures", "dag_config")
     return alerts.monitor_alerts(dr, ti, tf, cfg, as_of, base_url, max_gap_minutes, recipients,
                                  subject_prefix=subject_prefix)
 
 
 def job_failure_alerts(spark, folder, as_of=DEFAULT_AS_OF, recipients=DEFAULT_RECIPIENTS):
-    return alerts.job_failure_alerts(*_load(spark, folder, "job_results"), as_of, recipients)
+    return alerts.job_failure_alerts(*load_tables(spark, folder, "job_results"), as_of, recipients)
 
 
 def alert_counts_by_dag(spark, folder, as_of=DEFAULT_AS_OF):
-    dr, ti, tf, cfg = _load(spark, folder, "dag_runs", "task_instances", "task_failures", "dag_config")
+    dr, ti, tf, cfg = load_tables(spark, folder, "dag_runs", "task_instances", "task_failures", "dag_config")
     return alerts.alert_counts_by_dag(dr, ti, tf, cfg, as_of)
 
 
 def new_alerts_since_previous_pass(spark, folder, as_of=DEFAULT_AS_OF):
-    dr, ti, tf, cfg = _load(spark, folder, "dag_runs", "task_instances", "task_failures", "dag_config")
+    dr, ti, tf, cfg = load_tables(spark, folder, "dag_runs", "task_instances", "task_failures", "dag_config")
     return alerts.new_alerts_since_previous_pass(dr, ti, tf, cfg, as_of)
 
 
 def alert_digest_by_recipient(spark, folder, as_of=DEFAULT_AS_OF):
-    tables = _load(spark, folder, "dag_runs", "task_instances", "task_failures", "dag_config", "job_results")
+    tables = load_tables(spark, folder, "dag_runs", "task_instances", "task_failures", "dag_config", "job_results")
     return alerts.alert_digest_by_recipient(*tables, as_of)
 
 
 # Models ---------------------------------------------------------------------
 
 def task_duration_forecast(spark, folder):
-    return models.task_duration_forecast(*_load(spark, folder, "task_instances"))
+    return models.task_duration_forecast(*load_tables(spark, folder, "task_instances"))
 
 
 def task_trouble_prediction(spark, folder):
-    return models.task_trouble_prediction(*_load(spark, folder, "task_instances"))
+    return models.task_trouble_prediction(*load_tables(spark, folder, "task_instances"))

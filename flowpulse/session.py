@@ -50,13 +50,17 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Stream checkpoints and intermediate tables go below it, so they survive
-    the loss of any executor. Raises if the setting is missing: a
-    machine-local fallback would not be visible to other nodes.
+    Stream checkpoints, state and job tables go below it, so they survive
+    the loss of any executor. When the session names none, a folder below
+    the session's warehouse directory (shared storage on a cluster) is set
+    as the checkpoint folder for this session and used instead.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a shared folder before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_flowpulse_work"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 

@@ -11,6 +11,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowpulse.operators.history import HISTORY_COLUMNS
 
@@ -68,6 +69,33 @@ def replace_history_day(spark: SparkSession, rows: DataFrame, table: str, ds: st
         spark.catalog.dropTempView(view)
 
 
+def replace_history_days(spark: SparkSession, rows: DataFrame, table: str, days) -> None:
+    """Replace partitions ``days`` with ``rows`` in one dynamic-partition INSERT OVERWRITE.
+
+    Partitions without rows in ``rows`` are emptied with a static overwrite.
+    The overwrite mode is set for the statement only and restored after it.
+    """
+    days = list(days)
+    for ds in days:
+        if not _DAY.match(ds):
+            raise ValueError(f"ds must be yyyy-MM-dd, not {ds!r}")
+    view = fresh_table_name("history_days")
+    rows = rows.where(F.col("date").isin(days)).select(*HISTORY_COLUMNS)
+    rows.createOrReplaceTempView(view)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "dynamic")
+        spark.sql(f"INSERT OVERWRITE TABLE {_check_ident(table)} PARTITION (date) SELECT * FROM {view}")
+    finally:
+        spark.conf.set(key, before)
+        spark.catalog.dropTempView(view)
+    present = {r[0] for r in rows.select("date").distinct().collect()}
+    for ds in days:
+        if ds not in present:
+            replace_history_day(spark, rows.limit(0), table, ds)
+
+
 def create_availability_table(spark: SparkSession, table: str, location: str | None = None) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_check_ident(table)} ({AVAILABILITY_DDL}) "
               f"USING parquet{_location(location)}")
