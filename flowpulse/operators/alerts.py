@@ -33,6 +33,11 @@ def _text(*parts) -> Column:
     return F.concat(*cols)
 
 
+def _when(c) -> Column:
+    """A timestamp as yyyy-MM-dd HH:mm:ss text for alert bodies."""
+    return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+
+
 def _alert(df: DataFrame, alert_type: str, task_id: Column, as_of, recipients, subject: Column,
            body: Column, subject_prefix: str = "") -> DataFrame:
     return df.select(
@@ -67,7 +72,7 @@ def deadline_alerts(dag_runs: DataFrame, task_instances: DataFrame, as_of=DEFAUL
     return _alert(
         open_runs, "deadline", F.lit(None), as_of, recipients,
         _text("DAG ", d, " still has unfinished tasks past its deadline"),
-        _text("DAG ", d, " has unfinished tasks in its run of ", F.col("execution_date"),
+        _text("DAG ", d, " has unfinished tasks in its run of ", _when("execution_date"),
               f" and it is past {deadline_hour:02d}:00 {zone} time. Please check and resolve the issue."),
         subject_prefix)
 
@@ -79,8 +84,7 @@ def _gap_alerts(pairs: DataFrame, as_of, max_gap_minutes, recipients, subject_pr
         late, "task_gap", nxt, as_of, recipients,
         _text("Task ", nxt, " did not start in time"),
         _text("Task ", nxt, " in DAG ", F.col("dag_id"), " started more than ", str(max_gap_minutes),
-              " minutes after task ", prev, " finished (gap ", F.round("gap_minutes", 2),
-              " minutes). Please check the scheduler."),
+              " minutes after task ", prev, " finished. Please check the scheduler."),
         subject_prefix)
 
 
@@ -104,7 +108,7 @@ def run_overrun_alerts(dag_runs: DataFrame, dag_config: DataFrame, as_of=DEFAULT
         over.withColumnRenamed("latest_execution_date", "execution_date"), "run_overrun", F.lit(None),
         as_of, recipients,
         _text("DAG ", d, " is over its run time budget"),
-        _text("DAG ", d, " has been running since ", F.col("execution_date"), " for longer than its budget of ",
+        _text("DAG ", d, " has been running since ", _when("execution_date"), " for longer than its budget of ",
               budget, " minutes. Please check and resolve the issue."),
         subject_prefix)
 
@@ -229,3 +233,117 @@ def alert_digest_by_recipient(dag_runs: DataFrame, task_instances: DataFrame, ta
     return (routed.select("dag_id", F.explode("to").alias("recipient"))
             .groupBy("recipient")
             .agg(F.count(F.lit(1)).alias("alerts"), F.countDistinct("dag_id").alias("dags")))
+
+
+# SQL statements of the alert rules at the default parameters (as_of
+# 2026-04-12 12:00:00, 5-minute gap limit, default recipients and base URL).
+
+CURRENT_TASKS = """
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, execution_date, task_id
+                                               ORDER BY change_id DESC) AS rn FROM task_instances)
+  WHERE rn = 1"""
+
+GATE = """
+  SELECT c.dag_id, c.max_minutes, l.led FROM dag_config c
+  JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dag_id ORDER BY execution_date DESC) AS r
+        FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, execution_date
+              ORDER BY change_id DESC) AS rn FROM dag_runs) WHERE rn = 1) WHERE run_type <> 'backfill')
+        WHERE r = 1) nb ON nb.dag_id = c.dag_id
+  JOIN (SELECT dag_id, max(execution_date) AS led FROM dag_runs GROUP BY 1) l ON l.dag_id = c.dag_id
+  WHERE c.is_target AND coalesce(lower(trim(nb.state)) = 'success', false) = false"""
+
+FORM_ENCODE = "replace(replace(replace(url_encode({x}), '%20', '+'), '%2A', '*'), '~', '%7E')"
+
+
+
+def log_url_sql(alias: str = "") -> str:
+    """SQL text of the log link for the row alias ``alias`` (form-URL-encoded values)."""
+    enc = [FORM_ENCODE.format(x=alias + c) for c in ("dag_id", "task_id")]
+    when = FORM_ENCODE.format(x=f"strftime({alias}execution_date, '%Y-%m-%dT%H:%M:%S')")
+    return (f"'https://scheduler.example.test/log?dag_id=' || {enc[0]} || '&task_id=' || {enc[1]}"
+            f" || '&execution_date=' || {when} || '&format=file'")
+
+
+DEADLINE_ALERTS_SQL = f"""
+WITH newest AS (SELECT dag_id, max(execution_date) AS execution_date FROM dag_runs GROUP BY 1)
+, cur AS ({CURRENT_TASKS})
+, o AS (SELECT DISTINCT c.dag_id, c.execution_date FROM cur c
+        JOIN newest n ON n.dag_id = c.dag_id AND n.execution_date = c.execution_date
+        WHERE c.end_date IS NULL AND c.task_id <> 'check_dag_status')
+SELECT 'deadline' AS alert_type, dag_id, CAST(NULL AS VARCHAR) AS task_id, execution_date,
+       TIMESTAMP '2026-04-12 12:00:00' AS as_of, ['oncall@alerts.example.test'] AS recipients,
+       'DAG ' || dag_id || ' still has unfinished tasks past its deadline' AS subject,
+       'DAG ' || dag_id || ' has unfinished tasks in its run of ' || strftime(execution_date, '%Y-%m-%d %H:%M:%S')
+         || ' and it is past 10:00 Europe/London time. Please check and resolve the issue.' AS html_content
+FROM o
+"""
+
+GAP_ALERT_COLUMNS = """'task_gap' AS alert_type, dag_id, next_task_id AS task_id, execution_date,
+       TIMESTAMP '2026-04-12 12:00:00' AS as_of, ['oncall@alerts.example.test'] AS recipients,
+       'Task ' || next_task_id || ' did not start in time' AS subject,
+       'Task ' || next_task_id || ' in DAG ' || dag_id || ' started more than 5 minutes after task '
+         || task_id || ' finished. Please check the scheduler.' AS html_content"""
+
+PAIRS = """
+  SELECT dag_id, execution_date, task_id, end_date,
+         lead(task_id) OVER w AS next_task_id, lead(start_date) OVER w AS next_start_date
+  FROM cur WINDOW w AS (PARTITION BY dag_id, execution_date ORDER BY task_order, task_id)"""
+
+TASK_GAP_ALERTS_SQL = f"""
+WITH cur AS ({CURRENT_TASKS}), p AS ({PAIRS})
+SELECT {GAP_ALERT_COLUMNS} FROM p
+WHERE epoch_us(next_start_date) - epoch_us(end_date) > 300000000
+"""
+
+OVERRUN_COLUMNS = """'run_overrun' AS alert_type, dag_id, CAST(NULL AS VARCHAR) AS task_id, led AS execution_date,
+       TIMESTAMP '2026-04-12 12:00:00' AS as_of, ['oncall@alerts.example.test'] AS recipients,
+       'DAG ' || dag_id || ' is over its run time budget' AS subject,
+       'DAG ' || dag_id || ' has been running since ' || strftime(led, '%Y-%m-%d %H:%M:%S')
+         || ' for longer than its budget of ' || max_minutes || ' minutes. Please check and resolve the issue.'
+         AS html_content"""
+
+RUN_OVERRUN_ALERTS_SQL = f"""
+WITH g AS ({GATE})
+SELECT {OVERRUN_COLUMNS} FROM g
+WHERE max_minutes IS NOT NULL AND max_minutes <> 0
+  AND epoch_us(TIMESTAMP '2026-04-12 12:00:00') - epoch_us(led) > CAST(max_minutes AS BIGINT) * 60000000
+"""
+
+FAILED_COLUMNS = f"""'task_failed' AS alert_type, c.dag_id, c.task_id, c.execution_date,
+       TIMESTAMP '2026-04-12 12:00:00' AS as_of, ['oncall@alerts.example.test'] AS recipients,
+       'Task ' || c.task_id || ' failed in DAG ' || c.dag_id AS subject,
+       'Task ' || c.task_id || ' in DAG ' || c.dag_id || ' failed and all of its retries are used up. '
+         || 'Please check and resolve the issue. Logs: ' || {log_url_sql("c.")} AS html_content"""
+
+FAILED_BASE = f"""
+WITH cur AS ({CURRENT_TASKS})
+, f AS (SELECT dag_id, execution_date, task_id, count(*) AS n, arg_max(duration, fail_id) AS last_duration
+        FROM task_failures GROUP BY 1, 2, 3)
+SELECT {FAILED_COLUMNS}
+FROM cur c JOIN dag_config d ON d.dag_id = c.dag_id AND d.is_target
+JOIN f ON f.dag_id = c.dag_id AND f.execution_date = c.execution_date AND f.task_id = c.task_id
+WHERE lower(trim(c.state)) = 'failed'"""
+
+FAILED_TASK_ALERTS_SQL = FAILED_BASE + " AND f.n > c.max_retries\n"
+
+FAILED_TASK_ALERTS_DURATION_RULE_SQL = (FAILED_BASE
+                                        + " AND f.last_duration IS NOT NULL AND f.last_duration >= c.max_retries\n")
+
+JOB_FAILURE_ALERTS_SQL = f"""
+SELECT 'job_failed' AS alert_type, dag_id, task_id, execution_date, TIMESTAMP '2026-04-12 12:00:00' AS as_of,
+       ['oncall@alerts.example.test'] AS recipients, '{JOB_FAILED_SUBJECT}' AS subject,
+       '<pre>' || traceback || '</pre>' AS html_content
+FROM job_results WHERE traceback IS NOT NULL
+"""
+
+MONITOR_ALERTS_SQL = f"""
+WITH g AS ({GATE})
+, cur AS (SELECT t.* FROM ({CURRENT_TASKS}) t JOIN g ON g.dag_id = t.dag_id AND g.led = t.execution_date)
+, p AS ({PAIRS})
+SELECT {GAP_ALERT_COLUMNS} FROM p WHERE epoch_us(next_start_date) - epoch_us(end_date) > 300000000
+UNION ALL
+SELECT {OVERRUN_COLUMNS} FROM g WHERE max_minutes IS NOT NULL AND max_minutes <> 0
+  AND epoch_us(TIMESTAMP '2026-04-12 12:00:00') - epoch_us(led) > CAST(max_minutes AS BIGINT) * 60000000
+UNION ALL
+SELECT * FROM ({FAILED_TASK_ALERTS_SQL})
+"""

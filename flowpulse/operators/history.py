@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowpulse.functions.columns import DEFAULT_AS_OF, ts_lit, whole_minutes
-from flowpulse.sources.payloads import first_listed_runs, tasks_from_payloads
+from flowpulse.sources.payloads import (
+    TASK_OBJECTS_SQL, iso_utc_sql, first_listed_runs, tasks_from_payloads,
+)
 
 HISTORY_COLUMNS = ["dag_id", "task_id", "start_date", "end_date", "duration", "status", "date"]
 
@@ -47,3 +49,28 @@ def history_rows(run_payloads: DataFrame, task_payloads: DataFrame, as_of=DEFAUL
 
 def history_row_count(run_payloads: DataFrame, task_payloads: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return history_rows(run_payloads, task_payloads, as_of).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# SQL statement of the history rows of every collector day (DuckDB), used as a check.
+HISTORY_ROWS_SQL = f"""
+WITH rf AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, ds
+              ORDER BY fetched_at DESC, fetch_id DESC) AS r FROM run_payloads WHERE status_code = 200) WHERE r = 1)
+, chosen AS (SELECT dag_id, ds, json_extract_string(payload, '$.dag_runs[0].dag_run_id') AS run_id FROM rf
+             WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+               AND json_type(payload, '$.dag_runs') = 'ARRAY' AND json_array_length(payload, '$.dag_runs') > 0)
+, tf AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, run_id, ds
+              ORDER BY fetched_at DESC, fetch_id DESC) AS r FROM task_payloads WHERE status_code = 200) WHERE r = 1)
+, sel AS (SELECT tf.* FROM tf JOIN chosen c ON c.dag_id = tf.dag_id AND c.run_id = tf.run_id AND c.ds = tf.ds)
+, o AS ({TASK_OBJECTS_SQL.format(source="sel")})
+, p AS (SELECT ds, t->>'dag_id' AS dag_id, t->>'task_id' AS task_id, t->>'state' AS status,
+          {iso_utc_sql("t->>'start_date'")} AS start_date,
+          CASE WHEN t->>'end_date' IS NULL OR trim(t->>'end_date') = '' THEN TIMESTAMP '2026-04-12 12:00:00'
+               ELSE {iso_utc_sql("t->>'end_date'")} END AS end_date
+        FROM o WHERE json_type(t) = 'OBJECT')
+SELECT dag_id, task_id, start_date, end_date, CAST(date_sub('minute', start_date, end_date) AS FLOAT) AS duration,
+       status, ds AS date FROM p
+"""
+
+HISTORY_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM (" + HISTORY_ROWS_SQL + ")"
+
+TASK_HISTORY_SNAPSHOT_SQL = "SELECT * FROM (" + HISTORY_ROWS_SQL + ") WHERE date = '2026-04-11'"

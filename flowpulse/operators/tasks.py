@@ -402,3 +402,13 @@ SELECT CAST(timezone('Europe/London', timezone('UTC', deadline_utc)) AS DATE) AS
        (count(*) FILTER (WHERE met))::DOUBLE / count(*) AS met_share
 FROM h GROUP BY 1
 """
+
+TASK_LOG_URLS_SQL = CURRENT_TASKS_SQL + """
+SELECT dag_id, execution_date, task_id,
+  'https://scheduler.example.test/log?dag_id='
+  || replace(replace(replace(url_encode(dag_id), '%20', '+'), '%2A', '*'), '~', '%7E')
+  || '&task_id=' || replace(replace(replace(url_encode(task_id), '%20', '+'), '%2A', '*'), '~', '%7E')
+  || '&execution_date=' || replace(strftime(execution_date, '%Y-%m-%dT%H:%M:%S'), ':', '%3A')
+  || '&format=file' AS log_url
+FROM cur WHERE lower(trim(state)) = 'failed'
+"""
