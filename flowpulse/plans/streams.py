@@ -12,10 +12,9 @@ from __future__ import annotations
 from flowpulse import schemas
 from flowpulse.functions.columns import DEFAULT_AS_OF
 from flowpulse.operators.current import RUN_KEY, TASK_KEY
-from flowpulse.plans.batch import load_tables
 from flowpulse.session import ensure_utc, new_run_dir
 from flowpulse.sinks.tables import fresh_table_name
-from flowpulse.sources.tables import read_table, stream_table
+from flowpulse.sources.tables import read_landed, read_table, stream_table
 from flowpulse.streaming import changes, history, monitor, upsert
 
 
@@ -85,7 +84,9 @@ def task_history_stream(spark, folder, as_of=DEFAULT_AS_OF, run_dir=None, table=
 
 def monitor_stream(spark, folder, as_of=DEFAULT_AS_OF, run_dir=None):
     """Monitor alerts for every DAG whose runs or tasks changed; returns the outbox."""
-    dr, ti, tf, cfg = load_tables(spark, folder, "dag_runs", "task_instances", "task_failures", "dag_config")
+    ensure_utc(spark)
+    dr, ti, tf, cfg = (read_landed(spark, folder, n)
+                       for n in ("dag_runs", "task_instances", "task_failures", "dag_config"))
     run_dir = run_dir or new_run_dir(spark, "monitor_stream")
     _run(monitor.start_monitor_stream(spark, stream_table(spark, folder, "dag_runs"),
                                       stream_table(spark, folder, "task_instances"), dr, ti, tf, cfg,

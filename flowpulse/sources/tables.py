@@ -25,6 +25,16 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, n) for n in names]
 
 
+def landed_pattern(folder: str, name: str) -> str:
+    """Files of export ``name`` as they land: one file or several part files."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
+def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Batch read of every landed file of export ``name`` (what a stream has seen or will see)."""
+    return spark.read.schema(schemas.INPUTS[name]).parquet(landed_pattern(folder, name))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read export ``name`` as a file stream.
@@ -36,4 +46,4 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schemas.INPUTS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(landed_pattern(folder, name))
