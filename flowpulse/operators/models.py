@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from flowpulse.functions.columns import norm_state, ts_lit
 from flowpulse.operators.current import current_tasks
 from flowpulse.operators.durations import successful_durations
+from flowpulse.session import work_dir
 
 TASK = ["dag_id", "task_id"]
 SPLIT_DATE = dt.datetime(2026, 4, 5)
@@ -55,7 +56,7 @@ def task_duration_forecast(task_instances: DataFrame, split=SPLIT_DATE,
     train = feats.where((F.col("execution_date") < cut) & F.col("base").isNotNull()
                         & (F.col("base") > 0))
     correction = (train.groupBy(*TASK)
-                  .agg(F.median(F.col("duration_seconds") / F.col("base")).alias("k")))
+                  .agg(F.percentile_approx(F.col("duration_seconds") / F.col("base"), 0.5, 1000).alias("k")))
     trained_tasks = ok.where(F.col("execution_date") < cut).select(*TASK).distinct()
     test = (feats.where(F.col("execution_date") >= cut)
             .join(trained_tasks, TASK, "left_semi")
@@ -74,25 +75,31 @@ def labelled_instances(task_instances: DataFrame) -> DataFrame:
 
 
 def _prior_rate(df: DataFrame, keys, name: str, prior_weight: float, base: float) -> DataFrame:
-    """Smoothed trouble rate of earlier instances sharing ``keys`` (strictly earlier dates)."""
-    ts = F.col("execution_date").cast("timestamp")
-    w = (Window.partitionBy(*keys).orderBy(F.unix_micros(ts))
-         .rangeBetween(Window.unboundedPreceding, -1))
-    n = F.count(F.lit(1)).over(w)
-    k = F.sum("label").over(w)
-    return df.withColumn(name, (F.coalesce(k, F.lit(0.0)) + F.lit(prior_weight * base))
-                         / (n + F.lit(prior_weight)))
+    """Smoothed trouble rate of instances sharing ``keys`` on earlier days.
+
+    Labels are first counted per (keys, day) with a map-side combined
+    aggregation; the running totals over days are a window over those daily
+    rows only, so a key holding most instances (a busy pool or operator)
+    costs one row per day, not one task holding all its instances.
+    """
+    daily = df.groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_k"))
+    w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    n = F.coalesce(F.sum("_n").over(w), F.lit(0))
+    k = F.coalesce(F.sum("_k").over(w), F.lit(0.0))
+    rates = daily.select(*keys, "day", ((k + F.lit(prior_weight * base)) / (n + F.lit(prior_weight))).alias(name))
+    return df.join(rates, [*keys, "day"], "left")
 
 
 def task_trouble_prediction(task_instances: DataFrame, split=SPLIT_DATE) -> DataFrame:
     """Probability that an instance on or after ``split`` fails or needs a retry.
 
-    Features are smoothed trouble rates of earlier instances of the same
-    task, DAG, operator and pool, plus the retry limit; a logistic
+    Features are smoothed trouble rates of instances of the same task, DAG,
+    operator and pool on earlier days, plus the retry limit; a logistic
     regression fitted on instances before ``split`` combines them.
     """
     lab = labelled_instances(task_instances).select(
-        "dag_id", "task_id", "operator", "pool", "max_retries", "execution_date", "label")
+        "dag_id", "task_id", "operator", "pool", "max_retries", "execution_date", "label",
+        F.to_date("execution_date").alias("day"))
     cut = ts_lit(split)
     base = 0.1
     feats = lab
@@ -101,13 +108,17 @@ def task_trouble_prediction(task_instances: DataFrame, split=SPLIT_DATE) -> Data
         feats = _prior_rate(feats, keys, name, 5.0, base)
     feats = feats.withColumn("retries", F.coalesce(F.col("max_retries"), F.lit(0)).cast("double"))
     cols = ["r_task", "r_dag", "r_op", "r_pool", "retries"]
-    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
-    # The optimiser passes over the training set once per iteration; keep it
-    # materialised (memory, spilling to disk) instead of recomputing windows.
+    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats).select(
+        "dag_id", "execution_date", "task_id", "features", "label")
+    # Training and scoring both read the features: write them once to the
+    # shared checkpoint folder, which also cuts the lineage of the windows.
+    work_dir(assembled.sparkSession)
+    assembled = assembled.checkpoint(eager=True)
+    # The optimiser passes over the training set once per iteration.
     train = (assembled.where(F.col("execution_date") < cut).select("features", "label")
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
+        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
                                    regParam=0.01).fit(train)
     finally:
         train.unpersist()

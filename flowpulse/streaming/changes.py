@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -98,8 +99,15 @@ def start_running_counts(changes: DataFrame, state_path: str, output_path: str,
     bucket = F.pmod(F.xxhash64("dag_id"), F.lit(buckets)).cast("int")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        narrow = batch.select(*TASK_KEY, "change_id",
-                              F.coalesce(norm_state() == "running", F.lit(False)).alias("running"))
+        narrow = (batch.select(*TASK_KEY, "change_id",
+                               F.coalesce(norm_state() == "running", F.lit(False)).alias("running"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            _merge_and_count(narrow, batch_id)
+        finally:
+            narrow.unpersist()
+
+    def _merge_and_count(narrow: DataFrame, batch_id: int) -> None:
         merge_latest(spark, narrow, state_path, TASK_KEY, "dag_bucket", bucket, batch_id)
         touched = [r[0] for r in narrow.select(bucket.alias("b")).distinct().collect()]
         if not touched:

@@ -28,10 +28,18 @@ def start_history_stream(spark: SparkSession, run_payloads: DataFrame, task_payl
     create_history_table(spark, table, table_location)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _land_and_rebuild(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _land_and_rebuild(batch: DataFrame, batch_id: int) -> None:
         days = [r[0] for r in batch.select("ds").distinct().collect()]
         if not days:
             return
-        batch.write.mode("overwrite").partitionBy("ds").parquet(f"{state_path}/batch={batch_id}")
+        (batch.hint("rebalance", "ds").write.mode("overwrite").partitionBy("ds")
+         .parquet(f"{state_path}/batch={batch_id}"))
         landed = (spark.read.schema(schemas.TASK_PAYLOADS).option("basePath", state_path)
                   .parquet(state_path).where(F.col("ds").isin(days))
                   .dropDuplicates(["fetch_id"]))

@@ -11,6 +11,7 @@ replaces a newer one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,21 +24,26 @@ from flowpulse.streaming.storage import delete_own_path, path_exists
 def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, key, partition_col: str,
                  partition_expr, batch_id: int, order_col: str = "change_id") -> None:
     """Merge ``batch`` into the table at ``table_path`` keeping the latest row per key."""
-    rows = latest_per_key(batch.withColumn(partition_col, partition_expr), key, order_col)
-    touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    batch = batch.withColumn(partition_col, partition_expr)
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    rows = latest_per_key(batch, key, order_col)
     if not touched:
         return
+    staging = None
     if path_exists(spark, table_path):
         schema = StructType(list(rows.schema.fields))
         old = (spark.read.schema(schema).parquet(table_path)
                .where(F.col(partition_col).isin(touched)))
-        rows = latest_per_key(old.unionByName(rows), key, order_col)
-    staging = f"{table_path}/_staging/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table_path))
-    delete_own_path(spark, staging)
+        # The merged rows replace partitions they are read from: stage them first.
+        staging = f"{table_path}/_staging/batch={batch_id}"
+        latest_per_key(old.unionByName(rows), key, order_col).write.mode("overwrite").parquet(staging)
+        rows = spark.read.schema(schema).parquet(staging)
+    # REBALANCE groups each partition's rows into few files and lets adaptive
+    # execution split a partition that is too large for one task.
+    (rows.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
+    if staging:
+        delete_own_path(spark, staging)
 
 
 def start_current_table(changes: DataFrame, table_path: str, checkpoint: str, key,
@@ -46,7 +52,11 @@ def start_current_table(changes: DataFrame, table_path: str, checkpoint: str, ke
     spark = changes.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, table_path, key, partition_col, F.to_date("execution_date"), batch_id)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge_latest(spark, batch, table_path, key, partition_col, F.to_date("execution_date"), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = changes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
