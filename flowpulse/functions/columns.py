@@ -108,6 +108,12 @@ def parse_iso_utc(text) -> Column:
     return F.when(t != "", F.try_to_timestamp(t)).cast("timestamp_ntz")
 
 
+def end_or_now(end_text, end_ts, as_of) -> Column:
+    """A null or empty end becomes ``as_of``; other text keeps its parsed value (null if unparseable)."""
+    blank = col_(end_text).isNull() | (F.trim(col_(end_text)) == "")
+    return F.when(blank, ts_lit(as_of)).otherwise(col_(end_ts))
+
+
 def event_time() -> Column:
     """When a task change happened: its end, else its start, else its queue time."""
     return F.coalesce(F.col("end_date"), F.col("start_date"), F.col("queued_at"))

@@ -17,9 +17,11 @@ from flowpulse.functions.columns import (
     micros_between, norm_state, recipients_lit, ts_lit, utc_to_local,
 )
 from flowpulse.operators.current import current_tasks
-from flowpulse.operators.failures import last_failure_per_task
-from flowpulse.operators.runs import latest_execution_date, monitor_gate
-from flowpulse.operators.tasks import STATUS_CHECK_TASK, adjacent_task_pairs
+from flowpulse.operators.failures import task_failure_lookup
+from flowpulse.operators.runs import latest_execution_date, monitor_gate, target_dags
+from flowpulse.operators.tasks import (
+    STATUS_CHECK_TASK, adjacent_task_pairs, run_tasks, unfinished_tasks,
+)
 
 ALERT_COLUMNS = ["alert_type", "dag_id", "task_id", "execution_date", "as_of", "recipients",
                  "subject", "html_content"]
@@ -27,7 +29,7 @@ ALERT_IDENTITY = ["alert_type", "dag_id", "execution_date", "task_id"]
 JOB_FAILED_SUBJECT = "A Spark job launched from a workflow task failed"
 
 
-def _text(*parts) -> Column:
+def alert_text(*parts) -> Column:
     """Concatenate literals and columns; null columns print as an empty string."""
     cols = [F.lit(p) if isinstance(p, str) else F.coalesce(p.cast("string"), F.lit("")) for p in parts]
     return F.concat(*cols)
@@ -63,27 +65,51 @@ def deadline_alerts(dag_runs: DataFrame, task_instances: DataFrame, as_of=DEFAUL
     """One alert per DAG whose newest run still has unfinished tasks after the deadline."""
     newest = latest_execution_date(dag_runs).select(
         "dag_id", F.col("latest_execution_date").alias("execution_date"))
-    tasks = task_instances.join(newest, ["dag_id", "execution_date"], "left_semi")
-    open_runs = (current_tasks(tasks)
-                 .where(F.col("end_date").isNull() & ~F.col("task_id").isin(*exclude))
+    open_runs = (unfinished_tasks(current_tasks(run_tasks(task_instances, newest)), exclude)
                  .select("dag_id", "execution_date").distinct()
                  .where(past_local_time(as_of, deadline_hour, zone)))
     d = F.col("dag_id")
     return _alert(
         open_runs, "deadline", F.lit(None), as_of, recipients,
-        _text("DAG ", d, " still has unfinished tasks past its deadline"),
-        _text("DAG ", d, " has unfinished tasks in its run of ", _when("execution_date"),
+        alert_text("DAG ", d, " still has unfinished tasks past its deadline"),
+        alert_text("DAG ", d, " has unfinished tasks in its run of ", _when("execution_date"),
               f" and it is past {deadline_hour:02d}:00 {zone} time. Please check and resolve the issue."),
         subject_prefix)
 
 
+def gap_exceeded(max_gap_minutes: int) -> Column:
+    """Both times known and the later start strictly more than the limit after the earlier end."""
+    return micros_between("end_date", "next_start_date") > max_gap_minutes * US_PER_MINUTE
+
+
+def retries_exhausted(rule: str = "attempts") -> Column:
+    """Whether a failed instance used up its retries.
+
+    ``attempts``: more failure records than ``max_retries``. ``duration``:
+    the last record's duration is at least ``max_retries`` (the literal rule).
+    """
+    if rule == "attempts":
+        return F.col("n_failures") > F.col("max_retries")
+    if rule == "duration":
+        return F.col("last_duration").isNotNull() & (F.col("last_duration") >= F.col("max_retries"))
+    raise ValueError(f"rule must be 'attempts' or 'duration', not {rule!r}")
+
+
+def alerts_union(*frames: DataFrame) -> DataFrame:
+    """Concatenate alert sets by column name, duplicates kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def _gap_alerts(pairs: DataFrame, as_of, max_gap_minutes, recipients, subject_prefix) -> DataFrame:
-    late = pairs.where(micros_between("end_date", "next_start_date") > max_gap_minutes * US_PER_MINUTE)
+    late = pairs.where(gap_exceeded(max_gap_minutes))
     nxt, prev = F.col("next_task_id"), F.col("task_id")
     return _alert(
         late, "task_gap", nxt, as_of, recipients,
-        _text("Task ", nxt, " did not start in time"),
-        _text("Task ", nxt, " in DAG ", F.col("dag_id"), " started more than ", str(max_gap_minutes),
+        alert_text("Task ", nxt, " did not start in time"),
+        alert_text("Task ", nxt, " in DAG ", F.col("dag_id"), " started more than ", str(max_gap_minutes),
               " minutes after task ", prev, " finished. Please check the scheduler."),
         subject_prefix)
 
@@ -107,8 +133,8 @@ def run_overrun_alerts(dag_runs: DataFrame, dag_config: DataFrame, as_of=DEFAULT
     return _alert(
         over.withColumnRenamed("latest_execution_date", "execution_date"), "run_overrun", F.lit(None),
         as_of, recipients,
-        _text("DAG ", d, " is over its run time budget"),
-        _text("DAG ", d, " has been running since ", _when("execution_date"), " for longer than its budget of ",
+        alert_text("DAG ", d, " is over its run time budget"),
+        alert_text("DAG ", d, " has been running since ", _when("execution_date"), " for longer than its budget of ",
               budget, " minutes. Please check and resolve the issue."),
         subject_prefix)
 
@@ -123,22 +149,14 @@ def failed_task_alerts(task_instances: DataFrame, task_failures: DataFrame, dag_
     ``rule="duration"``: the last record's duration is at least ``max_retries``.
     A failed instance with no failure record never alerts.
     """
-    targets = dag_config.where(F.col("is_target")).select("dag_id")
-    failed = (current_tasks(task_instances.join(targets, "dag_id", "left_semi"))
-              .where(norm_state() == "failed"))
-    records = last_failure_per_task(task_failures)
-    joined = failed.join(records, ["dag_id", "execution_date", "task_id"])
-    if rule == "attempts":
-        exhausted = F.col("n_failures") > F.col("max_retries")
-    elif rule == "duration":
-        exhausted = F.col("last_duration").isNotNull() & (F.col("last_duration") >= F.col("max_retries"))
-    else:
-        raise ValueError(f"rule must be 'attempts' or 'duration', not {rule!r}")
+    exhausted = retries_exhausted(rule)
+    failed = current_tasks(target_dags(task_instances, dag_config)).where(norm_state() == "failed")
+    joined = task_failure_lookup(failed, task_failures)
     t, d = F.col("task_id"), F.col("dag_id")
     return _alert(
         joined.where(exhausted), "task_failed", t, as_of, recipients,
-        _text("Task ", t, " failed in DAG ", d),
-        _text("Task ", t, " in DAG ", d, " failed and all of its retries are used up. "
+        alert_text("Task ", t, " failed in DAG ", d),
+        alert_text("Task ", t, " in DAG ", d, " failed and all of its retries are used up. "
               "Please check and resolve the issue. Logs: ", log_url(base_url)),
         subject_prefix)
 
@@ -163,13 +181,13 @@ def monitor_alerts(dag_runs: DataFrame, task_instances: DataFrame, task_failures
     """
     gate = monitor_gate(dag_runs, dag_config)
     newest_runs = gate.select("dag_id", F.col("latest_execution_date").alias("execution_date"))
-    gated_tasks = task_instances.join(newest_runs, ["dag_id", "execution_date"], "left_semi")
+    gated_tasks = run_tasks(task_instances, newest_runs)
     gaps = _gap_alerts(adjacent_task_pairs(gated_tasks), as_of, max_gap_minutes, recipients,
                        subject_prefix)
     overruns = run_overrun_alerts(dag_runs, dag_config, as_of, recipients, subject_prefix)
     failures = failed_task_alerts(task_instances, task_failures, dag_config, as_of, base_url,
                                   recipients, rule, subject_prefix)
-    return gaps.unionByName(overruns).unionByName(failures)
+    return alerts_union(gaps, overruns, failures)
 
 
 def alert_outbox(dag_runs: DataFrame, task_instances: DataFrame, task_failures: DataFrame,
@@ -177,11 +195,11 @@ def alert_outbox(dag_runs: DataFrame, task_instances: DataFrame, task_failures:
                  base_url: str = DEFAULT_BASE_URL, max_gap_minutes: int = 5,
                  recipients=DEFAULT_RECIPIENTS, subject_prefix: str = "") -> DataFrame:
     """All alerts of one pass: deadline, monitor and job failures, duplicates kept."""
-    return (deadline_alerts(dag_runs, task_instances, as_of, recipients, subject_prefix=subject_prefix)
-            .unionByName(monitor_alerts(dag_runs, task_instances, task_failures, dag_config, as_of,
-                                        base_url, max_gap_minutes, recipients,
-                                        subject_prefix=subject_prefix))
-            .unionByName(job_failure_alerts(job_results, as_of, recipients, subject_prefix)))
+    return alerts_union(
+        deadline_alerts(dag_runs, task_instances, as_of, recipients, subject_prefix=subject_prefix),
+        monitor_alerts(dag_runs, task_instances, task_failures, dag_config, as_of, base_url,
+                       max_gap_minutes, recipients, subject_prefix=subject_prefix),
+        job_failure_alerts(job_results, as_of, recipients, subject_prefix))
 
 
 def alert_counts_by_dag(dag_runs: DataFrame, task_instances: DataFrame, task_failures: DataFrame,

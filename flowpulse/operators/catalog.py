@@ -150,17 +150,28 @@ def table_availability_report(catalog_listing: DataFrame, catalog_metadata: Data
     (marts, finance_x) and (marts_finance, x) stay apart.
     """
     check = latest_check(catalog_listing, as_of)
-    listed = catalog_listing.where((F.col("checked_at") == check) & ~F.col("is_temporary"))
-    if databases is not None:
-        listed = listed.where(F.col("database_name").isin(*databases))
-    listed = listed.select(*TABLE).dropDuplicates(TABLE)
-    meta = (catalog_metadata.where((F.col("checked_at") >= check)
-                                   & (F.col("checked_at") < F.timestamp_add("MINUTE", F.lit(window_minutes),
-                                                                             check)))
-            .select(*TABLE).distinct().withColumn("_hit", F.lit(True)))
-    return (listed.join(meta, TABLE, "left")
-            .select(*TABLE, F.when(F.col("_hit"), "AVAILABLE").otherwise("UNAVAILABLE").alias("status"),
-                    ts_lit(as_of).alias("timestamp")))
+    listed = catalog_listing.where(F.col("checked_at") == check)
+    status = availability_status(catalog_tables(listed, as_of, databases).dropDuplicates(TABLE),
+                                 catalog_metadata, check, window_minutes)
+    return availability_rows(status, as_of)
+
+
+def availability_status(listed: DataFrame, catalog_metadata: DataFrame, check, window_minutes: int = WINDOW_MINUTES):
+    """AVAILABLE when the table's metadata was fetched in [check, check + window), else UNAVAILABLE.
+
+    Metadata rows of tables not in ``listed`` give nothing.
+    """
+    fetched = (catalog_metadata.where((F.col("checked_at") >= check)
+                                      & (F.col("checked_at") < F.timestamp_add("MINUTE", F.lit(window_minutes),
+                                                                                check)))
+               .select(*TABLE).distinct().withColumn("_hit", F.lit(True)))
+    return (listed.join(fetched, TABLE, "left")
+            .select(*TABLE, F.when(F.col("_hit"), "AVAILABLE").otherwise("UNAVAILABLE").alias("status")))
+
+
+def availability_rows(status: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Report rows: the status of each table stamped with the check time ``as_of``."""
+    return status.select(*TABLE, "status", ts_lit(as_of).alias("timestamp"))
 
 
 AVAILABILITY_SQL = """

@@ -17,6 +17,14 @@ def last_failure_per_task(task_failures: DataFrame) -> DataFrame:
         F.max_by("duration", "fail_id").alias("last_duration"))
 
 
+last_failure = last_failure_per_task
+
+
+def task_failure_lookup(failed: DataFrame, task_failures: DataFrame) -> DataFrame:
+    """Attach failure-record count and last record to failed instances; none drops the row."""
+    return failed.join(last_failure(task_failures), TASK_KEY)
+
+
 def orphan_failures(task_failures: DataFrame, task_instances: DataFrame) -> DataFrame:
     """Failure records whose task instance appears nowhere in the task log."""
     known = task_instances.select(*TASK_KEY)

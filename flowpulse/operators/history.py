@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowpulse.functions.columns import DEFAULT_AS_OF, ts_lit, whole_minutes
+from flowpulse.functions.columns import DEFAULT_AS_OF, end_or_now, whole_minutes
 from flowpulse.sources.payloads import (
     TASK_OBJECTS_SQL, iso_utc_sql, first_listed_runs, tasks_from_payloads,
 )
@@ -38,8 +38,7 @@ def history_rows(run_payloads: DataFrame, task_payloads: DataFrame, as_of=DEFAUL
                   .join(chosen, ["dag_id", "run_id", "ds"], "left_semi"))
     tasks = tasks_from_payloads(task_fetch).drop("run_id")
     fetch_day = task_fetch.select("fetch_id", "ds")
-    end_blank = F.col("end_text").isNull() | (F.trim(F.col("end_text")) == "")
-    end = F.when(end_blank, ts_lit(as_of)).otherwise(F.col("end_date"))
+    end = end_or_now("end_text", "end_date", as_of)
     rows = tasks.join(fetch_day, "fetch_id").withColumn("end_date", end)
     return rows.select(
         "dag_id", "task_id", "start_date", "end_date",
@@ -47,8 +46,14 @@ def history_rows(run_payloads: DataFrame, task_payloads: DataFrame, as_of=DEFAUL
         F.col("state").alias("status"), F.col("ds").alias("date"))
 
 
+def history_count(history: DataFrame) -> DataFrame:
+    """Number of rows of a task history, repeated rows counted each time."""
+    return history.agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def history_row_count(run_payloads: DataFrame, task_payloads: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return history_rows(run_payloads, task_payloads, as_of).agg(F.count(F.lit(1)).alias("row_count"))
+    """Rows the history holds after a snapshot of every collector day."""
+    return history_count(history_rows(run_payloads, task_payloads, as_of))
 
 
 # SQL statement of the history rows of every collector day (DuckDB), used as a check.

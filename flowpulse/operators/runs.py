@@ -23,14 +23,37 @@ def latest_execution_date(dag_runs: DataFrame) -> DataFrame:
     return dag_runs.groupBy("dag_id").agg(F.max("execution_date").alias("latest_execution_date"))
 
 
+def non_backfill_runs(runs: DataFrame) -> DataFrame:
+    """Runs whose run_type is not 'backfill'."""
+    return runs.where(F.col("run_type") != "backfill")
+
+
+def not_succeeded(state="state"):
+    """Any state but success after trimming and lower-casing; null counts as not succeeded."""
+    return ~F.coalesce(norm_state(state) == "success", F.lit(False))
+
+
+def target_dags(df: DataFrame, dag_config: DataFrame) -> DataFrame:
+    """Rows of monitored DAGs only (``is_target``), as a semi-join on dag_id."""
+    return df.join(dag_config.where(F.col("is_target")).select("dag_id"), "dag_id", "left_semi")
+
+
+def budget_lookup(df: DataFrame, dag_config: DataFrame) -> DataFrame:
+    """Attach each DAG's optional minute budget (null when it has no settings)."""
+    return df.join(dag_config.select("dag_id", "max_minutes"), "dag_id", "left")
+
+
 def latest_non_backfill_run(dag_runs: DataFrame) -> DataFrame:
     """Each DAG's newest current run whose run_type is not 'backfill'."""
-    runs = current_runs(dag_runs).where(F.col("run_type") != "backfill")
+    runs = non_backfill_runs(current_runs(dag_runs))
     w = Window.partitionBy("dag_id").orderBy(F.col("execution_date").desc())
     return (runs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select("dag_id", "execution_date", "run_id", "state"))
 
 
+latest_run = latest_non_backfill_run
+
+
 def monitor_gate(dag_runs: DataFrame, dag_config: DataFrame) -> DataFrame:
     """Monitored DAGs whose newest non-backfill run has not succeeded.
 
@@ -38,12 +61,9 @@ def monitor_gate(dag_runs: DataFrame, dag_config: DataFrame) -> DataFrame:
     the newest date over all runs, which the gap and overrun checks use.
     DAGs with no runs drop out.
     """
-    newest = latest_non_backfill_run(dag_runs)
-    not_ok = ~F.coalesce(norm_state("state") == "success", F.lit(False))
-    targets = dag_config.where(F.col("is_target")).select("dag_id", "max_minutes")
-    return (targets
-            .join(newest.where(not_ok).select("dag_id", F.col("execution_date").alias("gate_execution_date")),
-                  "dag_id")
+    newest = target_dags(latest_run(dag_runs), dag_config).where(not_succeeded())
+    gated = newest.select("dag_id", F.col("execution_date").alias("gate_execution_date"))
+    return (budget_lookup(gated, dag_config)
             .join(latest_execution_date(dag_runs), "dag_id")
             .select("dag_id", "gate_execution_date", "latest_execution_date", "max_minutes"))
 

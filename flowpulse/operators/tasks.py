@@ -38,13 +38,25 @@ def adjacent_task_pairs(task_instances: DataFrame) -> DataFrame:
                         minutes_between("end_date", "next_start_date").alias("gap_minutes"))
 
 
+def run_tasks(task_instances: DataFrame, runs: DataFrame) -> DataFrame:
+    """Task rows of the given runs only: a semi-join on (dag_id, execution_date)."""
+    return task_instances.join(runs.select(*RUN), RUN, "left_semi")
+
+
+def unfinished_tasks(tasks: DataFrame, exclude=(STATUS_CHECK_TASK,)) -> DataFrame:
+    """Task instances with no end, apart from the status-check task itself."""
+    return tasks.where(F.col("end_date").isNull() & ~F.col("task_id").isin(*exclude))
+
+
 def unfinished_task_runs(task_instances: DataFrame, exclude=(STATUS_CHECK_TASK,)) -> DataFrame:
     """Runs with current task instances that have no end, apart from ``exclude``."""
-    cur = current_tasks(task_instances)
-    return (cur.where(F.col("end_date").isNull() & ~F.col("task_id").isin(*exclude))
+    return (unfinished_tasks(current_tasks(task_instances), exclude)
             .groupBy(*RUN).agg(F.count(F.lit(1)).alias("unfinished_tasks")))
 
 
+dags_with_unfinished = unfinished_task_runs
+
+
 def failed_tasks(task_instances: DataFrame) -> DataFrame:
     """Current task instances in state 'failed' (not upstream_failed), every run."""
     return current_tasks(task_instances).where(norm_state() == "failed")

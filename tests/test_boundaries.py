@@ -229,3 +229,14 @@ def test_concurrency_peak_half_open_intervals(spark):
     got = {r.hour: r.peak_running for r in tasks.concurrency_peaks(rows).collect()}
     # c ends exactly at h + 2h, so it is not running during that hour.
     assert got == {h - dt.timedelta(hours=1): 1, h: 2, h + dt.timedelta(hours=1): 1}
+
+
+def test_live_catalog_listing(spark, tmp_path):
+    from flowpulse.sources.catalog import spark_catalog_listing
+    spark.sql("CREATE DATABASE IF NOT EXISTS listing_db_a")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS listing_db_a.t1 (x INT) USING parquet LOCATION '{tmp_path}/t1'")
+    spark.range(1).createOrReplaceTempView("listing_tmp_view")
+    rows = spark_catalog_listing(spark, ["listing_db_a"], "2026-04-12 12:00:00").collect()
+    listed = {(r.database_name, r.table_name, r.is_temporary) for r in rows}
+    assert ("listing_db_a", "t1", False) in listed
+    assert all(r.is_temporary for r in rows if r.table_name == "listing_tmp_view")
