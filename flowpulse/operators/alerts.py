@@ -365,3 +365,39 @@ SELECT {OVERRUN_COLUMNS} FROM g WHERE max_minutes IS NOT NULL AND max_minutes <>
 UNION ALL
 SELECT * FROM ({FAILED_TASK_ALERTS_SQL})
 """
+
+
+def monitor_alerts_sql(as_of: str, runs: str = "dag_runs", tasks: str = "task_instances") -> str:
+    """The monitor's SQL at another ``as_of`` over the given run and task relations."""
+    return (MONITOR_ALERTS_SQL.replace("TIMESTAMP '2026-04-12 12:00:00'", f"TIMESTAMP '{as_of}'")
+            .replace("FROM dag_runs", f"FROM {runs}").replace("FROM task_instances", f"FROM {tasks}"))
+
+
+ALERT_COUNTS_BY_DAG_SQL = f"""
+WITH a AS (SELECT * FROM ({DEADLINE_ALERTS_SQL}) UNION ALL SELECT * FROM ({MONITOR_ALERTS_SQL}))
+SELECT dag_id, alert_type, count(*) AS alerts FROM a GROUP BY 1, 2
+"""
+
+NEW_ALERTS_SINCE_PREVIOUS_PASS_SQL = f"""
+WITH runs_now AS (SELECT * FROM dag_runs WHERE landed_at <= TIMESTAMP '2026-04-12 12:00:00')
+, tasks_now AS (SELECT * FROM task_instances WHERE landed_at <= TIMESTAMP '2026-04-12 12:00:00')
+, runs_prev AS (SELECT * FROM dag_runs WHERE landed_at <= TIMESTAMP '2026-04-12 11:55:00')
+, tasks_prev AS (SELECT * FROM task_instances WHERE landed_at <= TIMESTAMP '2026-04-12 11:55:00')
+, now AS ({monitor_alerts_sql('2026-04-12 12:00:00', 'runs_now', 'tasks_now')})
+, prev AS ({monitor_alerts_sql('2026-04-12 11:55:00', 'runs_prev', 'tasks_prev')})
+SELECT * FROM now WHERE NOT EXISTS (
+  SELECT 1 FROM prev WHERE prev.alert_type = now.alert_type AND prev.dag_id = now.dag_id
+    AND prev.execution_date IS NOT DISTINCT FROM now.execution_date
+    AND prev.task_id IS NOT DISTINCT FROM now.task_id)
+"""
+
+ALERT_DIGEST_BY_RECIPIENT_SQL = f"""
+WITH a AS (SELECT dag_id FROM ({DEADLINE_ALERTS_SQL}) UNION ALL SELECT dag_id FROM ({MONITOR_ALERTS_SQL})
+           UNION ALL SELECT dag_id FROM ({JOB_FAILURE_ALERTS_SQL}))
+, r AS (SELECT dag_id, list_distinct(list_filter(list_transform(recipients, lambda x: lower(trim(x))),
+                                                 lambda x: x IS NOT NULL AND x <> '')) AS rs FROM dag_config)
+, routed AS (SELECT a.dag_id, CASE WHEN len(r.rs) > 0 THEN r.rs ELSE ['oncall@alerts.example.test'] END AS rs
+             FROM a LEFT JOIN r ON r.dag_id = a.dag_id)
+SELECT recipient, count(*) AS alerts, count(DISTINCT dag_id) AS dags
+FROM (SELECT dag_id, unnest(rs) AS recipient FROM routed) GROUP BY 1
+"""

@@ -23,27 +23,33 @@ from flowpulse.streaming.storage import delete_own_path, path_exists
 
 def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, key, partition_col: str,
                  partition_expr, batch_id: int, order_col: str = "change_id") -> None:
-    """Merge ``batch`` into the table at ``table_path`` keeping the latest row per key."""
+    """Merge ``batch`` into the table at ``table_path`` keeping the latest row per key.
+
+    The merged content of the touched partitions is first written to a
+    staging folder of this micro-batch, then swapped in. If the swap is
+    interrupted (executor or driver loss), the replayed batch finds the
+    complete staging output (``_SUCCESS``) and swaps it in again, so a
+    partially replaced table is never merged with.
+    """
     batch = batch.withColumn(partition_col, partition_expr)
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    rows = latest_per_key(batch, key, order_col)
-    if not touched:
-        return
-    staging = None
-    if path_exists(spark, table_path):
-        schema = StructType(list(rows.schema.fields))
-        old = (spark.read.schema(schema).parquet(table_path)
-               .where(F.col(partition_col).isin(touched)))
-        # The merged rows replace partitions they are read from: stage them first.
-        staging = f"{table_path}/_staging/batch={batch_id}"
-        latest_per_key(old.unionByName(rows), key, order_col).write.mode("overwrite").parquet(staging)
-        rows = spark.read.schema(schema).parquet(staging)
+    schema = StructType(list(batch.schema.fields))
+    staging = f"{table_path}/_staging/batch={batch_id}"
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        rows = batch
+        if path_exists(spark, table_path):
+            old = (spark.read.schema(schema).parquet(table_path)
+                   .where(F.col(partition_col).isin(touched)))
+            rows = old.unionByName(batch)
+        latest_per_key(rows, key, order_col).write.mode("overwrite").parquet(staging)
+    merged = spark.read.schema(schema).parquet(staging)
     # REBALANCE groups each partition's rows into few files and lets adaptive
     # execution split a partition that is too large for one task.
-    (rows.hint("rebalance", partition_col).write.mode("overwrite")
+    (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
-    if staging:
-        delete_own_path(spark, staging)
+    delete_own_path(spark, staging)
 
 
 def start_current_table(changes: DataFrame, table_path: str, checkpoint: str, key,

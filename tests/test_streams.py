@@ -132,3 +132,23 @@ def test_quarantine_and_valid_rows_split_the_log(spark, data_dir):
     assert bad.count() + good.count() == total
     assert good.join(bad, "change_id").count() == 0
     assert set(good.columns) == set(schemas.TASK_INSTANCES.fieldNames())
+
+
+def test_merge_recovers_from_an_interrupted_swap(spark, data_dir, tmp_path):
+    from flowpulse.operators.current import TASK_KEY
+    from flowpulse.streaming.upsert import merge_latest
+    ti = read_table(spark, f"{data_dir}/sf0.001", "task_instances")
+    table = str(tmp_path / "table")
+    day = F.to_date("execution_date")
+    first, second = ti.randomSplit([0.5, 0.5], seed=7)
+    merge_latest(spark, first, table, TASK_KEY, "exec_day", day, 0)
+    # Simulate a swap that died after staging: run the staging step, then lose partitions.
+    merge_latest(spark, second, table, TASK_KEY, "exec_day", day, 1)
+    staging = f"{table}/_staging/batch=1"
+    spark.read.parquet(table).write.parquet(staging)
+    import glob
+    import shutil
+    for part in sorted(glob.glob(f"{table}/exec_day=*"))[:3]:
+        shutil.rmtree(part)
+    merge_latest(spark, second, table, TASK_KEY, "exec_day", day, 1)
+    assert same(current_tasks(ti), spark.read.parquet(table).drop("exec_day"))
