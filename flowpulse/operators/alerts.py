@@ -124,7 +124,10 @@ def task_gap_alerts(task_instances: DataFrame, as_of=DEFAULT_AS_OF, max_gap_minu
 def run_overrun_alerts(dag_runs: DataFrame, dag_config: DataFrame, as_of=DEFAULT_AS_OF,
                        recipients=DEFAULT_RECIPIENTS, subject_prefix: str = "") -> DataFrame:
     """One alert per gated DAG whose time since its newest execution date exceeds its budget."""
-    gate = monitor_gate(dag_runs, dag_config)
+    return _overrun_alerts(monitor_gate(dag_runs, dag_config), as_of, recipients, subject_prefix)
+
+
+def _overrun_alerts(gate: DataFrame, as_of, recipients, subject_prefix) -> DataFrame:
     elapsed = micros_between("latest_execution_date", ts_lit(as_of))
     budget = F.col("max_minutes")
     over = gate.where(budget.isNotNull() & (budget != 0)
@@ -184,7 +187,7 @@ def monitor_alerts(dag_runs: DataFrame, task_instances: DataFrame, task_failures
     gated_tasks = run_tasks(task_instances, newest_runs)
     gaps = _gap_alerts(adjacent_task_pairs(gated_tasks), as_of, max_gap_minutes, recipients,
                        subject_prefix)
-    overruns = run_overrun_alerts(dag_runs, dag_config, as_of, recipients, subject_prefix)
+    overruns = _overrun_alerts(gate, as_of, recipients, subject_prefix)
     failures = failed_task_alerts(task_instances, task_failures, dag_config, as_of, base_url,
                                   recipients, rule, subject_prefix)
     return alerts_union(gaps, overruns, failures)

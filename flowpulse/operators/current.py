@@ -36,6 +36,13 @@ def current_tasks(task_instances: DataFrame) -> DataFrame:
     return latest_per_key(task_instances, TASK_KEY)
 
 
-def distinct_changes(df: DataFrame) -> DataFrame:
-    """Drop redelivered copies: rows equal in ``change_id`` are identical."""
-    return df.dropDuplicates(["change_id"])
+def distinct_changes(df: DataFrame, columns=None) -> DataFrame:
+    """Drop redelivered copies: rows equal in ``change_id`` are identical.
+
+    Because copies are exact, a plain ``distinct()`` over the needed columns
+    is the same as one row per change_id; it plans as a hash aggregation
+    that de-duplicates map-side, instead of a sort carrying every column.
+    """
+    if columns is not None:
+        df = df.select(*columns)
+    return df.distinct()

@@ -11,7 +11,8 @@ from flowpulse.operators.current import distinct_changes
 
 def timed_changes(task_instances: DataFrame) -> DataFrame:
     """Distinct change rows with an event time (end, else start, else queue time)."""
-    return (distinct_changes(task_instances).withColumn("event_time", event_time())
+    cols = ["change_id", "queued_at", "start_date", "end_date", "landed_at"]
+    return (distinct_changes(task_instances, cols).withColumn("event_time", event_time())
             .where(F.col("event_time").isNotNull()))
 
 

@@ -59,7 +59,10 @@ def config_coverage(dag_config: DataFrame, dag_runs: DataFrame) -> DataFrame:
                          .withColumn("issue", F.lit("no_runs"))))
 
 
-def change_violations(task_instances: DataFrame) -> DataFrame:
+RULE_COLUMNS = ["change_id", "state", "start_date", "end_date", "try_number", "max_retries"]
+
+
+def change_violations(task_instances: DataFrame, columns=None) -> DataFrame:
     """Distinct change rows with an array ``reasons`` of the rules each breaks."""
     s = norm_state()
     start, end = F.col("start_date"), F.col("end_date")
@@ -72,12 +75,12 @@ def change_violations(task_instances: DataFrame) -> DataFrame:
     ]
     reasons = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules]),
                        lambda x: x.isNotNull())
-    return distinct_changes(task_instances).withColumn("reasons", reasons)
+    return distinct_changes(task_instances, columns).withColumn("reasons", reasons)
 
 
 def task_changes_quarantine(task_instances: DataFrame) -> DataFrame:
     """One row per (change_id, reason) for every rule a change row breaks."""
-    return (change_violations(task_instances).where(F.size("reasons") > 0)
+    return (change_violations(task_instances, RULE_COLUMNS).where(F.size("reasons") > 0)
             .select("change_id", F.explode("reasons").alias("reason")))
 
 
