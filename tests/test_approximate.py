@@ -78,3 +78,31 @@ def test_traceback_template_masks_ids_paths_and_numbers(spark):
     df = spark.createDataFrame(pd.DataFrame({"traceback": [a, b]}))
     t = [r[0] for r in df.select(traceback_template()).collect()]
     assert t[0] == t[1]
+
+
+def _template_reference(tb: str) -> str:
+    import re
+    lines = [ln for ln in tb.split("\n") if not re.search(r"^\s+at\s|^\s*\.\.\. \d+ more", ln)]
+    rules = [
+        (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<uuid>"),
+        (r"0x[0-9a-fA-F]+", "<hex>"),
+        (r"(?:[A-Za-z]:)?(?:/[^/\s'\",:()]+)+/?", "<path>"),
+        (r"\d+(?:\.\d+)?", "<n>"),
+        (r"[ \t]+", " "),
+    ]
+    out = []
+    for ln in lines:
+        for pattern, repl in rules:
+            ln = re.sub(pattern, repl, ln)
+        ln = ln.strip(" \t")
+        if ln:
+            out.append(ln)
+    return "\n".join(out)
+
+
+def test_traceback_clusters_match_plain_python(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    jobs = read_table(spark, folder, "job_results").where("traceback IS NOT NULL").toPandas()
+    expected = sorted(jobs.groupby(jobs["traceback"].map(_template_reference)).size().tolist())
+    got = sorted(batch.traceback_near_duplicates(spark, folder).toPandas()["failures"].tolist())
+    assert got == expected
