@@ -33,39 +33,28 @@ def late_change_counts(task_instances: DataFrame, late_after_hours: int = 1) ->
             .withColumn("late_share", F.col("late_changes") / F.col("changes")))
 
 
-# Below this estimate a DAG's distinct count is recomputed exactly; the
-# sketch's 1% relative error cannot move a true count under 100 past it.
+# Below this estimate a DAG's exact count is reported; the sketch's 1% relative
+# error cannot move a true count under 100 past it.
 EXACT_BELOW = 200
 
 
-def distinct_counts_approx(task_instances: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct task ids and execution dates per DAG.
+def _distinct_per_dag(df: DataFrame, col: str, name: str, rsd: float) -> DataFrame:
+    """Distinct ``col`` values per DAG: a HyperLogLog estimate, exact when small.
 
-    HyperLogLog++ sketches merge map-side, so a DAG with billions of rows
-    ships a fixed-size sketch per task. Small counts, where a relative error
-    is visible, are replaced by exact counts over the few distinct values of
-    those DAGs only.
+    (dag_id, value) pairs are de-duplicated first, map-side combined, so the
+    shuffle carries distinct pairs only (runs or tasks per DAG, not rows).
     """
-    ti = task_instances.select("dag_id", "task_id", "execution_date")
-    approx = ti.groupBy("dag_id").agg(
-        F.approx_count_distinct("task_id", rsd).alias("approx_tasks"),
-        F.approx_count_distinct("execution_date", rsd).alias("approx_runs"))
-    small_t = approx.where(F.col("approx_tasks") < EXACT_BELOW).select("dag_id")
-    small_r = approx.where(F.col("approx_runs") < EXACT_BELOW).select("dag_id")
-    exact_t = (ti.join(small_t, "dag_id", "left_semi").select("dag_id", "task_id").distinct()
-               .groupBy("dag_id").agg(F.count(F.lit(1)).alias("exact_tasks")))
-    exact_r = (ti.join(small_r, "dag_id", "left_semi").select("dag_id", "execution_date").distinct()
-               .groupBy("dag_id").agg(F.count(F.lit(1)).alias("exact_runs")))
-    return (approx.join(exact_t, "dag_id", "left").join(exact_r, "dag_id", "left")
-            .select("dag_id", F.coalesce("exact_tasks", "approx_tasks").alias("approx_tasks"),
-                    F.coalesce("exact_runs", "approx_runs").alias("approx_runs")))
-
-
-LATE_CHANGE_COUNTS_SQL = """
-WITH d AS (SELECT DISTINCT ON (change_id) *, coalesce(end_date, start_date, queued_at) AS ev
-           FROM task_instances)
-SELECT CAST(ev AS DATE) AS day, count(*) AS changes,
-       count(*) FILTER (WHERE landed_at > ev + INTERVAL 1 HOUR) AS late_changes,
-       (count(*) FILTER (WHERE landed_at > ev + INTERVAL 1 HOUR))::DOUBLE / count(*) AS late_share
-FROM d WHERE ev IS NOT NULL GROUP BY 1
-"""
+    pairs = df.select("dag_id", col).distinct()
+    est = F.approx_count_distinct(col, rsd)
+    return (pairs.groupBy("dag_id").agg(est.alias("_est"), F.count(col).alias("_exact"))
+            .select("dag_id", F.when(F.col("_est") < EXACT_BELOW, F.col("_exact"))
+                    .otherwise(F.col("_est")).alias(name)))
+
+
+def distinct_counts_approx(task_instances: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct task ids and execution dates per DAG (within 5%, exact below 100)."""
+    tasks = _distinct_per_dag(task_instances, "task_id", "approx_tasks", rsd)
+    runs = _distinct_per_dag(task_instances, "execution_date", "approx_runs", rsd)
+    return tasks.join(runs, "dag_id", "full").select(
+        "dag_id", F.coalesce("approx_tasks", F.lit(0)).alias("approx_tasks"),
+        F.coalesce("approx_runs", F.lit(0)).alias("approx_runs"))
