@@ -82,6 +82,22 @@ def run_budget_status(dag_runs: DataFrame, dag_config: DataFrame, as_of=DEFAULT_
                     over_budget(F.col("elapsed_minutes"), F.col("max_minutes")).alias("over_budget")))
 
 
+def run_budget_history(dag_runs: DataFrame, dag_config: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every current run of a DAG with a budget, measured against it.
+
+    run_minutes runs from the run's start to its end, or to ``as_of`` while
+    it is still open; over_budget uses the same strict rule as the overrun
+    alert (a null or zero budget never counts).
+    """
+    runs = current_runs(dag_runs).join(
+        dag_config.where(F.col("max_minutes").isNotNull() & (F.col("max_minutes") != 0))
+        .select("dag_id", "max_minutes"), "dag_id")
+    minutes = minutes_between("start_date", F.coalesce(F.col("end_date"), ts_lit(as_of)))
+    return runs.select("dag_id", "execution_date", "state", minutes.alias("run_minutes"), "max_minutes",
+                       F.col("end_date").isNull().alias("still_open")) \
+        .withColumn("over_budget", over_budget(F.col("run_minutes"), F.col("max_minutes")))
+
+
 def dag_daily_outcomes(dag_runs: DataFrame) -> DataFrame:
     """Run outcomes per DAG and UTC day of execution date."""
     s = norm_state("state")
@@ -293,3 +309,14 @@ WITH cfg AS (SELECT dag_id, CASE schedule_interval WHEN '@hourly' THEN 1 WHEN '@
 SELECT dag_id, execution_date FROM slots
 EXCEPT SELECT dag_id, execution_date FROM dag_runs
 """
+
+RUN_BUDGET_HISTORY_SQL = CURRENT_RUNS_SQL + """
+SELECT cur.dag_id, cur.execution_date, cur.state,
+       (epoch_us(coalesce(cur.end_date, TIMESTAMP '2026-04-12 12:00:00')) - epoch_us(cur.start_date)) / 60000000.0
+         AS run_minutes,
+       c.max_minutes, cur.end_date IS NULL AS still_open,
+       coalesce((epoch_us(coalesce(cur.end_date, TIMESTAMP '2026-04-12 12:00:00')) - epoch_us(cur.start_date))
+                / 60000000.0 > c.max_minutes, false) AS over_budget
+FROM cur JOIN dag_config c ON c.dag_id = cur.dag_id
+WHERE c.max_minutes IS NOT NULL AND c.max_minutes <> 0
+"""

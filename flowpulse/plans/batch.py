@@ -36,6 +36,10 @@ def run_budget_status(spark, folder, as_of=DEFAULT_AS_OF):
     return runs.run_budget_status(*load_tables(spark, folder, "dag_runs", "dag_config"), as_of=as_of)
 
 
+def run_budget_history(spark, folder, as_of=DEFAULT_AS_OF):
+    return runs.run_budget_history(*load_tables(spark, folder, "dag_runs", "dag_config"), as_of=as_of)
+
+
 def dag_daily_outcomes(spark, folder):
     return runs.dag_daily_outcomes(*load_tables(spark, folder, "dag_runs"))
 
