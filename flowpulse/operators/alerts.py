@@ -103,7 +103,9 @@ def alerts_union(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def _gap_alerts(pairs: DataFrame, as_of, max_gap_minutes, recipients, subject_prefix) -> DataFrame:
+def gap_alerts_of_pairs(pairs: DataFrame, as_of=DEFAULT_AS_OF, max_gap_minutes: int = 5,
+                        recipients=DEFAULT_RECIPIENTS, subject_prefix: str = "") -> DataFrame:
+    """Gap alerts for adjacent task pairs (see ``tasks.adjacent_task_pairs``)."""
     late = pairs.where(gap_exceeded(max_gap_minutes))
     nxt, prev = F.col("next_task_id"), F.col("task_id")
     return _alert(
@@ -117,17 +119,19 @@ def _gap_alerts(pairs: DataFrame, as_of, max_gap_minutes, recipients, subject_pr
 def task_gap_alerts(task_instances: DataFrame, as_of=DEFAULT_AS_OF, max_gap_minutes: int = 5,
                     recipients=DEFAULT_RECIPIENTS, subject_prefix: str = "") -> DataFrame:
     """One alert per adjacent pair whose later task started over the limit after the earlier ended."""
-    return _gap_alerts(adjacent_task_pairs(task_instances), as_of, max_gap_minutes, recipients,
+    return gap_alerts_of_pairs(adjacent_task_pairs(task_instances), as_of, max_gap_minutes, recipients,
                        subject_prefix)
 
 
 def run_overrun_alerts(dag_runs: DataFrame, dag_config: DataFrame, as_of=DEFAULT_AS_OF,
                        recipients=DEFAULT_RECIPIENTS, subject_prefix: str = "") -> DataFrame:
     """One alert per gated DAG whose time since its newest execution date exceeds its budget."""
-    return _overrun_alerts(monitor_gate(dag_runs, dag_config), as_of, recipients, subject_prefix)
+    return overrun_alerts_of_gate(monitor_gate(dag_runs, dag_config), as_of, recipients, subject_prefix)
 
 
-def _overrun_alerts(gate: DataFrame, as_of, recipients, subject_prefix) -> DataFrame:
+def overrun_alerts_of_gate(gate: DataFrame, as_of=DEFAULT_AS_OF, recipients=DEFAULT_RECIPIENTS,
+                           subject_prefix: str = "") -> DataFrame:
+    """Overrun alerts for rows of the monitor gate (see ``runs.monitor_gate``)."""
     elapsed = micros_between("latest_execution_date", ts_lit(as_of))
     budget = F.col("max_minutes")
     over = gate.where(budget.isNotNull() & (budget != 0)
@@ -152,8 +156,16 @@ def failed_task_alerts(task_instances: DataFrame, task_failures: DataFrame, dag_
     ``rule="duration"``: the last record's duration is at least ``max_retries``.
     A failed instance with no failure record never alerts.
     """
+    current = current_tasks(target_dags(task_instances, dag_config))
+    return failed_alerts_of_current(current, task_failures, as_of, base_url, recipients, rule, subject_prefix)
+
+
+def failed_alerts_of_current(current: DataFrame, task_failures: DataFrame, as_of=DEFAULT_AS_OF,
+                             base_url: str = DEFAULT_BASE_URL, recipients=DEFAULT_RECIPIENTS,
+                             rule: str = "attempts", subject_prefix: str = "") -> DataFrame:
+    """Failed-task alerts for already-current task rows of monitored DAGs."""
     exhausted = retries_exhausted(rule)
-    failed = current_tasks(target_dags(task_instances, dag_config)).where(norm_state() == "failed")
+    failed = current.where(norm_state() == "failed")
     joined = task_failure_lookup(failed, task_failures)
     t, d = F.col("task_id"), F.col("dag_id")
     return _alert(
@@ -185,9 +197,9 @@ def monitor_alerts(dag_runs: DataFrame, task_instances: DataFrame, task_failures
     gate = monitor_gate(dag_runs, dag_config)
     newest_runs = gate.select("dag_id", F.col("latest_execution_date").alias("execution_date"))
     gated_tasks = run_tasks(task_instances, newest_runs)
-    gaps = _gap_alerts(adjacent_task_pairs(gated_tasks), as_of, max_gap_minutes, recipients,
+    gaps = gap_alerts_of_pairs(adjacent_task_pairs(gated_tasks), as_of, max_gap_minutes, recipients,
                        subject_prefix)
-    overruns = _overrun_alerts(gate, as_of, recipients, subject_prefix)
+    overruns = overrun_alerts_of_gate(gate, as_of, recipients, subject_prefix)
     failures = failed_task_alerts(task_instances, task_failures, dag_config, as_of, base_url,
                                   recipients, rule, subject_prefix)
     return alerts_union(gaps, overruns, failures)

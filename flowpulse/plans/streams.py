@@ -85,10 +85,10 @@ def task_history_stream(spark, folder, as_of=DEFAULT_AS_OF, run_dir=None, table=
 def monitor_stream(spark, folder, as_of=DEFAULT_AS_OF, run_dir=None):
     """Monitor alerts for every DAG whose runs or tasks changed; returns the outbox."""
     ensure_utc(spark)
-    dr, ti, tf, cfg = (read_landed(spark, folder, n)
-                       for n in ("dag_runs", "task_instances", "task_failures", "dag_config"))
+    task_failures, dag_config = (read_landed(spark, folder, n) for n in ("task_failures", "dag_config"))
     run_dir = run_dir or new_run_dir(spark, "monitor_stream")
     _run(monitor.start_monitor_stream(spark, stream_table(spark, folder, "dag_runs"),
-                                      stream_table(spark, folder, "task_instances"), dr, ti, tf, cfg,
-                                      f"{run_dir}/outbox", f"{run_dir}/checkpoint", as_of))
+                                      stream_table(spark, folder, "task_instances"), task_failures,
+                                      dag_config, f"{run_dir}/state", f"{run_dir}/outbox",
+                                      f"{run_dir}/checkpoint", as_of))
     return monitor.read_outbox(spark, f"{run_dir}/outbox")

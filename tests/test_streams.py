@@ -152,3 +152,24 @@ def test_merge_recovers_from_an_interrupted_swap(spark, data_dir, tmp_path):
         shutil.rmtree(part)
     merge_latest(spark, second, table, TASK_KEY, "exec_day", day, 1)
     assert same(current_tasks(ti), spark.read.parquet(table).drop("exec_day"))
+
+
+def test_monitor_stream_in_several_batches(spark, data_dir, landing, tmp_path):
+    src = f"{data_dir}/odd"
+    for name in ("task_failures", "dag_config"):
+        copy_table(src, landing, name)
+    run_dir = str(tmp_path / "run")
+    for name in ("dag_runs", "task_instances"):
+        land_parts(src, landing, name, 3, stop=1)
+    streams.monitor_stream(spark, landing, run_dir=run_dir)
+    for name in ("dag_runs", "task_instances"):
+        land_parts(src, landing, name, 3, start=1)
+    out = streams.monitor_stream(spark, landing, run_dir=run_dir)
+    ident = ["alert_type", "dag_id", "execution_date", "task_id"]
+    got = {tuple(r) for r in out.select(*ident).collect()}
+    assert out.count() == len(got)
+    tabs = [read_table(spark, src, n) for n in ("dag_runs", "task_instances", "task_failures", "dag_config")]
+    final = {tuple(r) for r in alerts.monitor_alerts(*tabs).select(*ident).collect()}
+    # Alerts raised on an earlier state stay in the outbox; every final alert is there.
+    assert final <= got
+    assert streams.monitor_stream(spark, landing, run_dir=run_dir).count() == out.count()
