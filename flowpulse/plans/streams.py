@@ -67,7 +67,7 @@ def running_tasks_stream(spark, folder, run_dir=None):
     run_dir = run_dir or new_run_dir(spark, "running_tasks")
     _run(changes.start_running_counts(stream_table(spark, folder, "task_instances"), f"{run_dir}/state",
                                       f"{run_dir}/counts", f"{run_dir}/checkpoint"))
-    return changes.read_latest_counts(spark, f"{run_dir}/counts", changes.RUNNING_COUNTS, ["dag_id"])
+    return changes.read_latest_counts(spark, f"{run_dir}/counts/counts", changes.RUNNING_COUNTS, ["dag_id"])
 
 
 def task_history_stream(spark, folder, as_of=DEFAULT_AS_OF, run_dir=None, table=None):

@@ -6,11 +6,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from flowpulse import schemas
 from flowpulse.functions.columns import event_time, floor_to_minutes, norm_state
-from flowpulse.operators.current import TASK_KEY
+from flowpulse.operators.current import TASK_KEY, latest_per_key
+from flowpulse.streaming.storage import path_exists, read_parquet_if_exists
 from flowpulse.streaming.upsert import merge_latest
 
 
@@ -74,7 +75,7 @@ def read_latest_counts(spark: SparkSession, output_path: str, schema: StructType
 RUNNING_STATE = StructType([
     StructField("dag_id", StringType()), StructField("execution_date", schemas.TS),
     StructField("task_id", StringType()), StructField("change_id", LongType()),
-    StructField("running", BooleanType()), StructField("dag_bucket", IntegerType()),
+    StructField("running", BooleanType()), StructField("exec_day", DateType()),
 ])
 
 RUNNING_COUNTS = StructType([
@@ -82,40 +83,58 @@ RUNNING_COUNTS = StructType([
     StructField("batch_id", LongType()),
 ])
 
-DAG_BUCKETS = 64
+RUNNING_DELTAS = StructType([StructField("dag_id", StringType()), StructField("delta", LongType())])
 
 
-def start_running_counts(changes: DataFrame, state_path: str, output_path: str, checkpoint: str,
-                         buckets: int = DAG_BUCKETS) -> StreamingQuery:
+def start_running_counts(changes: DataFrame, state_path: str, output_path: str,
+                         checkpoint: str) -> StreamingQuery:
     """Per-DAG count of task instances whose latest change says 'running'.
 
-    The latest (change_id, running) per task instance is merged into a narrow
-    state table partitioned by a hash bucket of the DAG; after each merge the
-    counts of the DAGs in the touched buckets are recomputed from it and
-    written for that micro-batch. Late or repeated rows cannot lower a newer
-    change, and a replayed batch rewrites the same counts.
+    Each micro-batch looks up the current (change_id, running) of the task
+    instances it touches in a narrow state table partitioned by execution
+    day (only those days are read), and computes per DAG how many instances
+    started or stopped running. That delta is written once per batch id
+    before the state is merged, so a replayed batch reuses it instead of
+    counting again; counts are the previous counts plus the delta, written
+    per batch. Late or repeated rows cannot lower a newer change.
     """
     spark = changes.sparkSession
-    bucket = F.pmod(F.xxhash64("dag_id"), F.lit(buckets)).cast("int")
+    day = F.to_date("execution_date")
+    deltas_path, counts_path = f"{output_path}/deltas", f"{output_path}/counts"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         narrow = (batch.select(*TASK_KEY, "change_id",
                                F.coalesce(norm_state() == "running", F.lit(False)).alias("running"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+                  .withColumn("exec_day", day).persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            _merge_and_count(narrow, batch_id)
+            _count(narrow, batch_id)
         finally:
             narrow.unpersist()
 
-    def _merge_and_count(narrow: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, narrow, state_path, TASK_KEY, "dag_bucket", bucket, batch_id)
-        touched = [r[0] for r in narrow.select(bucket.alias("b")).distinct().collect()]
-        if not touched:
-            return
-        state = spark.read.schema(RUNNING_STATE).parquet(state_path).where(F.col("dag_bucket").isin(touched))
-        (state.groupBy("dag_id").agg(F.count(F.when(F.col("running"), 1)).alias("running"))
-         .withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}"))
+    def _count(narrow: DataFrame, batch_id: int) -> None:
+        delta_at = f"{deltas_path}/batch={batch_id}"
+        if not path_exists(spark, f"{delta_at}/_SUCCESS"):
+            days = [r[0] for r in narrow.select("exec_day").distinct().collect()]
+            if not days:
+                return
+            before = (read_parquet_if_exists(spark, state_path, RUNNING_STATE)
+                      .where(F.col("exec_day").isin(days))
+                      .join(narrow.select(*TASK_KEY, "exec_day").distinct(), [*TASK_KEY, "exec_day"],
+                            "left_semi"))
+            after = latest_per_key(before.unionByName(narrow), TASK_KEY)
+            flags = (after.select("dag_id", F.col("running").cast("long").alias("d"))
+                     .unionByName(before.select("dag_id", (-F.col("running").cast("long")).alias("d"))))
+            flags.groupBy("dag_id").agg(F.sum("d").alias("delta")).write.mode("overwrite").parquet(delta_at)
+        merge_latest(spark, narrow.drop("exec_day"), state_path, TASK_KEY, "exec_day", day, batch_id)
+        delta = spark.read.schema(RUNNING_DELTAS).parquet(delta_at)
+        prior = read_parquet_if_exists(spark, counts_path, RUNNING_COUNTS).where(F.col("batch_id") < batch_id)
+        w = Window.partitionBy("dag_id").orderBy(F.col("batch_id").desc())
+        prior = (prior.join(delta.select("dag_id"), "dag_id", "left_semi")
+                 .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select("dag_id", "running"))
+        (delta.join(prior, "dag_id", "left")
+         .select("dag_id", (F.coalesce("running", F.lit(0)) + F.col("delta")).alias("running"),
+                 F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}"))
 
     return (changes.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -173,3 +173,31 @@ def test_monitor_stream_in_several_batches(spark, data_dir, landing, tmp_path):
     # Alerts raised on an earlier state stay in the outbox; every final alert is there.
     assert final <= got
     assert streams.monitor_stream(spark, landing, run_dir=run_dir).count() == out.count()
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Make the next start replay the last micro-batch, as after a crash before its commit."""
+    import os
+    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+@pytest.mark.parametrize("job", ["running_tasks_stream", "task_instances_current", "monitor_stream",
+                                 "task_changes_dedup_stream", "task_history_stream"])
+def test_replayed_batch_changes_nothing(spark, data_dir, landing, tmp_path, job):
+    src = f"{data_dir}/sf0.001"
+    for name in ("task_failures", "dag_config", "run_payloads"):
+        copy_table(src, landing, name)
+    for name in ("dag_runs", "task_instances", "task_payloads"):
+        land_parts(src, landing, name, 2, order="landed_at" if name != "task_payloads" else "fetched_at")
+    run_dir = str(tmp_path / "run")
+    fn = getattr(streams, job)
+    kwargs = {"table": f"hist_replay_{job}"} if job == "task_history_stream" else {}
+    first = fn(spark, landing, run_dir=run_dir, **kwargs).toPandas()
+    _forget_last_commit(f"{run_dir}/checkpoint")
+    again = fn(spark, landing, run_dir=run_dir, **kwargs).toPandas()
+    cols = list(first.columns)
+    assert not diff_rows(rows_of(first, cols), rows_of(again, cols))
