@@ -37,14 +37,15 @@ def task_duration_stats(task_instances: DataFrame) -> DataFrame:
 def exact_median(df: DataFrame, keys, value: str, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per ``keys``: the middle value, or the mean of the two.
 
-    Rows are ranked with a window sorted by value; only the one or two
-    middle rows per group survive to the final aggregation.
+    Group sizes come from a map-side combined count; rows are ranked with a
+    running window sorted by value, which streams through a group without
+    buffering it. Only the one or two middle rows per group survive to the
+    final aggregation.
     """
+    rows = df.select(*keys, value)
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(value)
-    cnt = Window.partitionBy(*keys)
-    ranked = (df.select(*keys, value)
-              .withColumn("_r", F.row_number().over(w))
-              .withColumn("_n", F.count(F.lit(1)).over(cnt)))
+    ranked = rows.withColumn("_r", F.row_number().over(w)).join(sizes, list(keys))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     mid = ranked.where((F.col("_r") == lo) | (F.col("_r") == hi))

@@ -34,22 +34,28 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, key, pa
     batch = batch.withColumn(partition_col, partition_expr)
     schema = StructType(list(batch.schema.fields))
     staging = f"{table_path}/_staging/batch={batch_id}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
+    merged = None
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        merged = spark.read.schema(schema).parquet(staging)
+    else:
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if not touched:
             return
-        rows = batch
         if path_exists(spark, table_path):
             old = (spark.read.schema(schema).parquet(table_path)
                    .where(F.col(partition_col).isin(touched)))
-            rows = old.unionByName(batch)
-        latest_per_key(rows, key, order_col).write.mode("overwrite").parquet(staging)
-    merged = spark.read.schema(schema).parquet(staging)
+            latest_per_key(old.unionByName(batch), key, order_col).write.mode("overwrite").parquet(staging)
+            merged = spark.read.schema(schema).parquet(staging)
+        else:
+            # No earlier rows can be lost: an interrupted first write is
+            # repaired by merging the replayed batch with what was written.
+            merged, staging = latest_per_key(batch, key, order_col), None
     # REBALANCE groups each partition's rows into few files and lets adaptive
     # execution split a partition that is too large for one task.
     (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
-    delete_own_path(spark, staging)
+    if staging:
+        delete_own_path(spark, staging)
 
 
 def start_current_table(changes: DataFrame, table_path: str, checkpoint: str, key,
