@@ -16,6 +16,7 @@ from flowpulse.functions.columns import (
     DEFAULT_AS_OF, SCHEDULE_HOURS, minutes_between, norm_state, schedule_hours, ts_lit,
 )
 from flowpulse.operators.current import current_runs
+from flowpulse.operators.sequence import month_bucket, position, previous_value, running_total
 
 
 def latest_execution_date(dag_runs: DataFrame) -> DataFrame:
@@ -112,15 +113,16 @@ def dag_daily_outcomes(dag_runs: DataFrame) -> DataFrame:
 def failure_streaks(dag_runs: DataFrame) -> DataFrame:
     """Longest run of consecutive failed runs per DAG (gaps and islands).
 
-    An island id is the number of non-failed runs before a run, so all
-    failed runs of one streak share it. One window pass, then aggregation.
+    The island id of a run is the number of non-failed runs before it, so
+    all failed runs of one streak share it; it is a two-level running total
+    (see ``sequence``), so a DAG with most of the runs is not one task.
     """
     runs = current_runs(dag_runs).select(
         "dag_id", "execution_date",
         F.coalesce(norm_state("state") == "failed", F.lit(False)).alias("is_failed"))
-    w = (Window.partitionBy("dag_id").orderBy("execution_date")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    islands = (runs.withColumn("island", F.sum(F.when(~F.col("is_failed"), 1).otherwise(0)).over(w))
+    islands = (running_total(runs, ["dag_id"], ["execution_date"],
+                             F.when(~F.col("is_failed"), 1).otherwise(0).cast("long"), "island",
+                             month_bucket())
                .where("is_failed")
                .groupBy("dag_id", "island")
                .agg(F.count(F.lit(1)).cast("int").alias("longest_streak"),
@@ -140,17 +142,17 @@ def mean_time_to_recovery(dag_runs: DataFrame) -> DataFrame:
     Only runs that ended in success or failed take part. An episode starts at
     a failed run that is first or follows a success and recovers at the next
     success; episodes with a null end date, or never recovering, are skipped.
+    Positions, previous states and episode numbers come from two-level
+    running totals and equi-joins, so no task holds a whole DAG.
     """
     s = norm_state("state")
     runs = (current_runs(dag_runs).withColumn("s", s).where(F.col("s").isin("success", "failed"))
             .select("dag_id", "execution_date", "end_date", "s"))
-    w = Window.partitionBy("dag_id").orderBy("execution_date")
-    prev = F.lag("s").over(w)
-    runs = runs.withColumn("prev_s", prev)
+    runs = position(runs, ["dag_id"], ["execution_date"])
+    runs = previous_value(runs, ["dag_id"], "pos", "s", "prev_s")
     starts = (F.col("s") == "failed") & (F.col("prev_s").isNull() | (F.col("prev_s") == "success"))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = runs.withColumn("episode", F.sum(F.when(starts, 1).otherwise(0)).over(running))
-    runs = runs.withColumn("is_start", starts)
+    runs = running_total(runs.withColumn("is_start", starts), ["dag_id"], ["execution_date"],
+                         F.col("is_start").cast("long"), "episode", month_bucket())
     first_fail = (runs.where("is_start")
                   .select("dag_id", "episode", F.col("end_date").alias("fail_end")))
     recoveries = (runs.where((F.col("s") == "success") & (F.col("prev_s") == "failed"))
@@ -165,37 +167,56 @@ def mean_time_to_recovery(dag_runs: DataFrame) -> DataFrame:
 # Terms kept in the bounded EWMA frame: the weight 0.7**151 of anything older
 # is below 1e-23, far under double precision relative to the kept terms.
 EWMA_TERMS = 151
+# Runs per (DAG, block) window partition; each block also carries the last
+# EWMA_TERMS runs of the block before it as context.
+EWMA_BLOCK = 4096
 
 
-def run_duration_ewma(dag_runs: DataFrame, alpha: float = 0.3, factor: float = 2.0) -> DataFrame:
+def _fold(values, seed, alpha: float):
+    return F.aggregate(values, seed.cast("double"),
+                       lambda acc, x: F.lit(alpha) * x + F.lit(1.0 - alpha) * acc)
+
+
+def _ewma_of_first(xs, n, k, alpha: float, terms: int):
+    """EWMA of the first ``n`` values of ``xs`` (ending at run number ``k``)."""
+    from_first = k <= terms
+    whole = _fold(F.slice(xs, 2, F.greatest(n - 1, F.lit(0))), F.get(xs, 0), alpha)
+    tail = _fold(F.slice(xs, F.greatest(n - terms + 1, F.lit(1)), F.lit(terms)), F.lit(0.0), alpha)
+    return F.when(from_first, whole).otherwise(tail)
+
+
+def run_duration_ewma(dag_runs: DataFrame, alpha: float = 0.3, factor: float = 2.0,
+                      terms: int = EWMA_TERMS, block: int = EWMA_BLOCK) -> DataFrame:
     """EWMA of successful run minutes per DAG; flags runs over ``factor`` x the prior EWMA.
 
     ewma_1 = x_1, ewma_k = alpha * x_k + (1 - alpha) * ewma_(k-1). The
-    recursion is folded over a bounded frame of the last ``EWMA_TERMS`` runs
-    with ``aggregate``, so each row costs O(frame) and the window streams
-    instead of holding a DAG's whole history.
+    recursion is folded with ``aggregate`` over a bounded frame of the last
+    ``terms`` runs (older weights vanish below double precision). Runs are
+    numbered per DAG with a two-level running count and windowed per
+    (DAG, block of ``block`` runs) with the previous block's tail attached,
+    so no task holds a whole DAG's history.
     """
+    if terms > block:
+        raise ValueError("terms must not exceed block")
     runs = (current_runs(dag_runs)
             .where((norm_state("state") == "success") & F.col("end_date").isNotNull())
             .select("dag_id", "execution_date",
                     minutes_between("start_date", "end_date").alias("run_minutes")))
-    w = Window.partitionBy("dag_id").orderBy("execution_date")
-    frame = w.rowsBetween(-(EWMA_TERMS - 1), Window.currentRow)
-    runs = (runs.withColumn("k", F.row_number().over(w))
-            .withColumn("xs", F.collect_list("run_minutes").over(frame)))
-    keep = 1.0 - alpha
-    from_first = F.col("k") <= EWMA_TERMS
-    # When the frame starts at the DAG's first run, seed with x_1; otherwise
-    # start from 0 and let the dropped tail vanish under the decay.
-    seed = F.when(from_first, F.col("xs")[0]).otherwise(F.lit(0.0))
-    rest = F.when(from_first, F.slice("xs", 2, EWMA_TERMS)).otherwise(F.col("xs"))
-    ewma = F.aggregate(rest, seed.cast("double"), lambda acc, x: F.lit(alpha) * x + F.lit(keep) * acc)
-    runs = runs.withColumn("ewma_minutes", ewma)
-    prior = F.lag("ewma_minutes").over(w)
-    return runs.select(
-        "dag_id", "execution_date", "run_minutes", "ewma_minutes",
-        F.coalesce((F.col("k") > 1) & (F.col("run_minutes") > F.lit(factor) * prior), F.lit(False))
-        .alias("anomalous"))
+    runs = position(runs, ["dag_id"], ["execution_date"], "k")
+    blk = F.floor((F.col("k") - 1) / block)
+    own = runs.withColumn("blk", blk).withColumn("own", F.lit(True))
+    context = (runs.where(F.pmod(F.col("k") - 1, F.lit(block)) >= block - terms)
+               .withColumn("blk", blk + 1).withColumn("own", F.lit(False)))
+    w = Window.partitionBy("dag_id", "blk").orderBy("k").rowsBetween(-terms, Window.currentRow)
+    both = own.unionByName(context).withColumn("xs", F.collect_list("run_minutes").over(w))
+    n = F.size("xs")
+    k = F.col("k")
+    ewma = _ewma_of_first(F.col("xs"), n, k, alpha, terms)
+    prior = F.when(k > 1, _ewma_of_first(F.slice("xs", 1, n - 1), n - 1, k - 1, alpha, terms))
+    return (both.where("own")
+            .select("dag_id", "execution_date", "run_minutes", ewma.alias("ewma_minutes"),
+                    F.coalesce(prior.isNotNull() & (F.col("run_minutes") > F.lit(factor) * prior), F.lit(False))
+                    .alias("anomalous")))
 
 
 # Expected slots are generated in chunks of this many steps, so a DAG with a

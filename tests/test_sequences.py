@@ -52,7 +52,25 @@ def test_ewma_long_history_uses_bounded_frame(spark):
                          state="success", change_id=i + 1))
     df = run_rows(spark, rows)
     expected = _ewma_reference([r | {"dag_id": "d"} for r in rows])
-    got = {r.execution_date: (r.ewma_minutes, r.anomalous) for r in runs.run_duration_ewma(df).collect()}
-    for (_, day), (_, e, flag) in expected.items():
-        assert math.isclose(got[day][0], e, rel_tol=1e-12) and got[day][1] == flag
-    assert sum(f for _, f in got.values()) >= 1
+    for block in (runs.EWMA_BLOCK, 160):
+        got = {r.execution_date: (r.ewma_minutes, r.anomalous)
+               for r in runs.run_duration_ewma(df, block=block).collect()}
+        assert len(got) == len(expected)
+        for (_, day), (_, e, flag) in expected.items():
+            assert math.isclose(got[day][0], e, rel_tol=1e-12) and got[day][1] == flag
+        assert sum(f for _, f in got.values()) >= 1
+
+
+def test_two_level_running_total_equals_one_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from flowpulse.operators.sequence import month_bucket, running_total
+    # made-up rows: one hot key across 14 months, a few small keys
+    data = [("hot", T0 + dt.timedelta(hours=7 * i), i % 3) for i in range(1500)]
+    data += [(f"k{j}", T0 + dt.timedelta(days=40 * i), 1) for j in range(5) for i in range(4)]
+    df = spark.createDataFrame(data, "key string, execution_date timestamp_ntz, v int")
+    got = running_total(df, ["key"], ["execution_date"], F.col("v").cast("long"), "rt", month_bucket())
+    w = Window.partitionBy("key").orderBy("execution_date")
+    want = df.withColumn("rt", F.sum(F.col("v").cast("long")).over(w))
+    assert sorted(got.collect()) == sorted(want.collect())
