@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowpulse.functions.columns import DEFAULT_AS_OF, norm_state, seconds_between, ts_lit
 from flowpulse.operators.current import current_tasks
+from flowpulse.operators.sequence import position, value_bucket
 
 TASK = ["dag_id", "task_id"]
 
@@ -34,18 +35,19 @@ def task_duration_stats(task_instances: DataFrame) -> DataFrame:
         F.max(d).alias("max_seconds"), F.stddev_samp(d).alias("stddev_seconds"))
 
 
-def exact_median(df: DataFrame, keys, value: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys, value: str, out: str = "median", order_tie: str = "execution_date") -> DataFrame:
     """Exact median of ``value`` per ``keys``: the middle value, or the mean of the two.
 
-    Group sizes come from a map-side combined count; rows are ranked with a
-    running window sorted by value, which streams through a group without
-    buffering it. Only the one or two middle rows per group survive to the
-    final aggregation.
+    Group sizes come from a map-side combined count. Ranks are two-level
+    running counts over (value, ``order_tie``) bucketed on a log scale of
+    the value (see ``sequence``), so a group holding most rows is ranked by
+    many tasks. Only the one or two middle rows per group reach the final
+    aggregation.
     """
-    rows = df.select(*keys, value)
+    keys = list(keys)
+    rows = df.select(*keys, value, order_tie)
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = rows.withColumn("_r", F.row_number().over(w)).join(sizes, list(keys))
+    ranked = position(rows, keys, [value, order_tie], "_r", value_bucket(value)).join(sizes, keys)
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
     mid = ranked.where((F.col("_r") == lo) | (F.col("_r") == hi))

@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from flowpulse.functions.columns import norm_state, ts_lit
 from flowpulse.operators.current import current_tasks
 from flowpulse.operators.durations import successful_durations
+from flowpulse.operators.sequence import position, with_frame_context
 from flowpulse.session import work_dir
 
 TASK = ["dag_id", "task_id"]
 SPLIT_DATE = dt.datetime(2026, 4, 5)
 
-# How many earlier successful durations a forecast looks at.
+# How many earlier successful durations a forecast looks at, and how many
+# positions one window partition covers.
 FORECAST_HISTORY = 15
+FORECAST_BLOCK = 4096
 
 
 def _array_median(values):
@@ -49,9 +52,14 @@ def task_duration_forecast(task_instances: DataFrame, split=SPLIT_DATE,
     median ratio of actual to forecast before ``split``.
     """
     ok = successful_durations(task_instances).select(*TASK, "execution_date", "duration_seconds")
-    w = Window.partitionBy(*TASK).orderBy("execution_date")
-    prior = w.rowsBetween(-history, -1)
-    feats = ok.withColumn("base", _array_median(F.collect_list("duration_seconds").over(prior)))
+    # Earlier durations come from a frame of ``history`` rows per (task, block
+    # of positions) with the previous block's tail attached: a task with most
+    # of the history is still windowed by many tasks.
+    ok = position(ok, TASK, ["execution_date"], "k")
+    w = Window.partitionBy(*TASK, "blk").orderBy("k").rowsBetween(-history, -1)
+    feats = (with_frame_context(ok, "k", history, FORECAST_BLOCK)
+             .withColumn("base", _array_median(F.collect_list("duration_seconds").over(w)))
+             .where("own").drop("own", "blk", "k"))
     cut = ts_lit(split)
     train = feats.where((F.col("execution_date") < cut) & F.col("base").isNotNull()
                         & (F.col("base") > 0))

@@ -16,7 +16,9 @@ from flowpulse.functions.columns import (
     DEFAULT_AS_OF, SCHEDULE_HOURS, minutes_between, norm_state, schedule_hours, ts_lit,
 )
 from flowpulse.operators.current import current_runs
-from flowpulse.operators.sequence import month_bucket, position, previous_value, running_total
+from flowpulse.operators.sequence import (
+    month_bucket, position, previous_value, running_total, with_frame_context,
+)
 
 
 def latest_execution_date(dag_runs: DataFrame) -> DataFrame:
@@ -196,19 +198,13 @@ def run_duration_ewma(dag_runs: DataFrame, alpha: float = 0.3, factor: float = 2
     (DAG, block of ``block`` runs) with the previous block's tail attached,
     so no task holds a whole DAG's history.
     """
-    if terms > block:
-        raise ValueError("terms must not exceed block")
     runs = (current_runs(dag_runs)
             .where((norm_state("state") == "success") & F.col("end_date").isNotNull())
             .select("dag_id", "execution_date",
                     minutes_between("start_date", "end_date").alias("run_minutes")))
     runs = position(runs, ["dag_id"], ["execution_date"], "k")
-    blk = F.floor((F.col("k") - 1) / block)
-    own = runs.withColumn("blk", blk).withColumn("own", F.lit(True))
-    context = (runs.where(F.pmod(F.col("k") - 1, F.lit(block)) >= block - terms)
-               .withColumn("blk", blk + 1).withColumn("own", F.lit(False)))
     w = Window.partitionBy("dag_id", "blk").orderBy("k").rowsBetween(-terms, Window.currentRow)
-    both = own.unionByName(context).withColumn("xs", F.collect_list("run_minutes").over(w))
+    both = with_frame_context(runs, "k", terms, block).withColumn("xs", F.collect_list("run_minutes").over(w))
     n = F.size("xs")
     k = F.col("k")
     ewma = _ewma_of_first(F.col("xs"), n, k, alpha, terms)

@@ -48,3 +48,25 @@ def previous_value(df: DataFrame, keys, pos: str, col: str, out: str) -> DataFra
     """Attach ``col`` of the row at position ``pos - 1`` of the same key (an equi-join, not ``lag``)."""
     prev = df.select(*keys, (F.col(pos) + 1).alias(pos), F.col(col).alias(out))
     return df.join(prev, [*keys, pos], "left")
+
+
+def value_bucket(col: str) -> Column:
+    """A coarse bucket that never decreases as ``col`` grows (signed log scale, 8 per doubling)."""
+    v = F.col(col).cast("double")
+    return (F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * 8)).cast("long")
+
+
+def with_frame_context(df: DataFrame, pos: str, terms: int, block: int) -> DataFrame:
+    """Rows cut into blocks of ``block`` positions, each block also holding the previous ``terms`` rows.
+
+    Adds ``blk`` and ``own`` (false on context copies). A window partitioned
+    by the key and ``blk`` with a frame reaching ``terms`` rows back then
+    sees every row it needs while holding at most ``block + terms`` rows.
+    """
+    if terms > block:
+        raise ValueError("terms must not exceed block")
+    blk = F.floor((F.col(pos) - 1) / block)
+    own = df.withColumn("blk", blk).withColumn("own", F.lit(True))
+    context = (df.where(F.pmod(F.col(pos) - 1, F.lit(block)) >= block - terms)
+               .withColumn("blk", blk + 1).withColumn("own", F.lit(False)))
+    return own.unionByName(context)
