@@ -80,15 +80,6 @@ def floor_to_minutes(ts, minutes: int) -> Column:
     return F.timestamp_add("MINUTE", n.cast("long"), epoch)
 
 
-def add_minutes(ts, minutes) -> Column:
-    return F.timestamp_add("MINUTE", F.lit(minutes) if not isinstance(minutes, Column) else minutes,
-                           col_(ts))
-
-
-def add_hours(ts, hours) -> Column:
-    return F.timestamp_add("HOUR", F.lit(hours) if not isinstance(hours, Column) else hours, col_(ts))
-
-
 def utc_to_local(ts, zone: str = DEFAULT_ZONE) -> Column:
     """Wall-clock time in ``zone`` (daylight saving applied) of a UTC value."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), col_(ts))

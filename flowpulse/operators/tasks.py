@@ -54,8 +54,6 @@ def unfinished_task_runs(task_instances: DataFrame, exclude=(STATUS_CHECK_TASK,)
             .groupBy(*RUN).agg(F.count(F.lit(1)).alias("unfinished_tasks")))
 
 
-dags_with_unfinished = unfinished_task_runs
-
 
 def failed_tasks(task_instances: DataFrame) -> DataFrame:
     """Current task instances in state 'failed' (not upstream_failed), every run."""

@@ -21,10 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(folder, name))
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]
-
-
 def landed_pattern(folder: str, name: str) -> str:
     """Files of export ``name`` as they land: one file or several part files."""
     return f"{folder.rstrip('/')}/{name}*.parquet"

@@ -18,7 +18,6 @@ from flowpulse import schemas
 from flowpulse.functions.columns import DEFAULT_AS_OF
 from flowpulse.operators.history import history_rows
 from flowpulse.sinks.tables import create_history_table, replace_history_days
-from flowpulse.streaming.storage import path_exists
 
 
 def start_history_stream(spark: SparkSession, run_payloads: DataFrame, task_payload_stream: DataFrame,
@@ -49,7 +48,3 @@ def start_history_stream(spark: SparkSession, run_payloads: DataFrame, task_payl
 
     return (task_payload_stream.writeStream.foreachBatch(update)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
-
-def state_exists(spark: SparkSession, state_path: str) -> bool:
-    return path_exists(spark, state_path)

@@ -12,7 +12,6 @@ from flowpulse.operators import alerts, current, history, quality
 from flowpulse.operators.current import current_tasks
 from flowpulse.plans import streams
 from flowpulse.sources.tables import read_table
-from flowpulse.streaming import changes
 
 
 def same(a, b):
