@@ -7,12 +7,15 @@ Spark's session time zone, so every job requires the session zone to be UTC.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def build_session(app_name: str = "flowpulse", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -41,10 +44,12 @@ def build_session(app_name: str = "flowpulse", master: str | None = None,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Raise unless the session time zone is UTC (see module docstring)."""
+    """Make the session time zone UTC (see module docstring), warning if it was another zone."""
     zone = spark.conf.get("spark.sql.session.timeZone")
     if zone not in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
-        raise ValueError(f"flowpulse jobs need spark.sql.session.timeZone=UTC, not {zone!r}")
+        log.warning("flowpulse sets spark.sql.session.timeZone from %s to UTC: the exports hold UTC "
+                    "wall-clock times", zone)
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -240,3 +240,13 @@ def test_live_catalog_listing(spark, tmp_path):
     listed = {(r.database_name, r.table_name, r.is_temporary) for r in rows}
     assert ("listing_db_a", "t1", False) in listed
     assert all(r.is_temporary for r in rows if r.table_name == "listing_tmp_view")
+
+
+def test_jobs_switch_a_non_utc_session_to_utc(spark, data_dir):
+    from flowpulse.plans import batch
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        assert batch.latest_execution_date(spark, f"{data_dir}/sf0.001").count() > 0
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
