@@ -52,6 +52,10 @@ def task_duration_forecast(task_instances: DataFrame, split=SPLIT_DATE,
     median ratio of actual to forecast before ``split``.
     """
     ok = successful_durations(task_instances).select(*TASK, "execution_date", "duration_seconds")
+    # Several branches read these rows: write them once to the shared
+    # checkpoint folder instead of re-deriving current state per branch.
+    work_dir(ok.sparkSession)
+    ok = ok.checkpoint(eager=True)
     # Earlier durations come from a frame of ``history`` rows per (task, block
     # of positions) with the previous block's tail attached: a task with most
     # of the history is still windowed by many tasks.
@@ -108,6 +112,9 @@ def task_trouble_prediction(task_instances: DataFrame, split=SPLIT_DATE) -> Data
     lab = labelled_instances(task_instances).select(
         "dag_id", "task_id", "operator", "pool", "max_retries", "execution_date", "label",
         F.to_date("execution_date").alias("day"))
+    # Four feature branches read the labelled rows: write them once.
+    work_dir(lab.sparkSession)
+    lab = lab.checkpoint(eager=True)
     cut = ts_lit(split)
     base = 0.1
     feats = lab
@@ -118,9 +125,7 @@ def task_trouble_prediction(task_instances: DataFrame, split=SPLIT_DATE) -> Data
     cols = ["r_task", "r_dag", "r_op", "r_pool", "retries"]
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats).select(
         "dag_id", "execution_date", "task_id", "features", "label")
-    # Training and scoring both read the features: write them once to the
-    # shared checkpoint folder, which also cuts the lineage of the windows.
-    work_dir(assembled.sparkSession)
+    # Training and scoring both read the features: write them once as well.
     assembled = assembled.checkpoint(eager=True)
     # The optimiser passes over the training set once per iteration.
     train = (assembled.where(F.col("execution_date") < cut).select("features", "label")
