@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB result of the same SQL contract."""
+"""Helpers to compare a Spark result with DuckDB running the SQL statement of the same result."""
 
 from __future__ import annotations
 

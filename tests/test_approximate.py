@@ -80,7 +80,7 @@ def test_traceback_template_masks_ids_paths_and_numbers(spark):
     assert t[0] == t[1]
 
 
-def _template_reference(tb: str) -> str:
+def _template_plain(tb: str) -> str:
     import re
     lines = [ln for ln in tb.split("\n") if not re.search(r"^\s+at\s|^\s*\.\.\. \d+ more", ln)]
     rules = [
@@ -103,6 +103,6 @@ def _template_reference(tb: str) -> str:
 def test_traceback_clusters_match_plain_python(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     jobs = read_table(spark, folder, "job_results").where("traceback IS NOT NULL").toPandas()
-    expected = sorted(jobs.groupby(jobs["traceback"].map(_template_reference)).size().tolist())
+    expected = sorted(jobs.groupby(jobs["traceback"].map(_template_plain)).size().tolist())
     got = sorted(batch.traceback_near_duplicates(spark, folder).toPandas()["failures"].tolist())
     assert got == expected

@@ -12,7 +12,7 @@ from flowpulse.operators import current, runs
 from flowpulse.sources.tables import read_table
 
 
-def _ewma_reference(rows, alpha=0.3, factor=2.0):
+def _ewma_sequential(rows, alpha=0.3, factor=2.0):
     out = {}
     by_dag = {}
     for r in rows:
@@ -33,7 +33,7 @@ def test_ewma_matches_sequential(spark, data_dir, scale):
     dr = read_table(spark, f"{data_dir}/{scale}", "dag_runs")
     cur = [r.asDict() for r in current.current_runs(dr).collect()]
     ok = [r for r in cur if (r["state"] or "").strip().lower() == "success" and r["end_date"] is not None]
-    expected = _ewma_reference(ok)
+    expected = _ewma_sequential(ok)
     got = {(r.dag_id, r.execution_date): (r.run_minutes, r.ewma_minutes, r.anomalous)
            for r in runs.run_duration_ewma(dr).collect()}
     assert set(got) == set(expected)
@@ -51,7 +51,7 @@ def test_ewma_long_history_uses_bounded_frame(spark):
         rows.append(dict(execution_date=start, start_date=start, end_date=start + dt.timedelta(minutes=minutes),
                          state="success", change_id=i + 1))
     df = run_rows(spark, rows)
-    expected = _ewma_reference([r | {"dag_id": "d"} for r in rows])
+    expected = _ewma_sequential([r | {"dag_id": "d"} for r in rows])
     for block in (runs.EWMA_BLOCK, 160):
         got = {r.execution_date: (r.ewma_minutes, r.anomalous)
                for r in runs.run_duration_ewma(df, block=block).collect()}
