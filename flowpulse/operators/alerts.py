@@ -350,7 +350,7 @@ FAILED_COLUMNS = f"""'task_failed' AS alert_type, c.dag_id, c.task_id, c.executi
 
 FAILED_BASE = f"""
 WITH cur AS ({CURRENT_TASKS})
-, f AS (SELECT dag_id, execution_date, task_id, count(*) AS n, arg_max(duration, fail_id) AS last_duration
+, f AS (SELECT dag_id, execution_date, task_id, count(*) AS n, arg_max_null(duration, fail_id) AS last_duration
         FROM task_failures GROUP BY 1, 2, 3)
 SELECT {FAILED_COLUMNS}
 FROM cur c JOIN dag_config d ON d.dag_id = c.dag_id AND d.is_target

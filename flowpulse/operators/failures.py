@@ -40,7 +40,7 @@ def top_failing_tasks(task_failures: DataFrame, k: int = 20) -> DataFrame:
 
 LAST_FAILURE_PER_TASK_SQL = """
 SELECT dag_id, execution_date, task_id, count(*) AS n_failures, max(fail_id) AS last_fail_id,
-       arg_max(duration, fail_id) AS last_duration
+       arg_max_null(duration, fail_id) AS last_duration
 FROM task_failures GROUP BY 1, 2, 3
 """
 

@@ -250,3 +250,11 @@ def test_jobs_switch_a_non_utc_session_to_utc(spark, data_dir):
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_last_failure_keeps_a_null_duration(spark):
+    from flowpulse.operators import failures
+    tf = failure_rows(spark, [dict(task_id="t", fail_id=1, duration=9), dict(task_id="t", fail_id=2, duration=None)])
+    row = failures.last_failure_per_task(tf).collect()[0]
+    assert (row.n_failures, row.last_fail_id, row.last_duration) == (2, 2, None)
+    assert _failed(spark, 2, rule="duration", durations=[9, None]) == 0
