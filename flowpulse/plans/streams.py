@@ -51,11 +51,12 @@ def task_changes_dedup_stream(spark, folder, run_dir=None):
     return spark.read.schema(schemas.TASK_INSTANCES).parquet(f"{run_dir}/table")
 
 
-def state_changes_windowed_stream(spark, folder, run_dir=None):
+def state_changes_windowed_stream(spark, folder, run_dir=None, max_files_per_trigger=None):
     """Distinct task changes per 15-minute event-time window and state."""
     ensure_utc(spark)
     run_dir = run_dir or new_run_dir(spark, "state_changes_windowed")
-    _run(changes.start_windowed_state_counts(stream_table(spark, folder, "task_instances"),
+    source = stream_table(spark, folder, "task_instances", max_files_per_trigger)
+    _run(changes.start_windowed_state_counts(source,
                                              f"{run_dir}/counts", f"{run_dir}/checkpoint"))
     return changes.read_latest_counts(spark, f"{run_dir}/counts", changes.WINDOW_COUNTS,
                                       ["window_start", "state"])

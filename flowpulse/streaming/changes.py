@@ -52,9 +52,13 @@ def start_windowed_state_counts(changes: DataFrame, output_path: str, checkpoint
     closes = F.timestamp_add("MINUTE", F.lit(window_minutes + allowed_lateness_minutes),
                              floor_to_minutes("event_time", window_minutes))
     counted = ev.where(F.col("landed_at") <= closes)
+    # Copies are removed by a streaming de-duplication keyed by change id (its
+    # state is spread by key and dropped once the watermark passes), then
+    # each window and state keeps a plain counter.
     agg = (counted.withWatermark("ev", f"{allowed_lateness_minutes + 2 * window_minutes} minutes")
+           .dropDuplicates(["change_id", "ev"])
            .groupBy(win.alias("w"), F.coalesce(norm_state(), F.lit("unknown")).alias("state"))
-           .agg(F.size(F.collect_set("change_id")).cast("long").alias("changes")))
+           .agg(F.count(F.lit(1)).alias("changes")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "state", "changes",

@@ -86,10 +86,12 @@ WHERE landed_at <= window_start + INTERVAL 75 MINUTE GROUP BY 1, 2
 """
 
 
-def test_windowed_counts_stream(spark, data_dir, landing, tmp_path):
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_windowed_counts_stream(spark, data_dir, landing, tmp_path, files_per_batch):
     src = f"{data_dir}/sf0.001"
     land_parts(src, landing, "task_instances", 4)
-    got = streams.state_changes_windowed_stream(spark, landing, run_dir=str(tmp_path / "run"))
+    got = streams.state_changes_windowed_stream(spark, landing, run_dir=str(tmp_path / "run"),
+                                                max_files_per_trigger=files_per_batch)
     expected = duckdb_frame(src, WINDOWED_SQL)
     cols = ["window_start", "state", "changes"]
     assert not diff_rows(rows_of(got.toPandas(), cols), rows_of(expected, cols))
