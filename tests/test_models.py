@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from flowpulse.operators.durations import successful_durations
@@ -14,8 +15,9 @@ from flowpulse.sources.tables import read_table
 KEY = ["dag_id", "execution_date", "task_id"]
 
 
-def test_duration_forecast_error(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_duration_forecast_error(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     ti = read_table(spark, folder, "task_instances")
     pred = batch.task_duration_forecast(spark, folder)
     actual = successful_durations(ti).where(F.col("execution_date") >= SPLIT_DATE).select(*KEY, "duration_seconds")
@@ -36,8 +38,9 @@ def _auc(y, s):
     return (ranks[y == 1].sum() - pos * (pos + 1) / 2) / (pos * neg)
 
 
-def test_trouble_prediction_auc(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trouble_prediction_auc(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     ti = read_table(spark, folder, "task_instances")
     scored = batch.task_trouble_prediction(spark, folder)
     labels = labelled_instances(ti).where(F.col("execution_date") >= SPLIT_DATE).select(*KEY, "label")
