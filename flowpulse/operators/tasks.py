@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowpulse.functions.columns import (
-    DEFAULT_AS_OF, DEFAULT_BASE_URL, DEFAULT_ZONE, SCHEDULE_HOURS, hours_between, local_to_utc,
+    DEFAULT_AS_OF, DEFAULT_BASE_URL, DEFAULT_ZONE, SCHEDULE_HOURS, event_time, hours_between, local_to_utc,
     log_url, minutes_between, norm_state, schedule_hours, seconds_between, ts_lit, utc_to_local,
 )
-from flowpulse.operators.current import current_tasks
+from flowpulse.operators.current import current_tasks, distinct_changes
 
 RUN = ["dag_id", "execution_date"]
 STATUS_CHECK_TASK = "check_dag_status"
@@ -223,6 +223,27 @@ def concurrency_peaks(task_instances: DataFrame) -> DataFrame:
     return peaks.where(F.col("peak_running") >= 1)
 
 
+def task_state_durations(task_instances: DataFrame) -> DataFrame:
+    """Time task instances spend in each state, per DAG task.
+
+    Each distinct change marks entering its state at its event time (end,
+    else start, else queue time). A spell lasts until the instance's next
+    change by change_id; spells without both times, or running backwards,
+    are left out, as is the last change of an instance (still in that
+    state). The window is per task instance, so partitions stay small.
+    """
+    changes = (distinct_changes(task_instances, ["dag_id", "execution_date", "task_id", "state", "change_id",
+                                                 "queued_at", "start_date", "end_date"])
+               .withColumn("t", event_time()))
+    w = Window.partitionBy("dag_id", "execution_date", "task_id").orderBy("change_id")
+    spells = (changes.withColumn("t_next", F.lead("t").over(w))
+              .where(F.col("t").isNotNull() & F.col("t_next").isNotNull() & (F.col("t_next") >= F.col("t")))
+              .withColumn("secs", seconds_between("t", "t_next")))
+    return (spells.groupBy("dag_id", "task_id", F.coalesce(norm_state(), F.lit("unknown")).alias("state"))
+            .agg(F.count(F.lit(1)).alias("spells"), F.sum("secs").alias("total_seconds"),
+                 F.avg("secs").alias("avg_seconds"), F.max("secs").alias("max_seconds")))
+
+
 def scheduled_config(dag_config: DataFrame, intervals=tuple(SCHEDULE_HOURS)) -> DataFrame:
     return (dag_config.where(F.col("schedule_interval").isin(*intervals))
             .select("dag_id", schedule_hours().alias("step_h")))
@@ -422,3 +443,15 @@ SELECT dag_id, execution_date, task_id,
   || '&format=file' AS log_url
 FROM cur WHERE lower(trim(state)) = 'failed'
 """
+
+TASK_STATE_DURATIONS_SQL = """
+WITH d AS (SELECT DISTINCT dag_id, execution_date, task_id, state, change_id, queued_at, start_date, end_date
+           FROM task_instances)
+, e AS (SELECT *, coalesce(end_date, start_date, queued_at) AS t FROM d)
+, n AS (SELECT *, lead(t) OVER (PARTITION BY dag_id, execution_date, task_id ORDER BY change_id) AS t_next FROM e)
+SELECT dag_id, task_id, coalesce(lower(trim(state)), 'unknown') AS state, count(*) AS spells,
+       sum((epoch_us(t_next) - epoch_us(t)) / 1e6) AS total_seconds,
+       avg((epoch_us(t_next) - epoch_us(t)) / 1e6) AS avg_seconds,
+       max((epoch_us(t_next) - epoch_us(t)) / 1e6) AS max_seconds
+FROM n WHERE t IS NOT NULL AND t_next IS NOT NULL AND t_next >= t GROUP BY 1, 2, 3
+"""

@@ -148,6 +148,11 @@ def concurrency_peaks(spark, folder):
     return tasks.concurrency_peaks(*load_tables(spark, folder, "task_instances"))
 
 
+def task_state_durations(spark, folder):
+    """Time task instances spend in each state (queued, running, waiting to retry ...) per DAG task."""
+    return tasks.task_state_durations(*load_tables(spark, folder, "task_instances"))
+
+
 def run_start_delay(spark, folder):
     """How late each scheduled run started after its interval closed."""
     return tasks.run_start_delay(*load_tables(spark, folder, "task_instances", "dag_config"))
