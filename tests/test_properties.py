@@ -62,3 +62,28 @@ def test_gap_alerts_match_brute_force(spark, changes):
     got = {(r.dag_id, r.execution_date, r.task_id) for r in alerts.task_gap_alerts(df).collect()}
     assert got == want
     assert tasks.adjacent_task_pairs(df).count() == n_pairs
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(change, min_size=1, max_size=30), st.integers(1, 4), st.randoms(use_true_random=False))
+def test_merge_law_any_batching_order_and_replay(spark, tmp_path_factory, changes, n_batches, rnd):
+    from pyspark.sql import functions as F
+
+    from flowpulse.operators.current import TASK_KEY, current_tasks
+    from flowpulse.streaming.upsert import merge_latest
+    rows = _rows(changes)
+    rnd.shuffle(rows)
+    parts = [rows[i::n_batches] for i in range(n_batches)]
+    parts = [p for p in parts if p]
+    table = str(tmp_path_factory.mktemp("merge") / "table")
+    order = list(range(len(parts)))
+    rnd.shuffle(order)
+    order.append(order[0])  # one batch applied twice
+    for batch_id, i in enumerate(order):
+        merge_latest(spark, task_rows(spark, parts[i]), table, TASK_KEY, "exec_day",
+                     F.to_date("execution_date"), batch_id)
+    got = sorted(tuple(r) for r in spark.read.parquet(table).drop("exec_day")
+                 .select("dag_id", "execution_date", "task_id", "change_id", "start_date").collect())
+    want = sorted(tuple(r) for r in current_tasks(task_rows(spark, rows))
+                  .select("dag_id", "execution_date", "task_id", "change_id", "start_date").collect())
+    assert got == want
