@@ -416,3 +416,9 @@ WITH a AS (SELECT dag_id FROM ({DEADLINE_ALERTS_SQL}) UNION ALL SELECT dag_id FR
 SELECT recipient, count(*) AS alerts, count(DISTINCT dag_id) AS dags
 FROM (SELECT dag_id, unnest(rs) AS recipient FROM routed) GROUP BY 1
 """
+
+ALERT_OUTBOX_SQL = f"""
+SELECT * FROM ({DEADLINE_ALERTS_SQL})
+UNION ALL SELECT * FROM ({MONITOR_ALERTS_SQL})
+UNION ALL SELECT * FROM ({JOB_FAILURE_ALERTS_SQL})
+"""

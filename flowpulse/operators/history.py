@@ -79,3 +79,6 @@ SELECT dag_id, task_id, start_date, end_date, CAST(date_sub('minute', start_date
 HISTORY_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM (" + HISTORY_ROWS_SQL + ")"
 
 TASK_HISTORY_SNAPSHOT_SQL = "SELECT * FROM (" + HISTORY_ROWS_SQL + ") WHERE date = '2026-04-11'"
+
+# A rerun leaves partition ds holding exactly the snapshot rows of ds.
+TASK_HISTORY_RERUN_SQL = TASK_HISTORY_SNAPSHOT_SQL

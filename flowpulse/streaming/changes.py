@@ -142,3 +142,20 @@ def start_running_counts(changes: DataFrame, state_path: str, output_path: str,
 
     return (changes.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+# SQL statements of the stream results (DuckDB), used as checks.
+TASK_CHANGES_DEDUP_SQL = "SELECT DISTINCT * FROM task_instances"
+
+STATE_CHANGES_WINDOWED_SQL = """
+WITH d AS (SELECT DISTINCT ON (change_id) *, coalesce(end_date, start_date, queued_at) AS ev FROM task_instances)
+, w AS (SELECT *, time_bucket(INTERVAL 15 MINUTE, ev) AS window_start FROM d WHERE ev IS NOT NULL)
+SELECT window_start, coalesce(lower(trim(state)), 'unknown') AS state, count(*) AS changes FROM w
+WHERE landed_at <= window_start + INTERVAL 75 MINUTE GROUP BY 1, 2
+"""
+
+RUNNING_TASKS_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, execution_date, task_id
+             ORDER BY change_id DESC) AS rn FROM task_instances) WHERE rn = 1)
+SELECT dag_id, count(*) FILTER (WHERE lower(trim(state)) = 'running') AS running FROM cur GROUP BY 1
+"""

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowpulse import schemas
 from flowpulse.functions.columns import DEFAULT_AS_OF
-from flowpulse.operators.history import history_rows
+from flowpulse.operators.history import HISTORY_ROWS_SQL, history_rows
 from flowpulse.sinks.tables import create_history_table, replace_history_days
 
 
@@ -48,3 +48,7 @@ def start_history_stream(spark: SparkSession, run_payloads: DataFrame, task_payl
 
     return (task_payload_stream.writeStream.foreachBatch(update)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+# The stream's final history equals the snapshot of every collector day.
+TASK_HISTORY_STREAM_SQL = HISTORY_ROWS_SQL

@@ -28,7 +28,7 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 from flowpulse import schemas
 from flowpulse.functions.columns import DEFAULT_AS_OF, DEFAULT_BASE_URL, DEFAULT_RECIPIENTS
 from flowpulse.operators.alerts import (
-    ALERT_COLUMNS, ALERT_IDENTITY, alerts_union, failed_alerts_of_current, gap_alerts_of_pairs,
+    ALERT_COLUMNS, ALERT_IDENTITY, MONITOR_ALERTS_SQL, alerts_union, failed_alerts_of_current, gap_alerts_of_pairs,
     overrun_alerts_of_gate,
 )
 from flowpulse.operators.current import RUN_KEY, TASK_KEY
@@ -123,3 +123,8 @@ def start_monitor_stream(spark: SparkSession, run_changes: DataFrame, task_chang
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
     return spark.read.schema(schemas.ALERTS).parquet(outbox_path).select(*ALERT_COLUMNS)
+
+
+# With every DAG present in the landed changes and all of them in view, the
+# outbox equals the monitor pass at as_of.
+MONITOR_STREAM_SQL = MONITOR_ALERTS_SQL

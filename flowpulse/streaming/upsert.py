@@ -80,3 +80,19 @@ def read_current_table(spark: SparkSession, table_path: str, schema: StructType,
     """The current-state table with the input columns (the partition column dropped)."""
     full = StructType(list(schema.fields) + [StructField(partition_col, DateType())])
     return spark.read.schema(full).parquet(table_path).select(*schema.fieldNames())
+
+
+# SQL statements of the current-state tables (DuckDB), used as checks.
+TASK_INSTANCES_CURRENT_SQL = """
+SELECT dag_id, task_id, run_id, execution_date, task_order, try_number, max_retries, state, queued_at,
+       start_date, end_date, duration, hostname, pool, operator, change_id, landed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, execution_date, task_id ORDER BY change_id DESC) AS rn
+      FROM task_instances) WHERE rn = 1
+"""
+
+DAG_RUNS_CURRENT_SQL = """
+SELECT dag_id, run_id, run_type, execution_date, state, external_trigger, start_date, end_date, change_id,
+       landed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, execution_date ORDER BY change_id DESC) AS rn
+      FROM dag_runs) WHERE rn = 1
+"""

@@ -12,6 +12,7 @@ from flowpulse.operators import alerts, current, history, quality
 from flowpulse.operators.current import current_tasks
 from flowpulse.plans import streams
 from flowpulse.sources.tables import read_table
+from flowpulse.streaming import changes
 
 
 def same(a, b):
@@ -78,21 +79,13 @@ def test_running_counts_stream(spark, data_dir, landing, tmp_path):
     assert same(expected, got)
 
 
-WINDOWED_SQL = """
-WITH d AS (SELECT DISTINCT ON (change_id) *, coalesce(end_date, start_date, queued_at) AS ev FROM task_instances)
-, w AS (SELECT *, time_bucket(INTERVAL 15 MINUTE, ev) AS window_start FROM d WHERE ev IS NOT NULL)
-SELECT window_start, coalesce(lower(trim(state)), 'unknown') AS state, count(*) AS changes FROM w
-WHERE landed_at <= window_start + INTERVAL 75 MINUTE GROUP BY 1, 2
-"""
-
-
 @pytest.mark.parametrize("files_per_batch", [None, 1])
 def test_windowed_counts_stream(spark, data_dir, landing, tmp_path, files_per_batch):
     src = f"{data_dir}/sf0.001"
     land_parts(src, landing, "task_instances", 4)
     got = streams.state_changes_windowed_stream(spark, landing, run_dir=str(tmp_path / "run"),
                                                 max_files_per_trigger=files_per_batch)
-    expected = duckdb_frame(src, WINDOWED_SQL)
+    expected = duckdb_frame(src, changes.STATE_CHANGES_WINDOWED_SQL)
     cols = ["window_start", "state", "changes"]
     assert not diff_rows(rows_of(got.toPandas(), cols), rows_of(expected, cols))
 
