@@ -131,7 +131,7 @@ def task_trouble_prediction(task_instances: DataFrame, split=SPLIT_DATE) -> Data
     train = (assembled.where(F.col("execution_date") < cut).select("features", "label")
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
+        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=10,
                                    regParam=0.01).fit(train)
     finally:
         train.unpersist()
