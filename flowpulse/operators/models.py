@@ -131,6 +131,12 @@ def task_trouble_prediction(task_instances: DataFrame, split=SPLIT_DATE) -> Data
     train = (assembled.where(F.col("execution_date") < cut).select("features", "label")
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        if train.isEmpty() or train.select("label").distinct().count() < 2:
+            # Nothing to learn from: score with the task's smoothed trouble
+            # rate of earlier days, itself a probability.
+            return (assembled.where(F.col("execution_date") >= cut)
+                    .select("dag_id", "execution_date", "task_id",
+                            vector_to_array("features")[0].alias("p_trouble")))
         model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=10,
                                    regParam=0.01).fit(train)
     finally:

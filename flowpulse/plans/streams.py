@@ -16,6 +16,7 @@ from flowpulse.session import ensure_utc, new_run_dir
 from flowpulse.sinks.tables import fresh_table_name
 from flowpulse.sources.tables import read_landed, read_table, stream_table
 from flowpulse.streaming import changes, history, monitor, upsert
+from flowpulse.streaming.storage import read_parquet_if_exists
 
 
 def _run(query) -> None:
@@ -48,7 +49,7 @@ def task_changes_dedup_stream(spark, folder, run_dir=None):
     run_dir = run_dir or new_run_dir(spark, "task_changes_dedup")
     _run(changes.start_dedup_stream(stream_table(spark, folder, "task_instances"), f"{run_dir}/table",
                                     f"{run_dir}/checkpoint"))
-    return spark.read.schema(schemas.TASK_INSTANCES).parquet(f"{run_dir}/table")
+    return read_parquet_if_exists(spark, f"{run_dir}/table", schemas.TASK_INSTANCES)
 
 
 def state_changes_windowed_stream(spark, folder, run_dir=None, max_files_per_trigger=None):

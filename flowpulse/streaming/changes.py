@@ -71,7 +71,7 @@ def start_windowed_state_counts(changes: DataFrame, output_path: str, checkpoint
 
 def read_latest_counts(spark: SparkSession, output_path: str, schema: StructType, key) -> DataFrame:
     """Per key, the row written by the latest micro-batch."""
-    rows = spark.read.schema(schema).parquet(output_path).select(*schema.fieldNames())
+    rows = read_parquet_if_exists(spark, output_path, schema).select(*schema.fieldNames())
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 

@@ -34,7 +34,7 @@ from flowpulse.operators.alerts import (
 from flowpulse.operators.current import RUN_KEY, TASK_KEY
 from flowpulse.operators.runs import monitor_gate, target_dags
 from flowpulse.operators.tasks import adjacent_task_pairs
-from flowpulse.streaming.storage import path_exists
+from flowpulse.streaming.storage import path_exists, read_parquet_if_exists
 from flowpulse.streaming.upsert import merge_latest
 
 # Outbox files are laid out as one folder per micro-batch: batch_id=<n>.
@@ -122,7 +122,7 @@ def start_monitor_stream(spark: SparkSession, run_changes: DataFrame, task_chang
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
-    return spark.read.schema(schemas.ALERTS).parquet(outbox_path).select(*ALERT_COLUMNS)
+    return read_parquet_if_exists(spark, outbox_path, schemas.ALERTS).select(*ALERT_COLUMNS)
 
 
 # With every DAG present in the landed changes and all of them in view, the

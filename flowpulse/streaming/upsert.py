@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from flowpulse.operators.current import latest_per_key
-from flowpulse.streaming.storage import delete_own_path, path_exists
+from flowpulse.streaming.storage import delete_own_path, path_exists, read_parquet_if_exists
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, table_path: str, key, partition_col: str,
@@ -79,7 +79,7 @@ def read_current_table(spark: SparkSession, table_path: str, schema: StructType,
                        partition_col: str = "exec_day") -> DataFrame:
     """The current-state table with the input columns (the partition column dropped)."""
     full = StructType(list(schema.fields) + [StructField(partition_col, DateType())])
-    return spark.read.schema(full).parquet(table_path).select(*schema.fieldNames())
+    return read_parquet_if_exists(spark, table_path, full).select(*schema.fieldNames())
 
 
 # SQL statements of the current-state tables (DuckDB), used as checks.
