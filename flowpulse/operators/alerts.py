@@ -73,7 +73,7 @@ def deadline_alerts(dag_runs: DataFrame, task_instances: DataFrame, as_of=DEFAUL
         open_runs, "deadline", F.lit(None), as_of, recipients,
         alert_text("DAG ", d, " still has unfinished tasks past its deadline"),
         alert_text("DAG ", d, " has unfinished tasks in its run of ", _when("execution_date"),
-              f" and it is past {deadline_hour:02d}:00 {zone} time. Please check and resolve the issue."),
+                   f" and it is past {deadline_hour:02d}:00 {zone} time. Please check and resolve the issue."),
         subject_prefix)
 
 
@@ -112,7 +112,7 @@ def gap_alerts_of_pairs(pairs: DataFrame, as_of=DEFAULT_AS_OF, max_gap_minutes:
         late, "task_gap", nxt, as_of, recipients,
         alert_text("Task ", nxt, " did not start in time"),
         alert_text("Task ", nxt, " in DAG ", F.col("dag_id"), " started more than ", str(max_gap_minutes),
-              " minutes after task ", prev, " finished. Please check the scheduler."),
+                   " minutes after task ", prev, " finished. Please check the scheduler."),
         subject_prefix)
 
 
@@ -120,7 +120,7 @@ def task_gap_alerts(task_instances: DataFrame, as_of=DEFAULT_AS_OF, max_gap_minu
                     recipients=DEFAULT_RECIPIENTS, subject_prefix: str = "") -> DataFrame:
     """One alert per adjacent pair whose later task started over the limit after the earlier ended."""
     return gap_alerts_of_pairs(adjacent_task_pairs(task_instances), as_of, max_gap_minutes, recipients,
-                       subject_prefix)
+                               subject_prefix)
 
 
 def run_overrun_alerts(dag_runs: DataFrame, dag_config: DataFrame, as_of=DEFAULT_AS_OF,
@@ -142,7 +142,7 @@ def overrun_alerts_of_gate(gate: DataFrame, as_of=DEFAULT_AS_OF, recipients=DEFA
         as_of, recipients,
         alert_text("DAG ", d, " is over its run time budget"),
         alert_text("DAG ", d, " has been running since ", _when("execution_date"), " for longer than its budget of ",
-              budget, " minutes. Please check and resolve the issue."),
+                   budget, " minutes. Please check and resolve the issue."),
         subject_prefix)
 
 
@@ -172,7 +172,7 @@ def failed_alerts_of_current(current: DataFrame, task_failures: DataFrame, as_of
         joined.where(exhausted), "task_failed", t, as_of, recipients,
         alert_text("Task ", t, " failed in DAG ", d),
         alert_text("Task ", t, " in DAG ", d, " failed and all of its retries are used up. "
-              "Please check and resolve the issue. Logs: ", log_url(base_url)),
+                   "Please check and resolve the issue. Logs: ", log_url(base_url)),
         subject_prefix)
 
 
