@@ -2,7 +2,8 @@
 
 All timestamps in the scheduler exports are UTC wall-clock values without a
 zone (TIMESTAMP_NTZ). Parsing ISO-8601 text with an offset goes through
-Spark's session time zone, so every job requires the session zone to be UTC.
+Spark's session time zone, so every job runs with the session zone set to UTC
+(``ensure_utc`` switches it, with a warning, when it is another zone).
 """
 
 from __future__ import annotations
