@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Bytes of text that are worked on at once; a longer text is a batch of its own.
 BATCH_BYTES = 1 << 20
@@ -36,13 +37,18 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text",
-                  most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most ``most`` bytes of text, or one row."""
+def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = BATCH_BYTES,
+                  rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``most`` bytes of text and ``rows`` rows, or one row."""
     for batch in batches:
         _, at = utf8(batch.column(text))
         first = 0
         while first < len(batch):
-            last = max(first + 1, int(np.searchsorted(at, at[first] + most, "right")) - 1)
+            last = min(first + rows, max(first + 1, int(np.searchsorted(at, at[first] + most, "right")) - 1))
             yield batch.slice(first, last - first)
             first = last
+
+
+def share_of(key: str, wanted: int, there: int) -> Column:
+    """True for a fixed choice of about ``wanted`` among ``there`` rows, by the hash of ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(1_000_000)) < 1_000_000 * min(1.0, wanted / max(there, 1))
