@@ -19,7 +19,7 @@ def test_other_scripts_are_rejected_and_odd_rows_have_a_result(spark, data_dir):
     documents = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     model = fit_languages(documents)
     rows = spark.createDataFrame([(1, "これは日本語の文章です。機械学習のためのデータを準備します。"), (2, None), (3, ""), (4, "12 $$"),
-                                  (4, "12 $$"), (None, "x")], "doc_id long, text string").withColumn("TEXT", F.lit(1))
+                                  (4, "12 $$"), (None, "x")], "doc_id long, text string").withColumn("note", F.lit(1)).withColumnRenamed("note", "TEXT")
     got = identify_languages(rows, "doc_id", model).collect()
     assert len(got) == 6
     assert {r.doc_id: (r.language == "und", r.rejected) for r in got if r.doc_id} == {
