@@ -8,8 +8,8 @@ formula, which pushes the blame to the sentences that toxic documents have and c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -81,10 +81,6 @@ class ToxicityModel:
 
 def train(found: Sentences, toxic: np.ndarray, steps: int = STEPS, rate: float = 0.5, decay: float = 3e-5) -> ToxicityModel:
     """Gradient steps (Adagrad) on the likelihood of the documents' labels."""
-    pairs = np.unique(found.text[found.sentence].astype(np.int64) << WEIGHT_BITS | found.columns)
-    told = np.bincount(pairs & ((1 << WEIGHT_BITS) - 1), minlength=1 << WEIGHT_BITS) >= LEAST_DOCUMENTS
-    kept = told[found.columns]
-    found = replace(found, columns=found.columns[kept], sentence=found.sentence[kept])
     model = ToxicityModel(np.zeros(1 << WEIGHT_BITS), -6.0)
     squares, bias_squares = np.full(1 << WEIGHT_BITS, 1e-6), 1e-6
     for _ in range(steps):
@@ -118,20 +114,29 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, key: str = "doc_id", sampl
             pairs = list(zip(ends, ends[1:]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key), batch.column("toxic"), pa.array([columns[a:b].tobytes() for a, b in pairs], pa.binary()),
-                 pa.array([sentence[a:b].tobytes() for a, b in pairs], pa.binary())],
+                 pa.array([(sentence[a:b] - sentence[a:a + 1]).tobytes() for a, b in pairs], pa.binary())],
                 [key, "toxic", "words", "sentences"])
 
     kind = rows.schema[key].dataType.simpleString()
     sampled = (rows.select(key, F.col("toxic").cast("int").alias("toxic"), "text")
                .mapInArrow(words, f"`{key}` {kind}, toxic int, words binary, sentences binary")
                .limit(2 * samples).toPandas().sort_values([key, "words"]))
-    columns = np.frombuffer(b"".join(sampled["words"]), np.int32)
-    sentence = np.frombuffer(b"".join(sampled["sentences"]), np.int32)
-    text = np.repeat(np.arange(len(sampled)), [len(w) // 4 for w in sampled["words"]])
-    opens = np.ones(len(text), bool)
-    opens[1:] = (text[1:] != text[:-1]) | (sentence[1:] != sentence[:-1])
-    none = np.zeros(0, int)
-    return train(Sentences(columns, np.cumsum(opens) - 1, text[opens], none, none), sampled["toxic"].to_numpy() > 0)
+    return train(informative(sampled["words"], sampled["sentences"]), sampled["toxic"].to_numpy() > 0)
+
+
+def informative(words: Iterable[bytes], sentences: Iterable[bytes]) -> Sentences:
+    """All documents' words that enough documents have, from each document's columns and sentence numbers."""
+    documents = [(np.frombuffer(w, np.int32), np.frombuffer(s, np.int32)) for w, s in zip(words, sentences)]
+    told = np.zeros(1 << WEIGHT_BITS, np.int32)
+    for columns, _ in documents:
+        told[np.unique(columns)] += 1
+    sizes = np.array([1 + numbers.max(initial=-1) for _, numbers in documents], int)
+    before = (np.cumsum(sizes) - sizes).astype(np.int32)
+    none = np.zeros(0, np.int32)
+    kept = [told[columns] >= LEAST_DOCUMENTS for columns, _ in documents]
+    return Sentences(np.concatenate([none, *(c[k] for (c, _), k in zip(documents, kept))]),
+                     np.concatenate([none, *(n[k] + first for (_, n), k, first in zip(documents, kept, before))]),
+                     np.repeat(np.arange(len(documents)), sizes), none, none)
 
 
 def score_toxicity(texts: DataFrame, key: str, model: ToxicityModel) -> DataFrame:
