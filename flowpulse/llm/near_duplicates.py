@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowpulse.llm.components import connected_components
+from flowpulse.llm.filters import membership_filter, passes, without_keys
 from flowpulse.llm.tables import pick, read_corpus, small_batches, utf8
 from flowpulse.llm.words import LOWER, mix, shingles, split_words
 from flowpulse.session import work_dir
@@ -30,12 +31,10 @@ COUNTED_TOGETHER, FREQUENT_TOGETHER = 1 << 21, 3
 #: In how many documents a shingle is frequent, and how many frequent shingles are told apart at most.
 #: Both only change the order of shingles: any order gives the same links.
 FREQUENT, MOST_FREQUENT = 64, 1_000_000
-#: Words of 64 bits in a document's bit pattern.
-PATTERN = 8
+#: A document's bit pattern has so many bits, or half as many as shingles if that is more.
+PATTERN_BITS = 512
 #: An index entry with more documents is compared in blocks of this size, every block with every other.
 BLOCK = 4096
-#: Bits of the filter that keeps texts that needn't be compared from being shuffled.
-FILTER_BITS = 26
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -112,11 +111,38 @@ def index_entries(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
 
 
 def bit_pattern(found: np.ndarray) -> bytes:
-    """Each shingle flips one bit, so two patterns differ in no more bits than the sets in shingles."""
-    flips = np.bincount((mix(found) >> np.uint64(40)).astype(np.int64) % (64 * PATTERN), minlength=64 * PATTERN) & 1
+    """Each shingle flips one bit, so two patterns differ in no more bits than the sets in shingles.
+
+    The number of bits is a power of two: a longer pattern folds into a shorter one (see ``Patterns``).
+    """
+    bits = max(PATTERN_BITS, 1 << (len(found) // 2).bit_length())
+    flips = np.bincount((mix(found) >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
 
+class Patterns:
+    """The bit patterns of some documents, which can have different lengths."""
+
+    def __init__(self, data: np.ndarray, at: np.ndarray):
+        words, first, self.width = data.view(np.uint64), at[:-1] // 8, np.diff(at) // 8
+        self.folded = {}
+        for short in np.unique(self.width):
+            rows = np.zeros((len(first), short), np.uint64)
+            for width in np.unique(self.width[self.width >= short]):
+                own = np.flatnonzero(self.width == width)
+                whole = words[first[own][:, None] + np.arange(width)].reshape(len(own), -1, short)
+                rows[own] = np.bitwise_xor.reduce(whole, axis=1)
+            self.folded[short] = rows
+
+    def apart(self, one: int, others: np.ndarray) -> np.ndarray:
+        """In how many bits each of ``others`` differs from ``one``."""
+        shorter, differing = np.minimum(self.width[others], self.width[one]), np.zeros(len(others), np.int64)
+        for short, rows in self.folded.items():
+            some = shorter == short
+            differing[some] = np.bitwise_count(rows[others[some]] ^ rows[one]).sum(axis=1)
+        return differing
+
+
 def similar(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Whether ``shared`` shingles are ``percent`` of the union of two sets with ``sizes`` shingles together."""
     return (100 + percent) * shared >= percent * sizes
@@ -151,7 +177,7 @@ def meetings(entries: DataFrame, classes: DataFrame) -> DataFrame:
             .join(classes.select("id", "shingles", "pattern", "label"), "id"))
 
 
-def connecting(ids: np.ndarray, sizes: np.ndarray, patterns: np.ndarray, labels: np.ndarray,
+def connecting(ids: np.ndarray, sizes: np.ndarray, patterns: Patterns, labels: np.ndarray,
                percent: int, every: bool) -> Iterator[tuple[int, int]]:
     """Pairs of one index entry's documents whose patterns allow them to be similar, enough to connect all such.
 
@@ -162,7 +188,7 @@ def connecting(ids: np.ndarray, sizes: np.ndarray, patterns: np.ndarray, labels:
         others = np.flatnonzero(group != group[at])
         if not len(others) and not every:
             return
-        apart = np.bitwise_count(patterns[others] ^ patterns[at]).sum(axis=1, dtype=np.int64)
+        apart = patterns.apart(at, others)
         both = sizes[others] + sizes[at]
         shared = np.minimum((both - apart) // 2, np.minimum(sizes[others], sizes[at]))
         fits = similar(shared, both, percent)
@@ -185,10 +211,10 @@ def candidates(met: DataFrame, percent: int, every: bool = False) -> DataFrame:
 
     def pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, sizes, labels = (batch.column(c).to_numpy() for c in ("id", "shingles", "label"))
-        patterns = utf8(batch.column("pattern"))[0].view(np.uint64).reshape(-1, PATTERN)
+        data, at = utf8(batch.column("pattern"))
         ends = [0, *changes(batch), len(batch)]
         found = {(min(p), max(p)) for a, b in zip(ends, ends[1:])
-                 for p in connecting(ids[a:b], sizes[a:b], patterns[a:b], labels[a:b], percent, every)}
+                 for p in connecting(ids[a:b], sizes[a:b], Patterns(data[at[a]:at[b]], at[a:b + 1] - at[a]), labels[a:b], percent, every)}
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,24 +234,6 @@ def candidates(met: DataFrame, percent: int, every: bool = False) -> DataFrame:
             .mapInArrow(paired, "a long, b long").filter("a < b").distinct())
 
 
-def bit_of(column: str) -> Column:
-    return F.pmod(F.col(column), F.lit(1 << FILTER_BITS))
-
-
-def membership_filter(rows: DataFrame, column: str) -> np.ndarray:
-    """A bit set for every hash in ``column``: always 2**``FILTER_BITS`` bits, so some rows pass that needn't."""
-    words = (rows.select(F.shiftright(bit_of(column), 5).alias("word"), (bit_of(column) % 32).cast("int").alias("bit"))
-             .groupBy("word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "bit")).alias("bits")).toPandas())
-    table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table
-
-
-def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes & ((1 << FILTER_BITS) - 1)
-    return (table[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
-
-
 def entries_of(classes: DataFrame, some: DataFrame) -> DataFrame:
     """``id`` and ``entry`` of the index entries that a document of ``some`` has."""
     own = classes.join(some, "id", "left_semi").select(F.explode("entries").alias("entry"))
@@ -303,6 +311,13 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
         F.col("id").alias(key), "shingles", F.coalesce("component", "id").alias("component"))
 
 
+def one_of_each(texts: DataFrame, key: str, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``texts`` without near duplicates: of each group the one with the smallest ``key`` stays."""
+    found = near_duplicates(texts, key, size, percent).select(F.col(key).alias("id"), "component").checkpoint()
+    return without_keys(texts, key, found.filter("id <> component").select("id"),
+                        once=found.groupBy("id").count().filter("count > 1 and id is not null").select("id"))
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates: runs of four words, at least 85 % shared."""
     found = near_duplicates(read_corpus(spark, folder, "documents"), "doc_id", size=4, percent=85)

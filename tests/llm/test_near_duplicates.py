@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from flowpulse.llm.near_duplicates import bit_pattern, index_entries, near_duplicates
+from flowpulse.llm.near_duplicates import Patterns, bit_pattern, index_entries, near_duplicates
 
 
 @pytest.mark.parametrize("percent", [80, 85, 95])
@@ -14,15 +14,16 @@ def test_similar_sets_share_an_entry(percent):
     rng = np.random.default_rng(percent)
     compared = 0
     for _ in range(3000):
-        size = int(rng.integers(2, 400))
+        size = int(rng.integers(2, 400) if rng.random() < 0.9 else rng.integers(1000, 3000))
         one = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
-        lost, new = rng.integers(0, size // 8 + 2, 2)
+        lost, new = rng.integers(0, size * (100 - percent) // 100 + 2, 2)
         two = np.unique(np.concatenate([rng.permutation(one)[lost:], rng.integers(0, 2**63, new).astype(np.uint64)]))
         shared = len(np.intersect1d(one, two))
         union = len(one) + len(two) - shared
         frequent = np.unique(rng.permutation(np.union1d(one, two))[:int(rng.integers(0, union + 1))])
-        differing = np.bitwise_count(np.frombuffer(bit_pattern(one), np.uint64) ^ np.frombuffer(bit_pattern(two), np.uint64)).sum()
-        assert differing <= union - shared
+        both = [bit_pattern(one), bit_pattern(two)]
+        patterns = Patterns(np.frombuffer(b"".join(both), np.uint8), np.cumsum([0, *map(len, both)]))
+        assert patterns.apart(0, np.array([1]))[0] <= union - shared
         if shared > 1 and 100 * shared >= percent * union:
             compared += 1
             assert np.intersect1d(index_entries(one, frequent, percent), index_entries(two, frequent, percent)).size
