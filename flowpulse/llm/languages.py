@@ -142,6 +142,16 @@ def identify_languages(texts: DataFrame, key: str, model: LanguageModel) -> Data
                                        "similarity double, rejected boolean")
 
 
+def in_known_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``texts`` whose ``text`` has a letter and isn't rejected."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, rows=VECTOR_ROWS):
+            letters = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False)
+            yield batch.filter(pc.and_(letters, pa.array(~model.nearest(batch.column("text"))[2])))
+
+    return texts.mapInArrow(kept, texts.schema)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the others are marked held_out."""
     documents = read_corpus(spark, folder, "documents")

@@ -20,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowpulse.llm.filters import membership_filter, passes
-from flowpulse.llm.tables import pick, read_corpus, small_batches, utf8
+from flowpulse.llm.tables import read_corpus, small_batches, utf8
 from flowpulse.llm.words import ODD, hash_runs
 from flowpulse.session import work_dir
 
@@ -257,15 +258,19 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeats(texts: DataFrame, key: str, length: int = LENGTH) -> DataFrame:
-    """``key``, ``kept`` and ``removed`` of every row's ``text``, as UTF-8 bytes; null counts as empty.
+    """``kept`` and ``removed`` of every row's ``text``, as UTF-8 bytes, and its other columns in ``other``; null is empty.
 
     Every byte goes that lies in a string of ``length`` bytes which also begins elsewhere, in another row
     or the same; strings may overlap, and no copy is spared. ``removed`` has the ranges (start, end)
     of bytes that went. Repeated rows are copies of each other.
     """
     work_dir(texts.sparkSession)
-    rows = pick(texts, key, "text").select(F.xxhash64(key, "text").alias("row"), key, F.coalesce("text", F.lit("")).alias("text"))
-    ranges = repeated_ranges(rows, length).groupBy("row").agg(F.collect_set(F.struct("first", "after")).alias("ranges"))
+    named = texts.toDF(*(f"c{i}" for i in range(len(texts.columns))))
+    text, name = (named[f"c{texts.columns.index(c)}"] for c in ("text", key))
+    other = F.struct(*(named[f"c{i}"].alias(c) for i, c in enumerate(texts.columns) if c != "text"))
+    rows = named.select(F.xxhash64(name, text).alias("row"), other.alias("other"), F.coalesce(text, F.lit("")).alias("text"))
+    ranges = (repeated_ranges(rows.select("row", "text"), length).groupBy("row")
+              .agg(F.collect_set(F.struct("first", "after")).alias("ranges")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -281,16 +286,17 @@ def remove_repeats(texts: DataFrame, key: str, length: int = LENGTH) -> DataFram
                 kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in spans])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(kept, pa.binary()), pa.array(removed, kind)],
-                                             [key, "kept", "removed"])
+            yield pa.RecordBatch.from_arrays([batch.column("other"), pa.array(kept, pa.binary()), pa.array(removed, kind)],
+                                             ["other", "kept", "removed"])
 
-    return rows.join(ranges, "row", "left").select(key, "text", "ranges").mapInArrow(
-        cut, f"`{key}` {rows.schema[key].dataType.simpleString()}, kept binary, removed array<struct<start: long, end: long>>")
+    span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
+    schema = T.StructType([rows.schema["other"], T.StructField("kept", T.BinaryType()), T.StructField("removed", span)])
+    return rows.join(ranges, "row", "left").select("other", "text", "ranges").mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere in the corpus."""
     cut = remove_repeats(read_corpus(spark, folder, "documents"), "doc_id")
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
-    return cut.select("doc_id", (F.octet_length("kept") + gone).alias("n_bytes"), gone.alias("n_removed"),
+    return cut.select("other.doc_id", (F.octet_length("kept") + gone).alias("n_bytes"), gone.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -46,7 +46,7 @@ def check(spark, rows):
         for i in first:
             gone[i:i + 200] = True
         want.append((str(key), bytes(b for b, g in zip(text, gone) if not g)))
-    assert sorted((str(r.doc_id), bytes(r.kept)) for r in got) == sorted(want)
+    assert sorted((str(r.other.doc_id), bytes(r.kept)) for r in got) == sorted(want)
 
 
 def test_odd_rows(spark):
