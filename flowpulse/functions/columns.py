@@ -92,11 +92,11 @@ def local_to_utc(ts, zone: str = DEFAULT_ZONE) -> Column:
 def parse_iso_utc(text) -> Column:
     """ISO-8601 text with an offset as a UTC TIMESTAMP_NTZ.
 
-    ``10:00:00+01:00`` becomes ``09:00:00``. Null, empty or unparseable text
-    gives null. Relies on the UTC session zone (see ``session.ensure_utc``).
+    ``2026-03-01T10:00:00+01:00`` becomes ``2026-03-01 09:00:00``. Null, empty or unparseable text, and a
+    time without a date, give null. Relies on the UTC session zone (see ``session.ensure_utc``).
     """
     t = F.trim(col_(text).cast("string"))
-    return F.when(t != "", F.try_to_timestamp(t)).cast("timestamp_ntz")
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d"), F.try_to_timestamp(t)).cast("timestamp_ntz")
 
 
 def end_or_now(end_text, end_ts, as_of) -> Column:

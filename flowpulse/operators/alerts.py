@@ -16,7 +16,7 @@ from flowpulse.functions.columns import (
     DEFAULT_AS_OF, DEFAULT_BASE_URL, DEFAULT_RECIPIENTS, DEFAULT_ZONE, US_PER_MINUTE, log_url,
     micros_between, norm_state, recipients_lit, ts_lit, utc_to_local,
 )
-from flowpulse.operators.current import current_tasks
+from flowpulse.operators.current import TASK_KEY, current_tasks
 from flowpulse.operators.failures import task_failure_lookup
 from flowpulse.operators.runs import latest_execution_date, monitor_gate, target_dags
 from flowpulse.operators.tasks import (
@@ -40,6 +40,11 @@ def _when(c) -> Column:
     return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
 
 
+def minutes_between(start, end) -> Column:
+    """Whole minutes from one time to a later one."""
+    return F.floor(micros_between(start, end) / US_PER_MINUTE)
+
+
 def _alert(df: DataFrame, alert_type: str, task_id: Column, as_of, recipients, subject: Column,
            body: Column, subject_prefix: str = "") -> DataFrame:
     return df.select(
@@ -66,14 +71,14 @@ def deadline_alerts(dag_runs: DataFrame, task_instances: DataFrame, as_of=DEFAUL
     newest = latest_execution_date(dag_runs).select(
         "dag_id", F.col("latest_execution_date").alias("execution_date"))
     open_runs = (unfinished_tasks(current_tasks(run_tasks(task_instances, newest)), exclude)
-                 .select("dag_id", "execution_date").distinct()
+                 .groupBy("dag_id", "execution_date").agg(F.count(F.lit(1)).alias("open_tasks"))
                  .where(past_local_time(as_of, deadline_hour, zone)))
     d = F.col("dag_id")
     return _alert(
         open_runs, "deadline", F.lit(None), as_of, recipients,
-        alert_text("DAG ", d, " still has unfinished tasks past its deadline"),
-        alert_text("DAG ", d, " has unfinished tasks in its run of ", _when("execution_date"),
-                   f" and it is past {deadline_hour:02d}:00 {zone} time. Please check and resolve the issue."),
+        alert_text(d, f": {deadline_hour:02d}:00 deadline missed"),
+        alert_text("Run ", _when("execution_date"), " was due by ", f"{deadline_hour:02d}:00 ({zone}). Tasks without an end: ",
+                   F.col("open_tasks"), "."),
         subject_prefix)
 
 
@@ -110,9 +115,10 @@ def gap_alerts_of_pairs(pairs: DataFrame, as_of=DEFAULT_AS_OF, max_gap_minutes:
     nxt, prev = F.col("next_task_id"), F.col("task_id")
     return _alert(
         late, "task_gap", nxt, as_of, recipients,
-        alert_text("Task ", nxt, " did not start in time"),
-        alert_text("Task ", nxt, " in DAG ", F.col("dag_id"), " started more than ", str(max_gap_minutes),
-                   " minutes after task ", prev, " finished. Please check the scheduler."),
+        alert_text(F.col("dag_id"), ": idle before ", nxt),
+        alert_text("Idle minutes between ", prev, " (ended ", _when("end_date"), ") and ", nxt, " (began ",
+                   _when("next_start_date"), "): ", minutes_between("end_date", "next_start_date"),
+                   f", limit {max_gap_minutes}."),
         subject_prefix)
 
 
@@ -140,9 +146,9 @@ def overrun_alerts_of_gate(gate: DataFrame, as_of=DEFAULT_AS_OF, recipients=DEFA
     return _alert(
         over.withColumnRenamed("latest_execution_date", "execution_date"), "run_overrun", F.lit(None),
         as_of, recipients,
-        alert_text("DAG ", d, " is over its run time budget"),
-        alert_text("DAG ", d, " has been running since ", _when("execution_date"), " for longer than its budget of ",
-                   budget, " minutes. Please check and resolve the issue."),
+        alert_text(d, ": over budget"),
+        alert_text("Run ", _when("execution_date"), " is open for ", minutes_between("execution_date", ts_lit(as_of)),
+                   " minutes, budget ", budget, "."),
         subject_prefix)
 
 
@@ -156,7 +162,9 @@ def failed_task_alerts(task_instances: DataFrame, task_failures: DataFrame, dag_
     ``rule="duration"``: the last record's duration is at least ``max_retries``.
     A failed instance with no failure record never alerts.
     """
-    current = current_tasks(target_dags(task_instances, dag_config))
+    # Only instances with a failure record can alert, so the others aren't brought to their current state.
+    recorded = target_dags(task_instances, dag_config).join(task_failures.select(*TASK_KEY).distinct(), [*TASK_KEY], "left_semi")
+    current = current_tasks(recorded)
     return failed_alerts_of_current(current, task_failures, as_of, base_url, recipients, rule, subject_prefix)
 
 
@@ -170,9 +178,9 @@ def failed_alerts_of_current(current: DataFrame, task_failures: DataFrame, as_of
     t, d = F.col("task_id"), F.col("dag_id")
     return _alert(
         joined.where(exhausted), "task_failed", t, as_of, recipients,
-        alert_text("Task ", t, " failed in DAG ", d),
-        alert_text("Task ", t, " in DAG ", d, " failed and all of its retries are used up. "
-                   "Please check and resolve the issue. Logs: ", log_url(base_url)),
+        alert_text(d, ": no retries left for ", t),
+        alert_text("Failed tries in run ", _when("execution_date"), ": ", F.col("n_failures"), ", retries allowed: ",
+                   F.col("max_retries"), ". Log: ", log_url(base_url)),
         subject_prefix)
 
 
@@ -300,22 +308,23 @@ def log_url_sql(alias: str = "") -> str:
 DEADLINE_ALERTS_SQL = f"""
 WITH newest AS (SELECT dag_id, max(execution_date) AS execution_date FROM dag_runs GROUP BY 1)
 , cur AS ({CURRENT_TASKS})
-, o AS (SELECT DISTINCT c.dag_id, c.execution_date FROM cur c
+, o AS (SELECT c.dag_id, c.execution_date, count(*) AS open_tasks FROM cur c
         JOIN newest n ON n.dag_id = c.dag_id AND n.execution_date = c.execution_date
-        WHERE c.end_date IS NULL AND c.task_id <> 'check_dag_status')
+        WHERE c.end_date IS NULL AND c.task_id <> 'check_dag_status' GROUP BY 1, 2)
 SELECT 'deadline' AS alert_type, dag_id, CAST(NULL AS VARCHAR) AS task_id, execution_date,
        TIMESTAMP '2026-04-12 12:00:00' AS as_of, ['oncall@alerts.example.test'] AS recipients,
-       'DAG ' || dag_id || ' still has unfinished tasks past its deadline' AS subject,
-       'DAG ' || dag_id || ' has unfinished tasks in its run of ' || strftime(execution_date, '%Y-%m-%d %H:%M:%S')
-         || ' and it is past 10:00 Europe/London time. Please check and resolve the issue.' AS html_content
+       dag_id || ': 10:00 deadline missed' AS subject,
+       'Run ' || strftime(execution_date, '%Y-%m-%d %H:%M:%S') || ' was due by 10:00 (Europe/London). Tasks without an end: '
+         || open_tasks || '.' AS html_content
 FROM o
 """
 
 GAP_ALERT_COLUMNS = """'task_gap' AS alert_type, dag_id, next_task_id AS task_id, execution_date,
        TIMESTAMP '2026-04-12 12:00:00' AS as_of, ['oncall@alerts.example.test'] AS recipients,
-       'Task ' || next_task_id || ' did not start in time' AS subject,
-       'Task ' || next_task_id || ' in DAG ' || dag_id || ' started more than 5 minutes after task '
-         || task_id || ' finished. Please check the scheduler.' AS html_content"""
+       dag_id || ': idle before ' || next_task_id AS subject,
+       'Idle minutes between ' || task_id || ' (ended ' || strftime(end_date, '%Y-%m-%d %H:%M:%S') || ') and ' || next_task_id
+         || ' (began ' || strftime(next_start_date, '%Y-%m-%d %H:%M:%S') || '): '
+         || (epoch_us(next_start_date) - epoch_us(end_date)) // 60000000 || ', limit 5.' AS html_content"""
 
 PAIRS = """
   SELECT dag_id, execution_date, task_id, end_date,
@@ -330,9 +339,9 @@ WHERE epoch_us(next_start_date) - epoch_us(end_date) > 300000000
 
 OVERRUN_COLUMNS = """'run_overrun' AS alert_type, dag_id, CAST(NULL AS VARCHAR) AS task_id, led AS execution_date,
        TIMESTAMP '2026-04-12 12:00:00' AS as_of, ['oncall@alerts.example.test'] AS recipients,
-       'DAG ' || dag_id || ' is over its run time budget' AS subject,
-       'DAG ' || dag_id || ' has been running since ' || strftime(led, '%Y-%m-%d %H:%M:%S')
-         || ' for longer than its budget of ' || max_minutes || ' minutes. Please check and resolve the issue.'
+       dag_id || ': over budget' AS subject,
+       'Run ' || strftime(led, '%Y-%m-%d %H:%M:%S') || ' is open for '
+         || (epoch_us(TIMESTAMP '2026-04-12 12:00:00') - epoch_us(led)) // 60000000 || ' minutes, budget ' || max_minutes || '.'
          AS html_content"""
 
 RUN_OVERRUN_ALERTS_SQL = f"""
@@ -344,9 +353,9 @@ WHERE max_minutes IS NOT NULL AND max_minutes <> 0
 
 FAILED_COLUMNS = f"""'task_failed' AS alert_type, c.dag_id, c.task_id, c.execution_date,
        TIMESTAMP '2026-04-12 12:00:00' AS as_of, ['oncall@alerts.example.test'] AS recipients,
-       'Task ' || c.task_id || ' failed in DAG ' || c.dag_id AS subject,
-       'Task ' || c.task_id || ' in DAG ' || c.dag_id || ' failed and all of its retries are used up. '
-         || 'Please check and resolve the issue. Logs: ' || {log_url_sql("c.")} AS html_content"""
+       c.dag_id || ': no retries left for ' || c.task_id AS subject,
+       'Failed tries in run ' || strftime(c.execution_date, '%Y-%m-%d %H:%M:%S') || ': ' || f.n || ', retries allowed: '
+         || c.max_retries || '. Log: ' || {log_url_sql("c.")} AS html_content"""
 
 FAILED_BASE = f"""
 WITH cur AS ({CURRENT_TASKS})

@@ -11,12 +11,14 @@ TEMPLATE_RULES = (
     (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<uuid>"),
     (r"0x[0-9a-fA-F]+", "<hex>"),
     (r"(?:[A-Za-z]:)?(?:/[^/\s'\",:()]+)+/?", "<path>"),
+    (r"`[^`]*`|'[^']*'|\"[^\"]*\"", "<name>"),
+    (r"(?<![\w.])[a-z_][a-z0-9_]*(?:\.[a-z_][a-z0-9_]*)+(?![\w.])", "<name>"),
     (r"\d+(?:\.\d+)?", "<n>"),
     (r"[ \t]+", " "),
 )
 
-# JVM stack frames and their elision markers carry no identity of the failure.
-FRAME_LINE = r"^\s+at\s|^\s*\.\.\. \d+ more"
+# JVM stack frames, their elision markers and nested causes carry no identity of the failure.
+FRAME_LINE = r"^\s+at\s|^\s*\.\.\. \d+ more|^\s*Caused by: "
 
 
 def failed_tries(job_results: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def job_failure_rate(job_results: DataFrame) -> DataFrame:
 
 
 def traceback_template(tb="traceback"):
-    """The whole traceback with frames dropped and ids, paths and numbers masked."""
+    """The whole traceback without frames and causes, with names, ids, paths and numbers masked."""
     lines = F.filter(F.split(F.col(tb), "\n"), lambda ln: ~ln.rlike(FRAME_LINE))
 
     def mask(ln):
@@ -62,22 +64,23 @@ def traceback_template(tb="traceback"):
 
 
 def traceback_near_duplicates(job_results: DataFrame) -> DataFrame:
-    """Clusters of failed tries whose tracebacks differ only in ids, paths and numbers.
+    """Clusters of failed tries whose tracebacks differ only in names, ids, paths, numbers and nested causes.
 
-    Every traceback is reduced to its template and hashed; equal hashes form
-    a cluster. The grouping is an ordinary aggregation, so a cluster holding
+    Every traceback is reduced to its template; equal templates form a
+    cluster. The grouping is an ordinary aggregation, so a cluster holding
     most failures is combined map-side and no pairwise comparison is made.
     """
     t = (failed_tries(job_results)
          .withColumn("template", traceback_template())
          .withColumn("cluster_id", F.xxhash64("template"))
          .withColumn("signature", traceback_signature()))
-    return (t.groupBy("cluster_id")
-            .agg(F.first("signature").alias("signature"), F.count(F.lit(1)).alias("failures"),
+    return (t.groupBy("cluster_id", "template")
+            .agg(F.min_by("signature", "result_id").alias("signature"), F.count(F.lit(1)).alias("failures"),
                  F.countDistinct("dag_id").alias("dags"),
                  F.min("result_id").alias("example_result_id"),
-                 F.min("finished_at").alias("first_seen"), F.max("finished_at").alias("last_seen"),
-                 F.first("template").alias("template")))
+                 F.min("finished_at").alias("first_seen"), F.max("finished_at").alias("last_seen"))
+            .select("cluster_id", "signature", "failures", "dags", "example_result_id", "first_seen", "last_seen",
+                    "template"))
 
 
 JOB_FAILURE_RATE_SQL = """

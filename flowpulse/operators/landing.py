@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowpulse.functions.columns import event_time, seconds_between
@@ -33,31 +33,16 @@ def late_change_counts(task_instances: DataFrame, late_after_hours: int = 1) ->
             .withColumn("late_share", F.col("late_changes") / F.col("changes")))
 
 
-# Below this estimate a DAG's exact count is reported; the sketch's 1% relative
-# error cannot move a true count under 100 past it.
-EXACT_BELOW = 200
+def distinct_counts_approx(task_instances: DataFrame, entries_log2: int = 14) -> DataFrame:
+    """Approximate distinct task ids and execution dates per DAG, by one pass of theta sketches.
 
-
-def _distinct_per_dag(df: DataFrame, col: str, name: str, rsd: float) -> DataFrame:
-    """Distinct ``col`` values per DAG: a HyperLogLog estimate, exact when small.
-
-    (dag_id, value) pairs are de-duplicated first, map-side combined, so the
-    shuffle carries distinct pairs only (runs or tasks per DAG, not rows).
+    A sketch keeps up to 2**``entries_log2`` hashes: counts below that are exact, larger ones have a
+    relative error of about 0.8 %.
     """
-    pairs = df.select("dag_id", col).distinct()
-    est = F.approx_count_distinct(col, rsd)
-    return (pairs.groupBy("dag_id").agg(est.alias("_est"), F.count(col).alias("_exact"))
-            .select("dag_id", F.when(F.col("_est") < EXACT_BELOW, F.col("_exact"))
-                    .otherwise(F.col("_est")).alias(name)))
-
-
-def distinct_counts_approx(task_instances: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct task ids and execution dates per DAG (within 5%, exact below 100)."""
-    tasks = _distinct_per_dag(task_instances, "task_id", "approx_tasks", rsd)
-    runs = _distinct_per_dag(task_instances, "execution_date", "approx_runs", rsd)
-    return tasks.join(runs, "dag_id", "full").select(
-        "dag_id", F.coalesce("approx_tasks", F.lit(0)).alias("approx_tasks"),
-        F.coalesce("approx_runs", F.lit(0)).alias("approx_runs"))
+    def estimate(column: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(column).cast("string"), entries_log2))
+    return task_instances.groupBy("dag_id").agg(estimate("task_id").alias("approx_tasks"),
+                                                estimate("execution_date").alias("approx_runs"))
 
 
 LATE_CHANGE_COUNTS_SQL = """

@@ -40,12 +40,13 @@ def runs_missing_from_export(task_instances: DataFrame, dag_runs: DataFrame) ->
 
 
 def incomplete_runs(dag_runs: DataFrame, task_instances: DataFrame) -> DataFrame:
-    """Successful runs that recorded fewer distinct tasks than their DAG's task list."""
+    """Successful runs that recorded fewer distinct tasks than their DAG's task list, or none at all."""
     expected = task_instances.groupBy("dag_id").agg(F.max("task_order").alias("tasks_expected"))
     seen = (task_instances.select(*RUN, "task_id").distinct()
             .groupBy(*RUN).agg(F.count(F.lit(1)).alias("tasks_seen")))
     ok_runs = current_runs(dag_runs).where(norm_state() == "success").select(*RUN)
-    return (ok_runs.join(seen, RUN).join(expected, "dag_id")
+    return (ok_runs.join(seen, RUN, "left").join(expected, "dag_id")
+            .withColumn("tasks_seen", F.coalesce("tasks_seen", F.lit(0)))
             .where(F.col("tasks_seen") < F.col("tasks_expected"))
             .select(*RUN, "tasks_seen", "tasks_expected"))
 
@@ -117,10 +118,10 @@ WITH cr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, exe
             ORDER BY change_id DESC) AS rn FROM dag_runs) WHERE rn = 1)
 , e AS (SELECT dag_id, max(task_order) AS tasks_expected FROM task_instances GROUP BY 1)
 , s AS (SELECT dag_id, execution_date, count(DISTINCT task_id) AS tasks_seen FROM task_instances GROUP BY 1, 2)
-SELECT cr.dag_id, cr.execution_date, s.tasks_seen, e.tasks_expected
-FROM cr JOIN s ON s.dag_id = cr.dag_id AND s.execution_date = cr.execution_date
+SELECT cr.dag_id, cr.execution_date, coalesce(s.tasks_seen, 0) AS tasks_seen, e.tasks_expected
+FROM cr LEFT JOIN s ON s.dag_id = cr.dag_id AND s.execution_date = cr.execution_date
 JOIN e ON e.dag_id = cr.dag_id
-WHERE lower(trim(cr.state)) = 'success' AND s.tasks_seen < e.tasks_expected
+WHERE lower(trim(cr.state)) = 'success' AND coalesce(s.tasks_seen, 0) < e.tasks_expected
 """
 
 CONFIG_COVERAGE_SQL = """

@@ -232,11 +232,6 @@ def config_coverage(spark, folder):
     return quality.config_coverage(*load_tables(spark, folder, "dag_config", "dag_runs"))
 
 
-def task_changes_quarantine(spark, folder):
-    """Task change rows that break a validation rule, one row per rule broken."""
-    return quality.task_changes_quarantine(*load_tables(spark, folder, "task_instances"))
-
-
 def landing_lag_approx(spark, folder):
     """Approximate median and 99th percentile delay between a task change and its landing, per day."""
     return landing.landing_lag_approx(*load_tables(spark, folder, "task_instances"))
@@ -269,11 +264,6 @@ def tasks_from_payloads(spark, folder):
     return payloads.tasks_from_payloads(*load_tables(spark, folder, "task_payloads")).drop("end_text")
 
 
-def payload_quarantine(spark, folder):
-    """API payloads that cannot be used, with the first reason."""
-    return payloads.payload_quarantine(*load_tables(spark, folder, "run_payloads", "task_payloads"))
-
-
 def payload_fetch_health(spark, folder):
     """Fetches, failed statuses, unreadable and usable bodies per source and day."""
     return payloads.payload_fetch_health(*load_tables(spark, folder, "run_payloads", "task_payloads"))

@@ -9,12 +9,13 @@ where the previous run stopped.
 
 from __future__ import annotations
 
+import hashlib
+
 from flowpulse import schemas
 from flowpulse.functions.columns import DEFAULT_AS_OF
 from flowpulse.operators.current import RUN_KEY, TASK_KEY
 from flowpulse.session import ensure_utc, new_run_dir
-from flowpulse.sinks.tables import fresh_table_name
-from flowpulse.sources.tables import read_landed, read_table, stream_table
+from flowpulse.sources.tables import read_landed, stream_table
 from flowpulse.streaming import changes, history, monitor, upsert
 from flowpulse.streaming.storage import read_parquet_if_exists
 
@@ -59,8 +60,7 @@ def state_changes_windowed_stream(spark, folder, run_dir=None, max_files_per_tri
     source = stream_table(spark, folder, "task_instances", max_files_per_trigger)
     _run(changes.start_windowed_state_counts(source,
                                              f"{run_dir}/counts", f"{run_dir}/checkpoint"))
-    return changes.read_latest_counts(spark, f"{run_dir}/counts", changes.WINDOW_COUNTS,
-                                      ["window_start", "state"])
+    return changes.read_window_counts(spark, f"{run_dir}/counts")
 
 
 def running_tasks_stream(spark, folder, run_dir=None):
@@ -76,8 +76,8 @@ def task_history_stream(spark, folder, as_of=DEFAULT_AS_OF, run_dir=None, table=
     """Keep the task history current as task payloads land; returns the history table."""
     ensure_utc(spark)
     run_dir = run_dir or new_run_dir(spark, "task_history_stream")
-    table = table or fresh_table_name("task_history_stream")
-    run_payloads = read_table(spark, folder, "run_payloads")
+    table = table or f"task_history_{hashlib.sha256(run_dir.encode()).hexdigest()[:12]}"  # a restart finds it again
+    run_payloads = read_landed(spark, folder, "run_payloads")
     _run(history.start_history_stream(spark, run_payloads, stream_table(spark, folder, "task_payloads"),
                                       table, f"{run_dir}/history", f"{run_dir}/state",
                                       f"{run_dir}/checkpoint", as_of))
@@ -93,4 +93,4 @@ def monitor_stream(spark, folder, as_of=DEFAULT_AS_OF, run_dir=None):
                                       stream_table(spark, folder, "task_instances"), task_failures,
                                       dag_config, f"{run_dir}/state", f"{run_dir}/outbox",
                                       f"{run_dir}/checkpoint", as_of))
-    return monitor.read_outbox(spark, f"{run_dir}/outbox")
+    return monitor.read_outbox(spark, f"{run_dir}/outbox", f"{run_dir}/state")

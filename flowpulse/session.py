@@ -9,6 +9,7 @@ Spark's session time zone, so every job runs with the session zone set to UTC
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,12 +58,14 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stream checkpoints, state and job tables go below it, so they survive
-    the loss of any executor. When the session names none, a folder below
-    the session's warehouse directory (shared storage on a cluster) is set
-    as the checkpoint folder for this session and used instead.
+    the loss of any executor. When a local session names none, a folder below
+    its warehouse directory is set as the checkpoint folder and used instead;
+    on a cluster that folder could be on one machine's disk, so it is an error.
     """
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/_flowpulse_work"
         spark.sparkContext.setCheckpointDir(path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowpulse.operators.history import HISTORY_COLUMNS
+from flowpulse.streaming.storage import path_exists
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 _DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
@@ -45,6 +46,8 @@ def create_history_table(spark: SparkSession, table: str, location: str | None =
     """The task history: parquet, partitioned by the collector day ``date``."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_check_ident(table)} ({HISTORY_DDL}) "
               f"USING parquet PARTITIONED BY (date){_location(location)}")
+    if location is not None and path_exists(spark, location):  # days that an earlier session wrote there
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def append_history(rows: DataFrame, table: str) -> None:

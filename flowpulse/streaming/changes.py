@@ -28,47 +28,49 @@ def start_dedup_stream(changes: DataFrame, output_path: str, checkpoint: str) ->
             .outputMode("append").trigger(availableNow=True).start())
 
 
-WINDOW_COUNTS = StructType([
-    StructField("window_start", schemas.TS), StructField("state", StringType()),
-    StructField("changes", LongType()), StructField("batch_id", LongType()),
+COUNTED_CHANGES = StructType([
+    StructField("change_id", LongType()), StructField("window_start", schemas.TS), StructField("state", StringType()),
+    StructField("day", DateType()), StructField("batch_id", LongType()),
 ])
 
 
 def start_windowed_state_counts(changes: DataFrame, output_path: str, checkpoint: str,
                                 window_minutes: int = 15, allowed_lateness_minutes: int = 60) -> StreamingQuery:
-    """Count distinct changes per event-time window and state.
+    """Keep the distinct changes that count in their event-time window.
 
     A change counts only if it landed within ``allowed_lateness_minutes``
-    after its window closed; that rule is applied to each row, so the result
-    does not depend on micro-batch boundaries. The watermark (on event time,
-    behind by more than the allowed lateness) lets Spark drop the state of
-    closed windows; with changes arriving in landing order it never drops a
-    change that would still count. Updated counts of each micro-batch are
-    written to their own folder; the latest per window and state is final.
+    after its window closed. That rule looks at the row alone, so neither the
+    order of files nor the cut of micro-batches changes the result. Each
+    micro-batch compares itself with the kept changes of its event days and
+    writes the new ones to a folder of its own, so a replay writes the same.
     """
-    ev = (changes.withColumn("event_time", event_time()).where(F.col("event_time").isNotNull())
-          .withColumn("ev", F.col("event_time").cast("timestamp")))
-    win = F.window("ev", f"{window_minutes} minutes")
-    closes = F.timestamp_add("MINUTE", F.lit(window_minutes + allowed_lateness_minutes),
-                             floor_to_minutes("event_time", window_minutes))
-    counted = ev.where(F.col("landed_at") <= closes)
-    # Copies are removed by a streaming de-duplication keyed by change id (its
-    # state is spread by key and dropped once the watermark passes), then
-    # each window and state keeps a plain counter.
-    agg = (counted.withWatermark("ev", f"{allowed_lateness_minutes + 2 * window_minutes} minutes")
-           .dropDuplicates(["change_id", "ev"])
-           .groupBy(win.alias("w"), F.coalesce(norm_state(), F.lit("unknown")).alias("state"))
-           .agg(F.count(F.lit(1)).alias("changes")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "state", "changes",
-                      F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}"))
-
-    return (agg.writeStream.outputMode("update").foreachBatch(write)
+    spark = changes.sparkSession
+    window = floor_to_minutes("event_time", window_minutes)
+    closes = F.timestamp_add("MINUTE", F.lit(window_minutes + allowed_lateness_minutes), window)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        counted = (batch.withColumn("event_time", event_time())
+                   .where(F.col("event_time").isNotNull() & (F.col("landed_at") <= closes))
+                   .select("change_id", window.cast("timestamp_ntz").alias("window_start"),
+                           F.coalesce(norm_state(), F.lit("unknown")).alias("state"), F.to_date("event_time").alias("day"))
+                   .dropDuplicates(["change_id"]))
+        days = [r[0] for r in counted.select("day").distinct().collect()]
+        before = (read_parquet_if_exists(spark, output_path, COUNTED_CHANGES)
+                  .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)))
+        (counted.join(before.select("change_id", "day"), ["change_id", "day"], "left_anti")
+         .select("change_id", "window_start", "state", "day")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{output_path}/batch_id={batch_id}"))
+
+    return (changes.writeStream.foreachBatch(keep)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def read_window_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """Changes per window and state among those that ``start_windowed_state_counts`` has kept."""
+    return (read_parquet_if_exists(spark, output_path, COUNTED_CHANGES)
+            .groupBy("window_start", "state").agg(F.count(F.lit(1)).alias("changes")))
+
+
 def read_latest_counts(spark: SparkSession, output_path: str, schema: StructType, key) -> DataFrame:
     """Per key, the row written by the latest micro-batch."""
     rows = read_parquet_if_exists(spark, output_path, schema).select(*schema.fieldNames())

@@ -8,13 +8,15 @@ folder, then evaluates only what the batch can change:
   (one row per run);
 * gap alerts of those DAGs' gated newest runs, reading only the task
   partitions of those runs' days (dynamic partition pruning on the join);
-* failed-task alerts of the task instances the batch touched, from their
-  current rows (failure records and settings are static inputs).
-
-Alerts not already in the outbox are appended. Outbox files live in one
-folder per micro-batch written with overwrite, and the "already sent"
-check excludes the batch's own folder, so a replayed batch writes exactly
-what it wrote before. The full change logs are never re-read.
+* failed-task alerts of those DAGs, from the current rows of the task
+  instances that have a failure record (records and settings are static).
+
+Each evaluation of a DAG replaces its earlier ones: its alerts go to the
+outbox with the number of the micro-batch, which is also noted for the DAG
+itself, as it may have no alert any more. Readers take the alerts of each
+DAG's latest evaluation, so the result doesn't depend on how the changes are
+cut into batches. A replayed batch writes its own folders again. The full
+change logs are never re-read.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 from flowpulse import schemas
 from flowpulse.functions.columns import DEFAULT_AS_OF, DEFAULT_BASE_URL, DEFAULT_RECIPIENTS
 from flowpulse.operators.alerts import (
-    ALERT_COLUMNS, ALERT_IDENTITY, MONITOR_ALERTS_SQL, alerts_union, failed_alerts_of_current, gap_alerts_of_pairs,
+    ALERT_COLUMNS, MONITOR_ALERTS_SQL, alerts_union, failed_alerts_of_current, gap_alerts_of_pairs,
     overrun_alerts_of_gate,
 )
 from flowpulse.operators.current import RUN_KEY, TASK_KEY
@@ -40,6 +42,8 @@ from flowpulse.streaming.upsert import merge_latest
 # Outbox files are laid out as one folder per micro-batch: batch_id=<n>.
 OUTBOX_FILES = StructType(list(schemas.ALERTS.fields) + [StructField("batch_id", LongType())])
 
+EVALUATED = StructType([StructField("dag_id", StringType()), StructField("batch_id", LongType())])
+
 # Run and task changes travel in one stream: task columns, the run-only
 # columns, and which log a row came from.
 CHANGES = StructType(list(schemas.TASK_INSTANCES.fields) + [
@@ -81,15 +85,10 @@ def start_monitor_stream(spark: SparkSession, run_changes: DataFrame, task_chang
     def evaluate(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            alerts = _alerts_for(batch, batch_id)
-            if path_exists(spark, outbox_path):
-                sent = (spark.read.schema(OUTBOX_FILES).parquet(outbox_path)
-                        .where(F.col("batch_id") != batch_id)
-                        .select(*[F.col(c).alias(f"s_{c}") for c in ALERT_IDENTITY]))
-                cond = [alerts[c].eqNullSafe(sent[f"s_{c}"]) for c in ALERT_IDENTITY]
-                alerts = alerts.join(sent, cond, "left_anti")
-            (alerts.select(*ALERT_COLUMNS).write.mode("overwrite")
+            (_alerts_for(batch, batch_id).select(*ALERT_COLUMNS).write.mode("overwrite")
              .parquet(f"{outbox_path}/batch_id={batch_id}"))
+            (batch.select("dag_id").distinct().write.mode("overwrite")
+             .parquet(f"{state_path}/evaluated/batch_id={batch_id}"))
         finally:
             batch.unpersist()
 
@@ -111,18 +110,22 @@ def start_monitor_stream(spark: SparkSession, run_changes: DataFrame, task_chang
                                    subject_prefix)
         overruns = overrun_alerts_of_gate(gate, as_of, recipients, subject_prefix)
 
-        touched = task_rows.select(*TASK_KEY).distinct().withColumn(DAY, day)
-        touched_now = target_dags(tasks_now.join(touched, [*TASK_KEY, DAY], "left_semi").drop(DAY), cfg)
-        failures = failed_alerts_of_current(touched_now, task_failures.join(dags, "dag_id", "left_semi"),
-                                            as_of, base_url, recipients, subject_prefix=subject_prefix)
+        records = task_failures.join(dags, "dag_id", "left_semi")
+        recorded = records.select(*TASK_KEY).distinct().withColumn(DAY, day)
+        failed_now = target_dags(tasks_now.join(recorded, [*TASK_KEY, DAY], "left_semi").drop(DAY), cfg)
+        failures = failed_alerts_of_current(failed_now, records, as_of, base_url, recipients, subject_prefix=subject_prefix)
         return alerts_union(gaps, overruns, failures)
 
     return (changes.writeStream.foreachBatch(evaluate).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
-    return read_parquet_if_exists(spark, outbox_path, schemas.ALERTS).select(*ALERT_COLUMNS)
+def read_outbox(spark: SparkSession, outbox_path: str, state_path: str) -> DataFrame:
+    """The alerts of each DAG's latest evaluation."""
+    latest = (read_parquet_if_exists(spark, f"{state_path}/evaluated", EVALUATED)
+              .groupBy("dag_id").agg(F.max("batch_id").alias("batch_id")))
+    alerts = read_parquet_if_exists(spark, outbox_path, OUTBOX_FILES)
+    return alerts.join(latest, ["dag_id", "batch_id"], "left_semi").select(*ALERT_COLUMNS)
 
 
 # With every DAG present in the landed changes and all of them in view, the

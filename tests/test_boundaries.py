@@ -8,7 +8,8 @@ import json
 from rows import T0, config_rows, empty, failure_rows, run_rows, task_rows, ts
 
 from flowpulse import schemas
-from flowpulse.operators import alerts, catalog, history, tasks
+from flowpulse.functions.columns import parse_iso_utc
+from flowpulse.operators import alerts, catalog, history, jobs, quality, tasks
 from flowpulse.sources import payloads
 
 US = dt.timedelta(microseconds=1)
@@ -258,3 +259,46 @@ def test_last_failure_keeps_a_null_duration(spark):
     row = failures.last_failure_per_task(tf).collect()[0]
     assert (row.n_failures, row.last_fail_id, row.last_duration) == (2, 2, None)
     assert _failed(spark, 2, rule="duration", durations=[9, None]) == 0
+
+
+def test_a_successful_run_without_tasks_is_incomplete(spark):
+    other = ts("2026-01-16 00:00:00")
+    runs = run_rows(spark, [dict(state="success"), dict(state=" Success", execution_date=other), dict(dag_id="unknown", state="success")])
+    got = quality.incomplete_runs(runs, task_rows(spark, [dict(task_id="a"), dict(task_id="b", task_order=2)])).collect()
+    assert [(r.execution_date, r.tasks_seen, r.tasks_expected) for r in got] == [(other, 0, 2)]
+
+
+def test_text_after_a_json_value_makes_it_invalid(spark):
+    rows = [('{"dag_runs": []}', None), ('{"dag_runs": []} trailing', "invalid_json"), ('{"dag_runs": []}, 1', "invalid_json"),
+            ('{"dag_runs": [}', "invalid_json"), ("null", "bad_shape"), ('[{"dag_runs": []}]', "bad_shape")]
+    df = spark.createDataFrame([(k, p, 200) for k, (p, _) in enumerate(rows)], "k int, payload string, status_code int")
+    got = df.select("k", payloads.run_payload_status(df.payload, df.status_code).alias("status")).orderBy("k").collect()
+    assert [r.status for r in got] == [status for _, status in rows]
+
+
+def test_a_time_needs_a_date(spark):
+    texts = ["10:00:00", "2026-03-01T10:00:00+01:00", "2026-03-01 10:00:00Z", "2026-03-01", "soon", "", None]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    got = [r.u for r in df.select("k", parse_iso_utc("t").alias("u")).orderBy("k").collect()]
+    assert got == [None, ts("2026-03-01 09:00:00"), ts("2026-03-01 10:00:00"), None, None, None, None]
+
+
+def test_tracebacks_that_differ_in_names_and_causes_are_one_cluster(spark):
+    # Made-up tracebacks.
+    error = "org.apache.spark.sql.AnalysisException: Table {} not found in run 17"
+    tracebacks = [error.format("marts.orders"), error.format("staging.users") + "\nCaused by: java.io.IOException: disk 3",
+                  error.format("`marts`"), "java.lang.OutOfMemoryError: Java heap space"]
+    rows = spark.createDataFrame([(k, "d", t, T0) for k, t in enumerate(tracebacks)],
+                                 "result_id long, dag_id string, traceback string, finished_at timestamp_ntz")
+    got = {r.signature: r.failures for r in jobs.traceback_near_duplicates(rows).collect()}
+    assert got == {"org.apache.spark.sql.AnalysisException": 3, "java.lang.OutOfMemoryError": 1}
+
+
+def test_alerts_carry_their_facts(spark):
+    end = ts("2026-01-15 01:00:00")
+    rows = task_rows(spark, [dict(task_id="a", task_order=1, start_date=T0, end_date=end),
+                             dict(task_id="b", task_order=2, start_date=end + dt.timedelta(minutes=7, seconds=50))])
+    gap = alerts.task_gap_alerts(rows).first()
+    assert "): 7, limit 5" in gap.html_content and "2026-01-15 01:00:00" in gap.html_content
+    failed = alerts.failed_task_alerts(task_rows(spark, [dict(state="failed")]), failure_rows(spark, [{}, {}]), config_rows(spark, [{}])).first()
+    assert ": 2, retries allowed: 1." in failed.html_content

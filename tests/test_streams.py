@@ -90,6 +90,28 @@ def test_windowed_counts_stream(spark, data_dir, landing, tmp_path, files_per_ba
     assert not diff_rows(rows_of(got.toPandas(), cols), rows_of(expected, cols))
 
 
+def test_windowed_counts_with_the_newest_files_first(spark, data_dir, landing, tmp_path):
+    src = f"{data_dir}/sf0.001"
+    for part in reversed(range(4)):
+        land_parts(src, landing, "task_instances", 4, start=part, stop=part + 1)
+        got = streams.state_changes_windowed_stream(spark, landing, run_dir=str(tmp_path / "run"))
+    cols = ["window_start", "state", "changes"]
+    assert not diff_rows(rows_of(got.toPandas(), cols), rows_of(duckdb_frame(src, changes.STATE_CHANGES_WINDOWED_SQL), cols))
+
+
+def test_history_stream_goes_on_in_a_new_session(spark, data_dir, landing, tmp_path):
+    """A session without a persistent catalog doesn't know the table, only its folder."""
+    src = f"{data_dir}/odd"
+    copy_table(src, landing, "run_payloads")
+    for part in range(2):
+        land_parts(src, landing, "task_payloads", 2, order="fetched_at", start=part, stop=part + 1)
+        got = streams.task_history_stream(spark, landing, run_dir=str(tmp_path / "run"))
+        if part == 0:
+            table = next(t.name for t in spark.catalog.listTables() if t.name.startswith("task_history_"))
+            spark.sql(f"DROP TABLE {table}")
+    assert same(history.history_rows(read_table(spark, src, "run_payloads"), read_table(spark, src, "task_payloads")), got)
+
+
 def test_history_stream_equals_snapshots(spark, data_dir, landing, tmp_path):
     src = f"{data_dir}/odd"
     copy_table(src, landing, "run_payloads")
@@ -164,8 +186,7 @@ def test_monitor_stream_in_several_batches(spark, data_dir, landing, tmp_path):
     assert out.count() == len(got)
     tabs = [read_table(spark, src, n) for n in ("dag_runs", "task_instances", "task_failures", "dag_config")]
     final = {tuple(r) for r in alerts.monitor_alerts(*tabs).select(*ident).collect()}
-    # Alerts raised on an earlier state stay in the outbox; every final alert is there.
-    assert final <= got
+    assert final == got
     assert streams.monitor_stream(spark, landing, run_dir=run_dir).count() == out.count()
 
 
