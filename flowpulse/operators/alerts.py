@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowpulse.functions.columns import (
     DEFAULT_AS_OF, DEFAULT_BASE_URL, DEFAULT_RECIPIENTS, DEFAULT_ZONE, US_PER_MINUTE, log_url,
-    micros_between, norm_state, recipients_lit, ts_lit, utc_to_local,
+    micros_between, norm_state, recipients_lit, ts_lit, utc_to_local, whole_minutes,
 )
 from flowpulse.operators.current import TASK_KEY, current_tasks
 from flowpulse.operators.failures import task_failure_lookup
@@ -40,11 +40,6 @@ def _when(c) -> Column:
     return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
 
 
-def minutes_between(start, end) -> Column:
-    """Whole minutes from one time to a later one."""
-    return F.floor(micros_between(start, end) / US_PER_MINUTE)
-
-
 def _alert(df: DataFrame, alert_type: str, task_id: Column, as_of, recipients, subject: Column,
            body: Column, subject_prefix: str = "") -> DataFrame:
     return df.select(
@@ -117,7 +112,7 @@ def gap_alerts_of_pairs(pairs: DataFrame, as_of=DEFAULT_AS_OF, max_gap_minutes:
         late, "task_gap", nxt, as_of, recipients,
         alert_text(F.col("dag_id"), ": idle before ", nxt),
         alert_text("Idle minutes between ", prev, " (ended ", _when("end_date"), ") and ", nxt, " (began ",
-                   _when("next_start_date"), "): ", minutes_between("end_date", "next_start_date"),
+                   _when("next_start_date"), "): ", whole_minutes("end_date", "next_start_date"),
                    f", limit {max_gap_minutes}."),
         subject_prefix)
 
@@ -147,7 +142,7 @@ def overrun_alerts_of_gate(gate: DataFrame, as_of=DEFAULT_AS_OF, recipients=DEFA
         over.withColumnRenamed("latest_execution_date", "execution_date"), "run_overrun", F.lit(None),
         as_of, recipients,
         alert_text(d, ": over budget"),
-        alert_text("Run ", _when("execution_date"), " is open for ", minutes_between("execution_date", ts_lit(as_of)),
+        alert_text("Run ", _when("execution_date"), " is open for ", whole_minutes("execution_date", ts_lit(as_of)),
                    " minutes, budget ", budget, "."),
         subject_prefix)
 

@@ -15,12 +15,29 @@ from flowpulse.functions.columns import (
     DEFAULT_AS_OF, DEFAULT_BASE_URL, DEFAULT_ZONE, SCHEDULE_HOURS, event_time, hours_between, local_to_utc,
     log_url, minutes_between, norm_state, schedule_hours, seconds_between, ts_lit, utc_to_local,
 )
-from flowpulse.operators.current import current_tasks, distinct_changes
+from flowpulse.operators.current import TASK_KEY, current_tasks, distinct_changes, latest_per_key
 
 RUN = ["dag_id", "execution_date"]
 STATUS_CHECK_TASK = "check_dag_status"
 
 
+def retry_delay_compliance(task_instances: DataFrame, task_config: DataFrame) -> DataFrame:
+    """Each retry with the pause since the failed try before it, and whether the configured delay was kept.
+
+    ``delay_kept`` is null where the task has no delay configured.
+    """
+    tries = latest_per_key(task_instances, [*TASK_KEY, "try_number"]).withColumn("state", norm_state())
+    earlier = Window.partitionBy(*TASK_KEY).orderBy("try_number")
+    before = F.lag(F.struct("try_number", "state", "end_date")).over(earlier)
+    retries = tries.withColumn("before", before).where(
+        (F.col("before.try_number") == F.col("try_number") - 1) & F.col("start_date").isNotNull()
+        & F.col("before.end_date").isNotNull() & F.col("before.state").isin("up_for_retry", "failed"))
+    gap = seconds_between("before.end_date", "start_date")
+    return (retries.join(task_config, ["dag_id", "task_id"], "left")
+            .select(*TASK_KEY, "try_number", F.col("before.end_date").alias("failed_at"), F.col("start_date").alias("retried_at"),
+                    gap.alias("gap_seconds"), "retry_delay_seconds", (gap >= F.col("retry_delay_seconds")).alias("delay_kept")))
+
+
 def adjacent_task_pairs(task_instances: DataFrame) -> DataFrame:
     """Each current task instance with the next one present in its run's task order.
 
@@ -455,3 +472,15 @@ SELECT dag_id, task_id, coalesce(lower(trim(state)), 'unknown') AS state, count(
        max((epoch_us(t_next) - epoch_us(t)) / 1e6) AS max_seconds
 FROM n WHERE t IS NOT NULL AND t_next IS NOT NULL AND t_next >= t GROUP BY 1, 2, 3
 """
+
+RETRY_DELAY_COMPLIANCE_SQL = """
+WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, execution_date, task_id, try_number
+           ORDER BY change_id DESC) AS rn FROM task_instances) WHERE rn = 1)
+SELECT n.dag_id, n.execution_date, n.task_id, n.try_number, p.end_date AS failed_at, n.start_date AS retried_at,
+       (epoch_us(n.start_date) - epoch_us(p.end_date)) / 1e6 AS gap_seconds, c.retry_delay_seconds,
+       (epoch_us(n.start_date) - epoch_us(p.end_date)) / 1e6 >= c.retry_delay_seconds AS delay_kept
+FROM t n JOIN t p ON p.dag_id = n.dag_id AND p.execution_date = n.execution_date AND p.task_id = n.task_id
+  AND p.try_number = n.try_number - 1
+LEFT JOIN task_config c ON c.dag_id = n.dag_id AND c.task_id = n.task_id
+WHERE n.start_date IS NOT NULL AND p.end_date IS NOT NULL AND lower(trim(p.state)) IN ('up_for_retry', 'failed')
+"""

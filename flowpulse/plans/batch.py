@@ -98,6 +98,11 @@ def stuck_queued_tasks(spark, folder, as_of=DEFAULT_AS_OF, max_minutes=30):
     return tasks.stuck_queued_tasks(*load_tables(spark, folder, "task_instances"), as_of, max_minutes)
 
 
+def retry_delay_compliance(spark, folder):
+    """Pause before each retry of a task, against its configured delay."""
+    return tasks.retry_delay_compliance(*load_tables(spark, folder, "task_instances", "task_config"))
+
+
 def zombie_tasks(spark, folder, as_of=DEFAULT_AS_OF, max_hours=6):
     """Task instances that claim to be running but started longer ago than the limit."""
     return tasks.zombie_tasks(*load_tables(spark, folder, "task_instances"), as_of, max_hours)

@@ -71,6 +71,8 @@ JOB_RESULTS = _s(
     ("exit_code", IntegerType()), ("command", StringType()), ("traceback", StringType()),
 )
 
+TASK_CONFIG = _s(("dag_id", StringType()), ("task_id", StringType()), ("retry_delay_seconds", IntegerType()))
+
 INPUTS = {
     "task_instances": TASK_INSTANCES,
     "dag_runs": DAG_RUNS,
@@ -81,6 +83,7 @@ INPUTS = {
     "catalog_listing": CATALOG_LISTING,
     "catalog_metadata": CATALOG_METADATA,
     "job_results": JOB_RESULTS,
+    "task_config": TASK_CONFIG,
 }
 
 ALERTS = _s(
