@@ -99,19 +99,25 @@ class BenchmarkIndex:
         if not len(hit):
             return best
         text = np.searchsorted(words.first, hit, "right") - 1
+        begin, stop = words.first[text], words.first[text + 1]
         starts, sizes = [], []
         for size in np.unique(self.size):
-            first, last = np.maximum(hit + SHINGLE - size, words.first[text]), np.minimum(hit, words.first[text + 1] - size)
-            last = np.maximum(last, words.first[text])  # a text shorter than the item is one window
-            covered = np.zeros(len(words.hashes) + 1, np.int32)
-            np.add.at(covered, first, 1)
-            np.add.at(covered, np.maximum(last, first) + 1, -1)
-            starts.append(np.flatnonzero(np.cumsum(covered[:-1]) > 0))
+            # A text shorter than the item is one window. Windows that the hit before has too aren't repeated.
+            first, last = np.maximum(hit + SHINGLE - size, begin), np.maximum(np.minimum(hit, stop - size), begin)
+            first[1:] = np.maximum(first[1:], np.maximum.accumulate(last)[:-1] + 1)
+            count = np.maximum(last - first + 1, 0)
+            starts.append(np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()))
             sizes.append(np.full(len(starts[-1]), size))
         start, size = np.concatenate(starts), np.concatenate(sizes)
         text = np.searchsorted(words.first, start, "right") - 1
         end = np.minimum(start + size, words.first[text + 1])
-        for window, item in zip(*self.near(fingerprints(words.hashes, start, end), size)):
+
+        longest, near = int(self.size.max()), np.zeros(len(words.hashes) + 1, np.int32)
+        np.add.at(near, np.maximum(hit + SHINGLE - longest, begin), 1)
+        np.add.at(near, np.minimum(hit + longest, stop), -1)
+        near = np.cumsum(near[:-1]) > 0  # words in any window; only these are fingerprinted
+        place = np.cumsum(near) - 1
+        for window, item in zip(*self.near(fingerprints(words.hashes[near], place[start], place[end - 1] + 1), size)):
             a, b = np.searchsorted(where, [start[window], end[window] - SHINGLE + 1])
             mine, other = self.vector(hashes[a:b]), self.vectors[item]
             similarity = sum(value * other.get(shingle, 0) for shingle, value in mine.items())
