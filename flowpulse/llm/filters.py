@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The filter has 2**26 bits (8 MB). Rows that pass by chance are dropped by the join that follows.
+#: The filter has 2**26 bits (8 MB) at most. Rows that pass by chance are dropped by the join that follows.
 FILTER_BITS = 26
+#: It is folded to a smaller one while it has more bits than this for each that is set.
+SPARE_BITS = 16
 
 
 def bit_of(column: str) -> Column:
@@ -18,16 +20,18 @@ def bit_of(column: str) -> Column:
 
 
 def membership_filter(rows: DataFrame, column: str) -> np.ndarray:
-    """A bit set for every hash in ``column``: always 2**``FILTER_BITS`` bits, so some rows pass that needn't."""
+    """A bit set for every hash in ``column``."""
     words = (rows.select(F.shiftright(bit_of(column), 5).alias("word"), (bit_of(column) % 32).cast("int").alias("bit"))
              .groupBy("word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "bit")).alias("bits")).toPandas())
     table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    while len(table) > 64 and 32 * len(table) > 2 * SPARE_BITS * int(np.bitwise_count(table).sum()):
+        table = table[:len(table) // 2] | table[len(table) // 2:]
     return table
 
 
 def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes & ((1 << FILTER_BITS) - 1)
+    bit = hashes & (32 * len(table) - 1)
     return (table[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 == 1
 
 

@@ -32,7 +32,7 @@ RUN = 100
 #: Fragments in one collection; those of one key stay together.
 COLLECTION = 500
 #: Keys with more fragments than this would make a collection too large: their strings are counted one by one.
-MOST_TOGETHER = 5000
+MOST_TOGETHER = 20_000
 #: Bytes of text whose hashes are computed at once.
 PART = 1 << 18
 END = 0  # marks the start of a text in the transform; texts are UTF-8 and a zero byte becomes 0xFF
@@ -226,9 +226,9 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
         for _, _, _, found in split(batches):
             yield pa.RecordBatch.from_arrays([pa.array(found.key.view(np.int64)), pa.array(found.times)], ["key", "times"])
 
-    counts = (long.mapInArrow(keys, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    counts = (long.mapInArrow(keys, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"), F.count("*").alias("fragments"))
               .filter("times > 1").checkpoint())
-    shared, crowded = membership_filter(counts, "key"), membership_filter(counts.filter(F.col("times") > MOST_TOGETHER), "key")
+    shared, crowded = membership_filter(counts, "key"), membership_filter(counts.filter(F.col("fragments") > MOST_TOGETHER), "key")
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, data, at, found in split(batches):
