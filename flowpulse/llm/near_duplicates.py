@@ -33,8 +33,12 @@ COUNTED_TOGETHER, FREQUENT_TOGETHER = 1 << 21, 3
 FREQUENT, MOST_FREQUENT = 64, 1_000_000
 #: A document's bit pattern has so many bits, or half as many as shingles if that is more.
 PATTERN_BITS = 512
+#: The pattern for the second look has so many times the bits, and so tells almost all sets apart that aren't similar.
+WIDER = 8
 #: An index entry with more documents is compared in blocks of this size, every block with every other.
 BLOCK = 4096
+#: The entries of a group of similar documents go to one more task for each so many documents.
+SPREAD = 64
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -110,12 +114,12 @@ def index_entries(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.unique(np.concatenate(entries))
 
 
-def bit_pattern(found: np.ndarray) -> bytes:
+def bit_pattern(found: np.ndarray, wider: int = 1) -> bytes:
     """Each shingle flips one bit, so two patterns differ in no more bits than the sets in shingles.
 
     The number of bits is a power of two: a longer pattern folds into a shorter one (see ``Patterns``).
     """
-    bits = max(PATTERN_BITS, 1 << (len(found) // 2).bit_length())
+    bits = wider * max(PATTERN_BITS, 1 << (len(found) // 2).bit_length())
     flips = np.bincount((mix(found) >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
@@ -158,22 +162,27 @@ def describe_sets(texts: DataFrame, key: str, size: int, percent: int, frequent:
             ends = np.cumsum([0, *map(len, entries)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()),
-                 pa.array([bit_pattern(s) for s in sets], pa.binary()),
+                 pa.array([bit_pattern(s) for s in sets], pa.binary()), pa.array([bit_pattern(s, WIDER) for s in sets], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(entries), pa.int64()))],
-                ["id", "shingles", "set", "pattern", "entries"])
+                ["id", "shingles", "set", "pattern", "wide", "entries"])
 
     return pick(texts, key, "text").withColumn(key, F.col(key).cast("long")).mapInArrow(
-        described, "id long, shingles long, set binary, pattern binary, entries array<long>")
+        described, "id long, shingles long, set binary, pattern binary, wide binary, entries array<long>")
 
 
 def meetings(entries: DataFrame, classes: DataFrame) -> DataFrame:
-    """A row for each index entry (in blocks, if it has many documents) and document, where two or more meet."""
-    shared = entries.groupBy("entry").count().filter("count > 1")
+    """A row for each index entry (in blocks, if it has many documents) and document, where two or more meet.
+
+    Similar documents meet under many entries. The entries of a small group have the same ``place``, to
+    be compared in one task; those of a large one are spread.
+    """
+    shared = entries.groupBy("entry").agg(F.count("*").alias("count"), F.min("id").alias("least")).filter("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     return (entries.join(shared, "entry").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select("id", "entry", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+            .withColumn("place", F.xxhash64("least", F.pmod("entry", F.ceil(F.col("count") / SPREAD))))
+            .select("id", "entry", "place", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
             .join(classes.select("id", "shingles", "pattern", "label"), "id"))
 
 
@@ -209,16 +218,23 @@ def candidates(met: DataFrame, percent: int, every: bool = False) -> DataFrame:
         values = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in keys])
         return np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
 
-    def pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def pairs(batch: pa.RecordBatch, seen: set) -> pa.RecordBatch:
         ids, sizes, labels = (batch.column(c).to_numpy() for c in ("id", "shingles", "label"))
         data, at = utf8(batch.column("pattern"))
         ends = [0, *changes(batch), len(batch)]
-        found = {(min(p), max(p)) for a, b in zip(ends, ends[1:])
-                 for p in connecting(ids[a:b], sizes[a:b], Patterns(data[at[a]:at[b]], at[a:b + 1] - at[a]), labels[a:b], percent, every)}
+        found = set()
+        for a, b in zip(ends, ends[1:]):
+            if (members := ids[a:b].tobytes()) not in seen:
+                seen.add(members)
+                patterns = Patterns(data[at[a]:at[b]], at[a:b + 1] - at[a])
+                found.update((min(p), max(p)) for p in connecting(ids[a:b], sizes[a:b], patterns, labels[a:b], percent, every))
+        found -= seen
+        seen |= found
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_entry: list[pa.RecordBatch] = []  # rows of the last entry, which may go on in the next batch
+        seen: set[bytes | tuple[int, int]] = set()  # groups that were compared, and pairs that were found
         for batch in batches:
             if not len(batch):
                 continue
@@ -226,11 +242,11 @@ def candidates(met: DataFrame, percent: int, every: bool = False) -> DataFrame:
             last = int(changes(whole)[-1]) if len(changes(whole)) else 0
             open_entry = [whole.slice(last)]
             if last:
-                yield pairs(whole.slice(0, last))
+                yield pairs(whole.slice(0, last), seen)
         for batch in open_entry:
-            yield pairs(batch)
+            yield pairs(batch, seen)
 
-    return (met.repartition(*keys).sortWithinPartitions(*keys, "shingles", "id")
+    return (met.repartition("place", "one", "two").sortWithinPartitions("place", *keys, "shingles", "id")
             .mapInArrow(paired, "a long, b long").filter("a < b").distinct())
 
 
@@ -298,7 +314,7 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
 
     # Where a pair turned out not to be similar, it may have stood in for others: compare these too.
     classes = classes.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "label", F.coalesce("component", "id")).drop("component")
+        "label", F.coalesce("component", "id")).withColumn("pattern", F.col("wide")).drop("component")
     failed = checked.filter("not linked").select(F.explode(F.array("a", "b")).alias("id")).distinct()
     others = candidates(meetings(entries_of(classes, failed), classes), percent, every=True).join(pairs, ["a", "b"], "left_anti")
     others = verified(others.checkpoint(), texts, key, size, percent).checkpoint()
