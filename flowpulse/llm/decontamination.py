@@ -52,7 +52,8 @@ class BenchmarkIndex:
         self.names, self.size = [names[k] for k in kept], sizes[kept]
         hashes, where = shingles(words, SHINGLE)
         sets = [hashes[slice(*np.searchsorted(where, words.first[k:k + 2]))] for k in kept]
-        self.shingles, items = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, sets)]), return_counts=True)
+        different = {found.tobytes(): np.unique(found) for found in sets}  # an item that is there twice counts once
+        self.shingles, items = np.unique(np.concatenate([np.zeros(0, np.uint64), *different.values()]), return_counts=True)
         self.weights = 1 / items  # a phrase that many items have tells little
         self.vectors = [self.vector(found) for found in sets]
         self.prints = fingerprints(words.hashes, words.first[kept], words.first[kept + 1])
@@ -70,13 +71,24 @@ class BenchmarkIndex:
             return np.zeros(len(found), bool)
         return self.shingles[np.minimum(np.searchsorted(self.shingles, found), len(self.shingles) - 1)] == found
 
-    def vector(self, found: np.ndarray) -> dict[int, float]:
-        """Each shingle's count times its weight, scaled to length 1."""
+    def vector(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The different shingles, how often each occurs, and its weight; that of one that no item has is 0."""
         different, counts = np.unique(found, return_counts=True)
-        known = self.known(different)
-        values = counts.astype(float)
-        values[known] *= self.weights[np.searchsorted(self.shingles, different[known])]
-        return dict(zip(different.tolist(), (values / np.sqrt((values**2).sum())).tolist()))
+        known, weights = self.known(different), np.zeros(len(different))
+        weights[known] = self.weights[np.searchsorted(self.shingles, different[known])]
+        return different, counts, weights
+
+    def similarity(self, found: np.ndarray, item: int) -> float:
+        """The cosine of a window's shingles and an item's.
+
+        A shingle that no item has stands in for one of the item's that the window lacks, and weighs as
+        much as these do on average.
+        """
+        (mine, my_counts, my_weights), (own, counts, weights) = self.vector(found), self.vectors[item]
+        shared = np.isin(own, mine)
+        lacking = weights[~shared] if not shared.all() else weights
+        one, two = my_counts * np.where(my_weights > 0, my_weights, lacking.mean()), counts * weights
+        return float(one[np.searchsorted(mine, own[shared])] @ two[shared] / np.sqrt((one @ one) * (two @ two)))
 
     def near(self, prints: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a window and an item of its size whose fingerprints differ in at most ``RADIUS`` bits."""
@@ -119,8 +131,7 @@ class BenchmarkIndex:
         place = np.cumsum(near) - 1
         for window, item in zip(*self.near(fingerprints(words.hashes[near], place[start], place[end - 1] + 1), size)):
             a, b = np.searchsorted(where, [start[window], end[window] - SHINGLE + 1])
-            mine, other = self.vector(hashes[a:b]), self.vectors[item]
-            similarity = sum(value * other.get(shingle, 0) for shingle, value in mine.items())
+            similarity = self.similarity(hashes[a:b], item)
             key = int(text[window]), int(item)
             if similarity >= SIMILARITY and similarity > best.get(key, (0,))[0]:
                 best[key] = similarity, int(start[window]), int(end[window]) - 1

@@ -47,3 +47,13 @@ def test_planted_passages(spark):
     assert all(r.similarity >= 0.8 for r in got)
     assert find_leaks(texts, "doc_id", benchmark.limit(0), "item_id").collect() == []
     assert find_leaks(texts.limit(0), "doc_id", benchmark, "item_id").collect() == []
+
+
+def test_repeated_items_and_shared_preambles_are_found_with_a_changed_word(spark):
+    preamble, single = prose(40), prose(50)
+    items = [single] * 3 + [preamble + prose(20) for _ in range(6)]
+    changed = [[*item[:20], "other", *item[21:]] for item in (single, items[3])]
+    texts = spark.createDataFrame([(k, " ".join(prose(30) + c + prose(30))) for k, c in enumerate(changed)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(texts, "doc_id", benchmark, "item_id").collect()}
+    assert got == {(0, 0), (0, 1), (0, 2), (1, 3)}
