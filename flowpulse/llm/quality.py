@@ -25,7 +25,7 @@ from flowpulse.session import work_dir
 ORDER = 3
 #: Documents may be so many quartile distances outside the middle half of their language's perplexities.
 BAND = 1.75
-#: Fewer documents of a language and length have no limits.
+#: Fewer documents of a language and length get the limits of a larger group.
 LEAST_DOCUMENTS = 30
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -117,13 +117,33 @@ def basic_counts(data: np.ndarray, at: np.ndarray) -> pd.DataFrame:
         "n_repeat_words": np.bincount(text_of_word[repeated], minlength=texts)})
 
 
+def usual_surprise(found: DataFrame) -> DataFrame:
+    """The ``quartiles`` of the log perplexity for each language ``l`` and length ``n`` in ``found``.
+
+    They are those of the first of these groups that has ``LEAST_DOCUMENTS``: the language and length, with the
+    lengths next to it, with those up to three away, the whole language. If none has, all documents count.
+    """
+    language, length = F.col("language"), F.col("length")
+    near = [F.struct(F.lit(level).alias("level"), language.alias("l"), (length + k).alias("n"))
+            for level, reach in enumerate((0, 1, 3)) for k in range(-reach, reach + 1)]
+    wide = [F.struct(F.lit(3).alias("level"), language.alias("l"), F.lit(None).cast("long").alias("n")),
+            F.struct(F.lit(4).alias("level"), F.lit(None).cast(found.schema["language"].dataType).alias("l"), F.lit(None).cast("long").alias("n"))]
+    groups = (found.select(F.log("perplexity").alias("surprise"), F.explode(F.array(*near, *wide)).alias("group")).groupBy("group")
+              .agg(F.percentile_approx("surprise", [0.25, 0.75], 1000).alias("quartiles"), F.count("*").alias("documents"))
+              .filter((F.col("documents") >= LEAST_DOCUMENTS) | (F.col("group.level") == 4))
+              .select("quartiles", F.col("group.level").alias("level"), F.col("group.l").alias("of"), F.col("group.n").alias("at")))
+    fits = (F.col("level") == 4) | F.col("of").eqNullSafe(F.col("l")) & ((F.col("level") == 3) | (F.col("at") == F.col("n")))
+    return (found.select(language.alias("l"), length.alias("n")).distinct().join(F.broadcast(groups), fits)
+            .groupBy("l", "n").agg(F.min_by("quartiles", "level").alias("quartiles")))
+
+
 def judge_quality(texts: DataFrame, key: str, language: str) -> DataFrame:
     """Counts, ``perplexity`` and whether to keep every row, from ``text`` and the column ``language``.
 
     ``n_words`` words, ``word_chars`` characters in them, ``n_symbols`` characters such as # or |, ``n_dup_lines``
     lines equal to an earlier one, ``n_repeat_words`` words in runs of three that occur twice or more.
     ``base_failed``: under 50 words, or more than half of them in repeated runs. ``kept``: not so, and the
-    perplexity lies within the limits of the language and length. A null text has no words; texts without
+    perplexity lies within the limits of the language and length, or of a larger group where these are few. A null text has no words; texts without
     a language are compared with each other; repeated rows are judged one by one.
     """
     work_dir(texts.sparkSession)
@@ -144,16 +164,13 @@ def judge_quality(texts: DataFrame, key: str, language: str) -> DataFrame:
     kind, language_kind = (rows.schema[c].dataType.simpleString() for c in (key, language))
     found = rows.mapInArrow(measured, f"key {kind}, language {language_kind}, {', '.join(f'{c} long' for c in names)}, perplexity double")
     found = found.withColumn("length", F.floor(F.log2(F.col("word_chars") + 1))).checkpoint()
-    surprise = F.log("perplexity")
-    limits = (found.groupBy(F.col("language").alias("l"), F.col("length").alias("n"))
-              .agg(F.percentile_approx(surprise, [0.25, 0.75], 1000).alias("quartiles"), F.count("*").alias("documents"))
-              .filter(F.col("documents") >= LEAST_DOCUMENTS))
+    limits = usual_surprise(found)
     reach = BAND * (F.col("quartiles")[1] - F.col("quartiles")[0])
-    usual = surprise.between(F.col("quartiles")[0] - reach, F.col("quartiles")[1] + reach)
+    usual = F.log("perplexity").between(F.col("quartiles")[0] - reach, F.col("quartiles")[1] + reach)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return (found.join(limits, F.col("language").eqNullSafe(F.col("l")) & (F.col("length") == F.col("n")), "left")
             .select(F.col("key").alias(key), *names, "perplexity", failed.alias("base_failed"),
-                    (~failed & F.coalesce(usual, F.lit(True))).alias("kept")))
+                    (~failed & usual).alias("kept")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Basic counts against plain Python, the model's probabilities, and what is kept."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -50,3 +51,20 @@ def test_odd_rows(spark):
     got = judge_quality(rows, "doc_id", "lang").collect()
     assert len(got) == 5 and all(r.base_failed and not r.kept for r in got)
     assert judge_quality(rows.limit(0), "doc_id", "lang").collect() == []
+
+
+def test_documents_of_rare_lengths_and_languages_are_judged(spark):
+    rng = random.Random(3)
+    common = ["the", "river", "runs", "past", "old", "mills", "and", "green", "hills", "where", "people", "walk", "in", "summer"]
+
+    def prose(size):
+        return " ".join(rng.choice(common) for _ in range(size))
+
+    def junk(size):  # made up for the test
+        return " ".join("".join(chr(rng.randrange(33, 127)) for _ in range(6)) for _ in range(size))
+
+    rows = [(k, prose(rng.randrange(80, 110)), "en") for k in range(100)]
+    rows += [(200, prose(900), "en"), (201, junk(900), "en"), (202, junk(100), "xx"), (203, junk(100), None)]
+    got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id", "lang").collect()}
+    assert len(got) == len(rows) and not any(got[k].base_failed for k in (201, 202, 203))
+    assert [got[k].kept for k in (201, 202, 203)] == [False] * 3
