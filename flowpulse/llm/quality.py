@@ -1,8 +1,10 @@
 """Keep prose: reject documents whose perplexity is unusual for their language, or that fail basic counts.
 
-The perplexity comes from a modified Kneser-Ney model of the bytes that follow each other. Spark counts
-the n-grams of all documents; there can be no more than 256**``ORDER`` different ones, so the model has a
-bound whatever the size of the corpus. It is kept in sorted arrays of n-grams with their probabilities.
+The perplexity comes from two models of the bytes that follow each other, and both count all documents. A
+modified Kneser-Ney model has 256**``ORDER`` n-grams at most and fits in memory. Longer n-grams correct it. Their
+number grows with the corpus, so they are split by hash: each task counts one part in a sorted array and
+sends back what its n-grams add to the documents. An n-gram isn't evidence for itself: one that occurs once
+is as likely as the short model says.
 Text that repeats itself or is in capitals is easier to predict than its language's prose, and tables
 and symbols are harder, so each language has a lower and an upper limit. Short texts vary more, so the
 limits are set by length too.
@@ -27,6 +29,17 @@ ORDER = 3
 BAND = 1.75
 #: Fewer documents of a language and length get the limits of a larger group.
 LEAST_DOCUMENTS = 30
+#: Bytes in a longer n-gram, and how many occurrences of its beginning the short model weighs as much as.
+LONG, PRIOR = 5, 5
+#: A key is a longer n-gram, or its beginning with another bit, times an odd number that spreads the keys.
+KEY_BITS = 8 * LONG + 1
+SPREAD, GATHER = (np.uint64(n) for n in (0x9E3779B97F4A7C15 % (1 << KEY_BITS), pow(0x9E3779B97F4A7C15, -1, 1 << KEY_BITS)))
+KEYS = np.uint64((1 << KEY_BITS) - 1)
+#: Bytes of text whose keys are sent together, and whose keys are counted in one part.
+SENT_TOGETHER, PART_BYTES = 1 << 23, 1 << 25
+#: So many keys that are common in one of ``LOOKED_AT`` texts are counted apart and known to all tasks.
+#: This only decides where a key is counted.
+MOST_COMMON, LOOKED_AT = 1 << 17, 16
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -89,6 +102,121 @@ def fit_perplexity(texts: DataFrame) -> KneserNey:
     return KneserNey(table["code"].to_numpy(np.int64), table["count"].to_numpy(np.int64))
 
 
+def byte_chances(model: KneserNey, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The log probability of every byte, 0 for those at the beginning of a text."""
+    result, text = np.zeros(len(data)), owners(at)
+    codes, _ = ngrams(data, at)
+    last = np.flatnonzero(text[ORDER - 1:] == text[:max(len(text) - ORDER + 1, 0)]) + ORDER - 1
+    result[last] = np.log(model.probability(codes.astype(np.int64)))
+    return result
+
+
+def long_keys(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sorted keys of all longer n-grams and their beginnings, each with its text in the bits below."""
+    count, text = max(len(data) - LONG + 1, 0), owners(at)
+    codes = np.zeros(count, np.uint64)
+    for k in range(LONG):
+        codes = (codes << np.uint64(8)) | data[k:k + count]
+    inside = text[:count] == text[len(data) - count:]
+    codes, text = codes[inside], text[:count][inside].astype(np.uint64)
+    keys = np.concatenate([codes, (codes >> np.uint64(8)) | np.uint64(1 << 8 * LONG)]) * SPREAD & KEYS
+    return np.sort((keys << np.uint64(64 - KEY_BITS)) | np.tile(text, 2))
+
+
+def counted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in small_batches(batches):
+        yield np.unique(long_keys(*utf8(batch.column("text"))) >> np.uint64(64 - KEY_BITS), return_counts=True)
+
+
+def place_of(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key is in the sorted ``known``; their number if it isn't there."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, at, len(known))
+
+
+def common_keys(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted common keys, and how often each occurs in all texts."""
+    def noticed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in counted_keys(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(keys[counts > 1].astype(np.int64)), pa.array(counts[counts > 1])], ["key", "count"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(common) + 1, np.int64)
+        for keys, counts in counted_keys(batches):
+            np.add.at(total, place_of(common, keys), counts)
+        yield pa.RecordBatch.from_arrays([pa.array(common.astype(np.int64)), pa.array(total[:-1])], ["key", "count"])
+
+    def summed(rows: DataFrame, function) -> DataFrame:
+        return rows.select("text").mapInArrow(function, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+
+    some = summed(texts.filter(F.pmod("row", F.lit(LOOKED_AT)) == 0), noticed).orderBy(F.desc("count"), "key").limit(MOST_COMMON)
+    common = np.sort(some.toPandas()["key"].to_numpy(np.uint64))
+    table = summed(texts, counted).filter("count > 0").toPandas().sort_values("key")
+    return table["key"].to_numpy(np.uint64), table["count"].to_numpy(np.int64)
+
+
+def gain(model: KneserNey, keys: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """What each occurrence of a key adds to the log probability that a text has by the short model."""
+    codes = (keys * GATHER & KEYS).astype(np.int64)
+    begins = codes >= 1 << 8 * LONG
+    chance = np.where(begins, 1, model.probability(codes))
+    return np.log1p((count - 1) / (PRIOR * chance)) * np.where(begins, -1, 1)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress numbers, the first bytes of all before the second ones."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, count: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, count * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, count).T).view(kind).ravel()
+
+
+def long_gains(texts: DataFrame, model: KneserNey) -> DataFrame:
+    """What the longer n-grams add to the log probability of a text: ``row`` and ``gain``, to be summed up, from ``row`` and ``text``."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
+    common, times = common_keys(texts)
+    common_gain = np.append(gain(model, common, times), 0)
+    names, kinds = ["part", "count", "rows", "keys", "texts"], [pa.int32(), pa.int64(), *[pa.binary()] * 3]
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, most=SENT_TOGETHER):
+            found = long_keys(*utf8(batch.column("text")))
+            keys, text = found >> np.uint64(64 - KEY_BITS), (found & np.uint64((1 << 64 - KEY_BITS) - 1)).astype(np.uint32)
+            place, rows = place_of(common, keys), batch.column("row").to_numpy()
+            own = np.bincount(text, common_gain[place], minlength=len(batch)).astype(float)
+            rare = place == len(common)
+            keys, text = keys[rare], text[rare]
+            ends = np.searchsorted(keys, [-(-(part << KEY_BITS) // parts) for part in range(parts + 1)])
+            sets = [(-1 - int(rows[0]) % parts, 0, rows.tobytes(), None, own.tobytes())]  # needs no more counting
+            for part, (a, b) in enumerate(zip(ends, ends[1:])):
+                if a < b:
+                    some, short = np.unique(text[a:b], return_inverse=True)
+                    sets.append((part, b - a, rows[some].tobytes(), pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(short.astype(np.uint32))))
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*sets), kinds)], names)
+
+    def added(table: pa.Table) -> pa.Table:
+        part, counts, rows, keys, texts = (table.column(c).to_pylist() for c in names)
+        rows = [np.frombuffer(r, np.int64) for r in rows]
+        if part[0] < 0:
+            gains = np.concatenate([np.frombuffer(t, np.float64) for t in texts])
+        else:
+            first = np.cumsum([0, *map(len, rows)])
+            keys = np.concatenate([np.cumsum(unpack(k, n, np.uint64), dtype=np.uint64) for k, n in zip(keys, counts)])
+            text = np.concatenate([unpack(t, n, np.uint32) + f for t, n, f in zip(texts, counts, first)])
+            known, times = np.unique(keys, return_counts=True)
+            gains = np.bincount(text, gain(model, known, times)[np.searchsorted(known, keys)], minlength=int(first[-1]))
+        return pa.table({"row": np.concatenate(rows), "gain": gains})
+
+    return (texts.mapInArrow(sent, "part int, count long, rows binary, keys binary, texts binary")
+            .groupBy("part").applyInArrow(added, "row long, gain double"))
+
+
 def basic_counts(data: np.ndarray, at: np.ndarray) -> pd.DataFrame:
     """The columns described at ``judge_quality`` that need no model."""
     texts, words = len(at) - 1, split_words(data, at)
@@ -147,23 +275,27 @@ def judge_quality(texts: DataFrame, key: str, language: str) -> DataFrame:
     a language are compared with each other; repeated rows are judged one by one.
     """
     work_dir(texts.sparkSession)
-    rows = pick(texts, key, language, "text")
+    rows = pick(texts, key, language, "text").withColumn("row", F.xxhash64(key, "text"))
     model = fit_perplexity(rows)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             data, at = utf8(batch.column("text"))
-            codes, text = ngrams(data, at)
-            surprise = np.bincount(text, -np.log(model.probability(codes.astype(np.int64))), minlength=len(batch))
-            surprise = surprise / np.maximum(np.bincount(text, minlength=len(batch)), 1)
+            chances = np.bincount(owners(at), byte_chances(model, data, at), minlength=len(batch))
             counts = basic_counts(data, at)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array(counts[c], pa.int64()) for c in names),
-                                              pa.array(np.exp(surprise))], ["key", "language", *names, "perplexity"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), *(pa.array(counts[c], pa.int64()) for c in names),
+                                              pa.array(np.maximum(np.diff(at) - ORDER + 1, 1)), pa.array(chances, pa.float64())],
+                                             ["key", "language", "row", *names, "predicted", "chance"])
 
     kind, language_kind = (rows.schema[c].dataType.simpleString() for c in (key, language))
-    found = rows.mapInArrow(measured, f"key {kind}, language {language_kind}, {', '.join(f'{c} long' for c in names)}, perplexity double")
-    found = found.withColumn("length", F.floor(F.log2(F.col("word_chars") + 1))).checkpoint()
+    found = rows.mapInArrow(measured, f"key {kind}, language {language_kind}, row long, {', '.join(f'{c} long' for c in names)}, "
+                                      "predicted long, chance double").checkpoint()
+    # Equal rows get the sum of what is added to each.
+    gains = (long_gains(rows.select("row", "text"), model).withColumn("copies", F.lit(0))
+             .union(found.select("row", F.lit(0.0), F.lit(1))).groupBy("row").agg((F.sum("gain") / F.sum("copies")).alias("gain")))
+    found = (found.join(gains, "row").withColumn("perplexity", F.exp(-(F.col("chance") + F.col("gain")) / F.col("predicted")))
+             .withColumn("length", F.floor(F.log2(F.col("word_chars") + 1))).drop("row", "predicted", "chance", "gain").checkpoint())
     limits = usual_surprise(found)
     reach = BAND * (F.col("quartiles")[1] - F.col("quartiles")[0])
     usual = F.log("perplexity").between(F.col("quartiles")[0] - reach, F.col("quartiles")[1] + reach)

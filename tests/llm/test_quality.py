@@ -7,10 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flowpulse.llm.quality import KneserNey, basic_counts, document_quality, judge_quality, ngrams
+from flowpulse.llm import quality
+from flowpulse.llm.quality import (
+    LONG, PRIOR, KneserNey, basic_counts, byte_chances, document_quality, fit_perplexity, judge_quality, long_gains, ngrams,
+)
 from flowpulse.llm.tables import utf8
 
 
@@ -68,3 +72,28 @@ def test_documents_of_rare_lengths_and_languages_are_judged(spark):
     got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id", "lang").collect()}
     assert len(got) == len(rows) and not any(got[k].base_failed for k in (201, 202, 203))
     assert [got[k].kept for k in (201, 202, 203)] == [False] * 3
+
+
+def test_longer_ngrams_are_counted_in_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PART_BYTES", 5000)
+    monkeypatch.setattr(quality, "MOST_COMMON", 50)
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("aabcdeé ") for _ in range(rng.randrange(120))) for _ in range(300)]
+    rows = spark.createDataFrame([*enumerate(texts)], "row long, text string").repartition(3)
+    model = fit_perplexity(rows)
+    got = {r.row: r.gain for r in long_gains(rows, model).groupBy("row").agg({"gain": "sum"}).toDF("row", "gain").collect()}
+    found = [[t.encode()[i:i + LONG] for i in range(len(t.encode()) - LONG + 1)] for t in texts]
+    whole, begins = Counter(g for f in found for g in f), Counter(g[:-1] for f in found for g in f)
+    for row, text in enumerate(texts):
+        short = np.exp(byte_chances(model, *utf8(pa.array([text])))[LONG - 1:])
+        want = sum(np.log((whole[g] - 1 + PRIOR * p) / (begins[g[:-1]] - 1 + PRIOR) / p) for g, p in zip(found[row], short))
+        assert got.get(row, 0) == pytest.approx(want, abs=1e-6)
+
+
+def test_what_only_longer_ngrams_tell_counts(spark):
+    rng = random.Random(6)
+    digits = [[rng.choice("123456789") for _ in range(80)] for _ in range(41)]
+    rows = [(k, " ".join(f"{d}aaa{d}" for d in some), "en") for k, some in enumerate(digits[:40])]
+    rows.append((40, " ".join(f"{d}aaa{int(d) % 9 + 1}" for d in digits[40]), "en"))
+    got = {r.doc_id: r.perplexity for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "doc_id", "lang").collect()}
+    assert got[40] > 1.5 * max(got[k] for k in range(40))
