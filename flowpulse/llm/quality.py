@@ -36,7 +36,7 @@ KEY_BITS = 8 * LONG + 1
 SPREAD, GATHER = (np.uint64(n) for n in (0x9E3779B97F4A7C15 % (1 << KEY_BITS), pow(0x9E3779B97F4A7C15, -1, 1 << KEY_BITS)))
 KEYS = np.uint64((1 << KEY_BITS) - 1)
 #: Bytes of text whose keys are sent together, and whose keys are counted in one part.
-SENT_TOGETHER, PART_BYTES = 1 << 23, 1 << 25
+SENT_TOGETHER, PART_BYTES = 1 << 21, 1 << 24
 #: So many keys that are common in one of ``LOOKED_AT`` texts are counted apart and known to all tasks.
 #: This only decides where a key is counted.
 MOST_COMMON, LOOKED_AT = 1 << 17, 16
