@@ -9,74 +9,133 @@ follows from how many documents have each set.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowpulse.llm.tables import pick, read_corpus, small_batches, utf8
 from flowpulse.llm.terms import encode_terms
-from flowpulse.llm.words import SPACE
+from flowpulse.llm.words import SPACE, hash_runs
 from flowpulse.session import new_run_dir
 
 #: Bytes of text whose documents make one shard; a longer text is a shard of its own.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
+#: Bytes of text for each bucket of the dictionary, and the most buckets. One bucket's words are in memory at a time.
+BUCKET_BYTES, MOST_BUCKETS = 32 << 20, 1 << 14
 #: The filters, as letters of their orders. ``short``: under 100 words. ``repetitive``: under 80 % of the words are
 #: different. ``capitals``: over 10 % capital letters. ``symbols``: any of #$%&*|. ``copy``: an earlier document has the same text.
 FILTERS = {"A": "short", "B": "repetitive", "C": "capitals", "D": "symbols", "E": "copy"}
+SYMBOLS = np.isin(np.arange(256), list(b"#$%&*|"))
 
 
-def write_matrix(texts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The shards of the matrix of documents and words, and its dictionary, as tables below ``folder``.
+def one_list(values: pa.Array) -> pa.Array:
+    """A column with a single row that holds all of ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
-    A shard has ``documents`` (all columns of ``texts`` but ``text``, a struct for each row of the matrix);
-    ``ends``, where each row's entries end; and for each entry its ``count`` and its ``column``, a place in
-    ``terms``, the numbers of the shard's words in the dictionary. The dictionary has ``term`` (0, 1, ...
-    without gaps), ``word`` and the number of ``shards`` with it. Words are runs of bytes other than white
-    space, in the case that they have; null is a text without words.
-    """
+
+def cut_shards(texts: DataFrame, buckets: int, flags: Callable[[np.ndarray, np.ndarray], dict[str, pa.Array]], flag_types: str) -> DataFrame:
+    """A row for each shard, whose columns stand for ``words``: for each bucket, its different words, joined by spaces."""
     others = [c for c in texts.columns if c != "text"]
-    row_type = texts.select(*others).schema.simpleString()
+    row_type = ",".join(filter(None, [texts.select(*others).schema.simpleString()[len("struct<"):-1], flag_types]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 33
         for number, batch in enumerate(small_batches(batches, most=SHARD_BYTES)):
-            terms = encode_terms(*utf8(batch.column("text")), ~SPACE)
-            width = max(len(terms.words), 1)
-            entries, counts = np.unique(terms.owner * width + terms.code, return_counts=True)
+            data, at = utf8(batch.column("text"))
+            terms = encode_terms(data, at, ~SPACE)
+            word_bytes, word_at = utf8(terms.words)
+            bucket = (hash_runs(word_bytes, word_at[:-1], word_at[1:]) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")  # the shard's columns, bucket by bucket
+            column = np.empty(len(order), np.int64)
+            column[order] = np.arange(len(order))
+            used, first = np.unique(bucket[order], return_index=True)
+            lists = pa.LargeListArray.from_arrays(pa.array(np.append(first, len(order))), terms.words.take(pa.array(order)))
+
+            width = max(len(order), 1)
+            entries, counts = np.unique(terms.owner * width + column[terms.code], return_counts=True)
             ends = np.searchsorted(entries // width, np.arange(len(batch)), "right")
-            rows = pa.StructArray.from_arrays([batch.column(c) for c in others], others)
-
-            def one_list(values: pa.Array) -> pa.Array:
-                return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part + number], pa.int64()), one_list(rows), one_list(pa.array(ends, pa.int32())),
-                 one_list(pa.array(entries % width, pa.int32())), one_list(pa.array(counts, pa.int32())),
-                 one_list(terms.words.cast(pa.binary()))], ["shard", "documents", "ends", "column", "count", "words"])
-
-    texts.select(*others, "text").mapInArrow(
-        cut, f"shard long, documents array<{row_type}>, ends array<int>, column array<int>, count array<int>, words array<binary>"
-    ).write.parquet(f"{folder}/cut")
-    shards = texts.sparkSession.read.parquet(f"{folder}/cut")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-
-    words.groupBy("word").agg(F.count("*").alias("shards")).withColumn(
-        "place", F.monotonically_increasing_id()).write.parquet(f"{folder}/words")
-    counted = texts.sparkSession.read.parquet(f"{folder}/words").withColumn("part", F.shiftright("place", 33))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = counted.groupBy("part").agg(F.count("*").alias("words")).select(
-        "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("words_before"))
-    dictionary = counted.join(F.broadcast(parts), "part").select(  # a row for each task that wrote words
-        (F.col("words_before") + F.col("place") - F.shiftleft("part", 33)).alias("term"), "word", "shards")
-
-    numbered = words.join(dictionary, "word").groupBy("shard").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda w: w["term"]).alias("terms"))
-    matrix = shards.drop("words").join(numbered, "shard", "left").withColumn("terms", F.coalesce("terms", F.array().cast("array<long>")))
-    return matrix, dictionary
+            own = {**{c: batch.column(c) for c in others}, **flags(data, at)}
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array([part + number], pa.int64()), "documents": one_list(pa.StructArray.from_arrays(list(own.values()), list(own))),
+                "ends": one_list(pa.array(ends, pa.int32())), "column": one_list(pa.array(entries % width, pa.int32())),
+                "count": one_list(pa.array(counts, pa.int32())),
+                "words": one_list(pa.StructArray.from_arrays(
+                    [pa.array(used), pc.binary_join(lists, pa.scalar(b" ", pa.large_binary())).cast(pa.binary())], ["bucket", "joined"]))})
+
+    return texts.select(*others, "text").mapInArrow(
+        cut, f"shard long, documents array<struct<{row_type}>>, ends array<int>, column array<int>, count array<int>, "
+             "words array<struct<bucket: long, joined: binary>>")
+
+
+def number_words(shards: DataFrame, buckets: int) -> DataFrame:
+    """For each shard and bucket the numbers (``codes``) that its words have in the bucket, and ``new``: words not seen before.
+
+    A bucket's words are numbered 0, 1, ... as they come, in the order of the shards.
+    """
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_bucket, known = None, pa.array([], pa.large_binary())
+        for batch in batches:
+            buckets = batch.column("bucket").to_numpy()
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(buckets)) + 1):
+                if not len(rows):
+                    continue
+                if buckets[rows[0]] != open_bucket:
+                    open_bucket, known = buckets[rows[0]], known[:0]
+                some = batch.slice(rows[0], len(rows))
+                terms = encode_terms(*utf8(some.column("joined")), ~SPACE)
+                code = pc.index_in(terms.words, value_set=known)
+                new = terms.words.filter(code.is_null())
+                codes = code.fill_null(-1).to_numpy(False).astype(np.int64)
+                codes[codes < 0] = len(known) + np.arange(len(new))
+                known = pa.concat_arrays([known, new])
+                ends = np.searchsorted(terms.owner, np.arange(len(some) + 1))
+                first_new = pa.ListArray.from_arrays(pa.array([0, *[len(new)] * len(some)], pa.int32()), new.cast(pa.binary()))
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("shard"), some.column("bucket"),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[terms.code], pa.int32())),
+                     pa.array(np.full(len(some), len(known) - len(new))), first_new], ["shard", "bucket", "codes", "known", "new"])
+
+    return (shards.select("shard", F.explode("words").alias("w")).select("shard", "w.*").repartition(buckets, "bucket")
+            .sortWithinPartitions("bucket", "shard")
+            .mapInArrow(numbered, "shard long, bucket long, codes array<int>, known long, new array<binary>"))
+
+
+def write_matrix(texts: DataFrame, folder: str, flags: Callable[[np.ndarray, np.ndarray], dict[str, pa.Array]] = lambda data, at: {},
+                 flag_types: str = "") -> tuple[DataFrame, DataFrame]:
+    """The shards of the matrix of documents and words, and its dictionary, as tables below ``folder``.
+
+    A shard has ``documents`` (all columns of ``texts`` but ``text``, a struct for each row of the matrix);
+    ``ends``, where each row's entries end; and for each entry its ``count`` and its ``column``, a place in
+    ``terms``, the numbers of the shard's words in the dictionary. The dictionary has ``term`` (0, 1, ...
+    without gaps) and ``word``. Words are runs of bytes other than white space, in the case that they have;
+    null is a text without words. ``flags`` can add columns to the documents: it takes the bytes of some
+    texts in a row, and where each begins.
+    """
+    spark = texts.sparkSession
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = min(MOST_BUCKETS, 1 + size // BUCKET_BYTES)
+    cut_shards(texts, count, flags, flag_types).write.parquet(f"{folder}/shards")
+    shards = spark.read.parquet(f"{folder}/shards")
+    number_words(shards, count).write.parquet(f"{folder}/numbers")
+    numbers = spark.read.parquet(f"{folder}/numbers")
+
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = numbers.groupBy("bucket").agg(F.sum(F.size("new")).alias("words")).select(
+        "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("first"))
+    placed = numbers.join(F.broadcast(buckets), "bucket")  # a row for each of at most MOST_BUCKETS
+    dictionary = placed.select("first", "known", F.posexplode("new").alias("place", "word")).select(
+        (F.col("first") + F.col("known") + F.col("place")).alias("term"), "word")
+    terms = placed.select("shard", F.struct("bucket", "first", "codes").alias("part")).groupBy("shard").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list("part")), lambda p: F.transform(p["codes"], lambda c: p["first"] + c))).alias("terms"))
+    matrix = shards.drop("words").join(terms, "shard", "left")
+    return matrix.withColumn("terms", F.coalesce("terms", F.array().cast("array<long>"))), dictionary
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
@@ -149,17 +208,23 @@ def audit_orders(counted: DataFrame, filters: dict[str, str]) -> DataFrame:
             .select("part", "filter_order", "step", "filter", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"))
 
 
+def character_flags(data: np.ndarray, at: np.ndarray) -> dict[str, pa.Array]:
+    """``capitals`` and ``symbols`` (see ``FILTERS``) of texts in a row, and ``same``, which is equal for equal texts."""
+    def count(chosen: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(chosen), at))
+
+    characters = np.diff(at) - count((data & 0xC0) == 0x80)  # all bytes but those that continue a character
+    return {"capitals": pa.array(100 * count((data >= 65) & (data <= 90)) > 10 * characters),
+            "symbols": pa.array(count(SYMBOLS[data]) > 0),
+            "same": pa.array([sha256(data[a:b]).digest() for a, b in zip(at, at[1:])], pa.binary())}
+
+
 def filter_flags(texts: DataFrame, folder: str) -> DataFrame:
     """Every row of ``texts`` without its text: its other columns, the flags of all ``FILTERS`` but ``copy``, and ``same``.
 
-    ``same`` is equal for equal texts. ``folder`` takes the matrix of documents and words.
+    ``folder`` takes the matrix of documents and words.
     """
-    text = F.coalesce("text", F.lit(""))
-    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
-    described = texts.withColumns({
-        "same": F.unhex(F.sha2(text.cast("binary"), 256)), "capitals": 100 * capitals > 10 * F.length(text),
-        "symbols": text.rlike("[#$%&*|]")})
-    matrix, _ = write_matrix(described, folder)
+    matrix, _ = write_matrix(texts, folder, character_flags, "capitals: boolean, symbols: boolean, same: binary")
     return row_totals(matrix).withColumns({
         "short": F.col("n_words") < 100, "repetitive": 100 * F.col("n_different") < 80 * F.col("n_words")})
 

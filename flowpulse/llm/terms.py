@@ -21,14 +21,14 @@ def encode_terms(data: np.ndarray, at: np.ndarray, letters: np.ndarray) -> Terms
 
     Text ``t`` lies at ``at[t]`` to ``at[t + 1]``; no word crosses from one text to the next.
     """
-    inked = letters[data]
-    begins = inked.copy()
-    begins[1:] &= ~inked[:-1]
-    edges = at[:-1][at[:-1] < len(data)]
-    begins[edges] = inked[edges]
-    start = np.flatnonzero(begins)
-    place = np.cumsum(inked) - 1  # of each byte when all others are left out
-    offsets = np.append(place[start], int(inked.sum())).astype(np.int64)
+    inked = np.zeros(len(data) + 2, bool)  # a gap before and after
+    inked[1:-1] = letters[data]
+    edges = np.zeros(len(data) + 1, bool)
+    edges[at] = True
+    start = np.flatnonzero(inked[1:] & (edges | ~inked[:-1]))
+    end = np.flatnonzero(inked[:-1] & (edges | ~inked[1:]))
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
     words = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data[inked])]).dictionary_encode()
-    return Terms(np.searchsorted(at, start, "right") - 1, words.indices.to_numpy().astype(np.int64), words.dictionary)
+        pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data[inked[1:-1]])]).dictionary_encode()
+    owner = np.repeat(np.arange(len(at) - 1), np.diff(np.searchsorted(start, at)))
+    return Terms(owner, words.indices.to_numpy().astype(np.int64), words.dictionary)
