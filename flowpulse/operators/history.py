@@ -11,39 +11,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowpulse.functions.columns import DEFAULT_AS_OF, end_or_now, whole_minutes
-from flowpulse.sources.payloads import (
-    TASK_OBJECTS_SQL, iso_utc_sql, first_listed_runs, tasks_from_payloads,
-)
+from flowpulse.functions.columns import DEFAULT_AS_OF, end_or_now, norm_state, whole_minutes
+from flowpulse.operators.current import TASK_KEY, current_tasks
+from flowpulse.sources.payloads import TASK_OBJECTS_SQL, first_run_listed, iso_utc_sql, tasks_from_payloads
 
 HISTORY_COLUMNS = ["dag_id", "task_id", "start_date", "end_date", "duration", "status", "date"]
 
 
-def _latest_fetch(df: DataFrame, keys) -> DataFrame:
-    """The status-200 fetch with the latest fetched_at per key (ties: larger fetch_id)."""
-    w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    return (df.where(F.col("status_code") == 200)
-            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+def history_details(run_payloads: DataFrame, task_payloads: DataFrame, as_of=DEFAULT_AS_OF,
+                    ds: str | None = None) -> DataFrame:
+    """History rows with the run's ``execution_date`` and ``still_open``: the task had no end, so ``as_of`` stands for it.
 
-
-def history_rows(run_payloads: DataFrame, task_payloads: DataFrame, as_of=DEFAULT_AS_OF,
-                 ds: str | None = None) -> DataFrame:
-    """History rows for collector day ``ds``, or for every day present when None."""
+    Only the id of the first listed run leaves a run list, and only fetches of chosen runs are compared.
+    """
     if ds is not None:
         run_payloads = run_payloads.where(F.col("ds") == ds)
         task_payloads = task_payloads.where(F.col("ds") == ds)
-    run_fetch = _latest_fetch(run_payloads, ["dag_id", "ds"])
-    chosen = first_listed_runs(run_fetch).select("dag_id", "ds", F.col("dag_run_id").alias("run_id"))
-    task_fetch = (_latest_fetch(task_payloads, ["dag_id", "run_id", "ds"])
-                  .join(chosen, ["dag_id", "run_id", "ds"], "left_semi"))
-    tasks = tasks_from_payloads(task_fetch).drop("run_id")
-    fetch_day = task_fetch.select("fetch_id", "ds")
-    end = end_or_now("end_text", "end_date", as_of)
-    rows = tasks.join(fetch_day, "fetch_id").withColumn("end_date", end)
-    return rows.select(
+    newest = F.struct("fetched_at", "fetch_id")
+    listed = run_payloads.where("status_code = 200").select("dag_id", "ds", newest.alias("fetch"), first_run_listed(
+        F.col("payload"), F.col("status_code")).alias("run_id"))
+    chosen = listed.groupBy("dag_id", "ds").agg(F.max_by("run_id", "fetch").alias("run_id")).where("run_id is not null")
+    keys = ["dag_id", "run_id", "ds"]
+    last = Window.partitionBy(*keys).orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    fetches = (task_payloads.where("status_code = 200").join(chosen, keys, "left_semi")
+               .withColumn("nth", F.row_number().over(last)).where("nth = 1"))
+    tasks = tasks_from_payloads(fetches, "ds").withColumn("end_date", end_or_now("end_text", "end_date", as_of))
+    return tasks.select(
         "dag_id", "task_id", "start_date", "end_date",
         whole_minutes("start_date", "end_date").cast("float").alias("duration"),
-        F.col("state").alias("status"), F.col("ds").alias("date"))
+        F.col("state").alias("status"), F.col("ds").alias("date"), "execution_date",
+        (F.trim(F.coalesce("end_text", F.lit(""))) == "").alias("still_open"))
+
+
+def history_rows(run_payloads: DataFrame, task_payloads: DataFrame, as_of=DEFAULT_AS_OF,
+                 ds: str | None = None) -> DataFrame:
+    """History rows for collector day ``ds``, or for every day present when None."""
+    return history_details(run_payloads, task_payloads, as_of, ds).select(*HISTORY_COLUMNS)
+
+
+def final_outcomes(rows: DataFrame, task_instances: DataFrame) -> DataFrame:
+    """Start, end and state (``final_...``) of the tasks that ``rows`` show as open and that have succeeded or failed since."""
+    still_open = rows.where("still_open").select(*TASK_KEY).distinct()
+    state = norm_state()
+    return (current_tasks(task_instances.join(still_open, [*TASK_KEY], "left_semi"))
+            .where(state.isin("success", "failed") & F.col("end_date").isNotNull())
+            .select(*TASK_KEY, F.col("start_date").alias("final_start"), F.col("end_date").alias("final_end"), state.alias("final_state")))
+
+
+def corrected_history(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``rows`` with their final times and state where they were open and ``outcomes`` knows the end."""
+    known = F.col("still_open") & F.col("final_end").isNotNull()
+    new = {"start_date": F.col("final_start"), "end_date": F.col("final_end"), "status": F.col("final_state"),
+           "duration": whole_minutes("final_start", "final_end").cast("float"), "still_open": F.lit(False), "corrected": F.lit(True)}
+    joined = rows.join(outcomes, [*TASK_KEY], "left")
+    return joined.select(*(F.when(known, new[c]).otherwise(F.col(c)).alias(c) if c in new else c for c in rows.columns))
 
 
 def history_count(history: DataFrame) -> DataFrame:
@@ -82,3 +103,18 @@ TASK_HISTORY_SNAPSHOT_SQL = "SELECT * FROM (" + HISTORY_ROWS_SQL + ") WHERE date
 
 # A rerun leaves partition ds holding exactly the snapshot rows of ds.
 TASK_HISTORY_RERUN_SQL = TASK_HISTORY_SNAPSHOT_SQL
+
+TASK_HISTORY_CORRECTED_SQL = f"""
+WITH h AS (SELECT * FROM ({HISTORY_ROWS_SQL.replace("SELECT dag_id, task_id,", "SELECT execution_date, still_open, dag_id, task_id,").replace(
+    "AS start_date,", "AS start_date, " + iso_utc_sql("t->>'execution_date'") + " AS execution_date, coalesce(trim(t->>'end_date'), '') = '' AS still_open,", 1)}))
+, c AS (SELECT *, lower(trim(state)) AS s FROM (SELECT *, row_number() OVER (
+          PARTITION BY dag_id, execution_date, task_id ORDER BY change_id DESC) AS rn FROM task_instances) WHERE rn = 1)
+, j AS (SELECT h.*, c.start_date AS final_start, c.end_date AS final_end, c.s, h.still_open AND c.dag_id IS NOT NULL AS corrected
+        FROM h LEFT JOIN c ON c.dag_id = h.dag_id AND c.task_id = h.task_id AND c.execution_date = h.execution_date
+                           AND c.s IN ('success', 'failed') AND c.end_date IS NOT NULL)
+SELECT dag_id, task_id, CASE WHEN corrected THEN final_start ELSE start_date END AS start_date,
+       CASE WHEN corrected THEN final_end ELSE end_date END AS end_date,
+       CAST(CASE WHEN corrected THEN date_sub('minute', final_start, final_end) ELSE duration END AS FLOAT) AS duration,
+       CASE WHEN corrected THEN s ELSE status END AS status, date, corrected
+FROM j
+"""

@@ -13,6 +13,8 @@ TEMPLATE_RULES = (
     (r"(?:[A-Za-z]:)?(?:/[^/\s'\",:()]+)+/?", "<path>"),
     (r"`[^`]*`|'[^']*'|\"[^\"]*\"", "<name>"),
     (r"(?<![\w.])[a-z_][a-z0-9_]*(?:\.[a-z_][a-z0-9_]*)+(?![\w.])", "<name>"),
+    (r"(?i)\b(table|view) +[\w.]+", "$1 <name>"),
+    (r"(?<![\w.])[A-Za-z][A-Za-z0-9]*(?:_[A-Za-z0-9]+)+(?![\w.=(])", "<name>"),
     (r"\d+(?:\.\d+)?", "<n>"),
     (r"[ \t]+", " "),
 )

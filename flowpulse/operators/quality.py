@@ -79,16 +79,24 @@ def change_violations(task_instances: DataFrame, columns=None) -> DataFrame:
     return distinct_changes(task_instances, columns).withColumn("reasons", reasons)
 
 
+def broken(judged: DataFrame) -> DataFrame:
+    """One row per (change_id, reason) for every rule that a change breaks; ``judged`` comes from ``change_violations``."""
+    return judged.where(F.size("reasons") > 0).select("change_id", F.explode("reasons").alias("reason"))
+
+
+def unbroken(judged: DataFrame) -> DataFrame:
+    """The changes that break no rule, without the reasons."""
+    return judged.where(F.size("reasons") == 0).drop("reasons")
+
+
 def task_changes_quarantine(task_instances: DataFrame) -> DataFrame:
     """One row per (change_id, reason) for every rule a change row breaks."""
-    return (change_violations(task_instances, RULE_COLUMNS).where(F.size("reasons") > 0)
-            .select("change_id", F.explode("reasons").alias("reason")))
+    return broken(change_violations(task_instances, RULE_COLUMNS))
 
 
 def valid_changes(task_instances: DataFrame) -> DataFrame:
     """Distinct change rows that break no rule, with the input columns."""
-    cols = task_instances.columns
-    return change_violations(task_instances).where(F.size("reasons") == 0).select(*cols)
+    return unbroken(change_violations(task_instances))
 
 
 RUN_STATE_MISMATCH_SQL = """

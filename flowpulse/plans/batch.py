@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowpulse.functions.columns import DEFAULT_AS_OF, DEFAULT_BASE_URL, DEFAULT_RECIPIENTS
 from flowpulse.operators import (
-    alerts, catalog, durations, failures, history, jobs, landing, models, quality, runs, tasks,
+    alert_times, alerts, catalog, durations, failures, history, jobs, landing, models, quality, recovery, reports, runs,
+    tasks, timing,
 )
 from flowpulse.session import ensure_utc
 from flowpulse.sources import payloads
@@ -173,6 +174,16 @@ def sla_compliance_daily(spark, folder):
     return tasks.sla_compliance_daily(*load_tables(spark, folder, "task_instances", "dag_config"))
 
 
+def run_critical_path(spark, folder):
+    """For every run, the chain of tasks that decided when it finished, with running and waiting time."""
+    return timing.run_critical_path(*load_tables(spark, folder, "task_instances"))
+
+
+def pool_saturation(spark, folder):
+    """Share of each hour in which a pool had all its slots taken, and the depth of its queue."""
+    return timing.pool_saturation(*load_tables(spark, folder, "task_instances", "pool_slots"))
+
+
 # Durations ------------------------------------------------------------------
 
 def task_duration_stats(spark, folder):
@@ -395,6 +406,39 @@ def alert_digest_by_recipient(spark, folder, as_of=DEFAULT_AS_OF):
     return alerts.alert_digest_by_recipient(*tables, as_of)
 
 
+def alert_resolution(spark, folder, first_pass=alert_times.FIRST_PASS, as_of=DEFAULT_AS_OF):
+    """When the monitor first raised each alert, and the first later pass that no longer did."""
+    tables = load_tables(spark, folder, "dag_runs", "task_instances", "task_failures", "dag_config")
+    return alert_times.alert_resolution(*tables, first_pass, as_of)
+
+
+# Reports --------------------------------------------------------------------
+
+def owner_weekly_report(spark, folder):
+    """Runs, outcomes, failed tries and lost hours per owning team and week, with totals."""
+    return reports.owner_weekly_report(*load_tables(spark, folder, "dag_runs", "task_failures", "dag_config"))
+
+
+def budget_proposal(spark, folder, one_in=20):
+    """A run budget for every DAG from its own history, beside the hand-set one."""
+    return reports.budget_proposal(*load_tables(spark, folder, "dag_runs", "dag_config"), one_in)
+
+
+def rerun_plan(spark, folder):
+    """For each failed run, the task to restart from, how many tasks must run again and for how long."""
+    return recovery.rerun_plan(*load_tables(spark, folder, "dag_runs", "task_instances"))
+
+
+def incident_report(spark, folder):
+    """Each failed run with its owner, first failed task, error, blocked tasks and the DAG's next success."""
+    return recovery.incident_report(*load_tables(spark, folder, "dag_runs", "task_instances", "task_failures", "job_results", "dag_config"))
+
+
+def retry_value_by_error(spark, folder):
+    """For each kind of job error, how often the next try succeeds and what those tries cost."""
+    return recovery.retry_value_by_error(*load_tables(spark, folder, "job_results"))
+
+
 # Models ---------------------------------------------------------------------
 
 def task_duration_forecast(spark, folder):

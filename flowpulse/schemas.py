@@ -73,6 +73,8 @@ JOB_RESULTS = _s(
 
 TASK_CONFIG = _s(("dag_id", StringType()), ("task_id", StringType()), ("retry_delay_seconds", IntegerType()))
 
+POOL_SLOTS = _s(("grant_id", LongType()), ("pool", StringType()), ("worker_group", StringType()), ("slots", IntegerType()))
+
 INPUTS = {
     "task_instances": TASK_INSTANCES,
     "dag_runs": DAG_RUNS,
@@ -84,6 +86,7 @@ INPUTS = {
     "catalog_metadata": CATALOG_METADATA,
     "job_results": JOB_RESULTS,
     "task_config": TASK_CONFIG,
+    "pool_slots": POOL_SLOTS,
 }
 
 ALERTS = _s(

@@ -21,6 +21,8 @@ _DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 HISTORY_DDL = ("dag_id STRING, task_id STRING, start_date TIMESTAMP_NTZ, end_date TIMESTAMP_NTZ, "
                "duration FLOAT, status STRING, date STRING")
+# With what a later correction needs: the run's date, and whether the task had no end yet.
+OPEN_HISTORY_DDL = HISTORY_DDL.replace("date STRING", "execution_date TIMESTAMP_NTZ, still_open BOOLEAN, corrected BOOLEAN, date STRING")
 AVAILABILITY_DDL = "database_name STRING, table_name STRING, status STRING, timestamp TIMESTAMP_NTZ"
 ALERTS_DDL = ("alert_type STRING, dag_id STRING, task_id STRING, execution_date TIMESTAMP_NTZ, "
               "as_of TIMESTAMP_NTZ, recipients ARRAY<STRING>, subject STRING, html_content STRING")
@@ -42,9 +44,9 @@ def fresh_table_name(base: str) -> str:
     return f"{base}_{uuid.uuid4().hex[:12]}"
 
 
-def create_history_table(spark: SparkSession, table: str, location: str | None = None) -> None:
+def create_history_table(spark: SparkSession, table: str, location: str | None = None, ddl: str = HISTORY_DDL) -> None:
     """The task history: parquet, partitioned by the collector day ``date``."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_check_ident(table)} ({HISTORY_DDL}) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_check_ident(table)} ({ddl}) "
               f"USING parquet PARTITIONED BY (date){_location(location)}")
     if location is not None and path_exists(spark, location):  # days that an earlier session wrote there
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
@@ -99,6 +101,20 @@ def replace_history_days(spark: SparkSession, rows: DataFrame, table: str, days)
             replace_history_day(spark, rows.limit(0), table, ds)
 
 
+def replace_present_days(rows: DataFrame, table: str) -> None:
+    """Replace the ``date`` partitions that occur in ``rows``; all others, and their files, stay as they are.
+
+    The rows are written to the checkpoint folder first, so they may come from the table itself.
+    """
+    spark, key = rows.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    rows, before = rows.select(*spark.table(_check_ident(table)).columns).checkpoint(), spark.conf.get(key)
+    try:
+        spark.conf.set(key, "dynamic")
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+
+
 def create_availability_table(spark: SparkSession, table: str, location: str | None = None) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_check_ident(table)} ({AVAILABILITY_DDL}) "
               f"USING parquet{_location(location)}")

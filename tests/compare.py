@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("task_instances", "dag_runs", "task_failures", "dag_config", "run_payloads", "task_payloads",
-          "catalog_listing", "catalog_metadata", "job_results", "task_config")
+          "catalog_listing", "catalog_metadata", "job_results", "task_config", "pool_slots")
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from flowpulse.operators import durations, landing
+from flowpulse.operators.jobs import traceback_near_duplicates
 from flowpulse.plans import batch
 from flowpulse.sources.tables import read_table
 
@@ -80,29 +81,20 @@ def test_traceback_template_masks_ids_paths_and_numbers(spark):
     assert t[0] == t[1]
 
 
-def _template_plain(tb: str) -> str:
-    import re
-    lines = [ln for ln in tb.split("\n") if not re.search(r"^\s+at\s|^\s*\.\.\. \d+ more", ln)]
-    rules = [
-        (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<uuid>"),
-        (r"0x[0-9a-fA-F]+", "<hex>"),
-        (r"(?:[A-Za-z]:)?(?:/[^/\s'\",:()]+)+/?", "<path>"),
-        (r"\d+(?:\.\d+)?", "<n>"),
-        (r"[ \t]+", " "),
-    ]
-    out = []
-    for ln in lines:
-        for pattern, repl in rules:
-            ln = re.sub(pattern, repl, ln)
-        ln = ln.strip(" \t")
-        if ln:
-            out.append(ln)
-    return "\n".join(out)
-
-
-def test_traceback_clusters_match_plain_python(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    jobs = read_table(spark, folder, "job_results").where("traceback IS NOT NULL").toPandas()
-    expected = sorted(jobs.groupby(jobs["traceback"].map(_template_plain)).size().tolist())
-    got = sorted(batch.traceback_near_duplicates(spark, folder).toPandas()["failures"].tolist())
-    assert got == expected
+def test_traceback_clusters_are_kinds_of_failure(spark):
+    """Made-up tracebacks: those of one kind differ in names, ids, paths, numbers, frames or causes only."""
+    def trace(last, frames="\tat org.example.Job.run(Job.scala:12)"):
+        return f'Traceback (most recent call last):\n  File "/opt/x.py", line 3, in execute\n{last}\n{frames}'
+
+    kinds = [
+        [trace("org.example.SparkException: Unable to fetch table archive_shipments"), trace("org.example.SparkException: Unable to fetch table orders"),
+         trace("org.example.SparkException: Unable to fetch table  sales.orders_2", "\tat other.Place.go(Place.java:1)\n\t... 9 more")],
+        [trace("java.io.FileNotFoundException: File does not exist: /data/a/part-1.parquet"),
+         trace("java.io.FileNotFoundException: File does not exist: /data/b/c/part-22.parquet", "Caused by: java.lang.Exception: x")],
+        [trace("java.lang.OutOfMemoryError: Java heap space")],
+        [trace("org.example.SparkException: Task 3 failed in stage_one after 2.5 s"), trace("org.example.SparkException: Task 44 failed in stage_two after 9 s")]]
+    rows = [(i, k, text) for k, kind in enumerate(kinds) for i, text in enumerate(kind, 10 * k)]
+    jobs = spark.createDataFrame(rows, "result_id long, kind int, traceback string").selectExpr(
+        "*", "'d' AS dag_id", "timestamp_ntz'2026-01-15 00:00:00' AS finished_at")
+    got = {r.example_result_id: r.failures for r in traceback_near_duplicates(jobs).collect()}
+    assert got == {10 * k: len(kind) for k, kind in enumerate(kinds)}
