@@ -4,7 +4,8 @@ Windows as long as an item slide over a text. Each has a SimHash: 64 bits, each
 bits of its words' hashes, so similar windows have fingerprints that differ in few bits. Fingerprints
 within ``RADIUS`` bits of an item's agree with it in at least one of ``RADIUS`` + 1 blocks of bits, and the index
 holds the items by each block. The windows that it finds are compared with the item exactly, by the
-cosine of their weighted five-word shingles. A window that shares no shingle with any item has a cosine of 0
+cosine of their five-word shingles, each weighted by how often it occurs. So whether a passage matches an item
+doesn't depend on the other items. A window that shares no shingle with any item has a cosine of 0
 and isn't looked up.
 """
 
@@ -22,7 +23,7 @@ from flowpulse.llm.words import Words, shingles, split_words
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 12
+RADIUS = 14
 #: Items in one index; a larger benchmark is searched for in several passes.
 ITEMS_AT_ONCE = 20_000
 #: Words are runs of ASCII letters in lower case, digits and other letters; case and punctuation don't count.
@@ -43,7 +44,7 @@ def fingerprints(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
 
 
 class BenchmarkIndex:
-    """Items by the blocks of their fingerprints, and their weighted shingles."""
+    """Items by the blocks of their fingerprints, and their shingles, weighted by how often each occurs."""
 
     def __init__(self, names: list, texts: pa.Array):
         words = letter_words(texts)
@@ -52,10 +53,8 @@ class BenchmarkIndex:
         self.names, self.size = [names[k] for k in kept], sizes[kept]
         hashes, where = shingles(words, SHINGLE)
         sets = [hashes[slice(*np.searchsorted(where, words.first[k:k + 2]))] for k in kept]
-        different = {found.tobytes(): np.unique(found) for found in sets}  # an item that is there twice counts once
-        self.shingles, items = np.unique(np.concatenate([np.zeros(0, np.uint64), *different.values()]), return_counts=True)
-        self.weights = 1 / items  # a phrase that many items have tells little
-        self.vectors = [self.vector(found) for found in sets]
+        self.shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]))
+        self.vectors = [np.unique(found, return_counts=True) for found in sets]
         self.prints = fingerprints(words.hashes, words.first[kept], words.first[kept + 1])
         edges = np.linspace(0, 64, RADIUS + 2).astype(int)
         self.blocks = [(np.uint64(a), np.uint64((1 << int(b - a)) - 1)) for a, b in zip(edges, edges[1:])]
@@ -71,24 +70,11 @@ class BenchmarkIndex:
             return np.zeros(len(found), bool)
         return self.shingles[np.minimum(np.searchsorted(self.shingles, found), len(self.shingles) - 1)] == found
 
-    def vector(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The different shingles, how often each occurs, and its weight; that of one that no item has is 0."""
-        different, counts = np.unique(found, return_counts=True)
-        known, weights = self.known(different), np.zeros(len(different))
-        weights[known] = self.weights[np.searchsorted(self.shingles, different[known])]
-        return different, counts, weights
-
     def similarity(self, found: np.ndarray, item: int) -> float:
-        """The cosine of a window's shingles and an item's.
-
-        A shingle that no item has stands in for one of the item's that the window lacks, and weighs as
-        much as these do on average.
-        """
-        (mine, my_counts, my_weights), (own, counts, weights) = self.vector(found), self.vectors[item]
-        shared = np.isin(own, mine)
-        lacking = weights[~shared] if not shared.all() else weights
-        one, two = my_counts * np.where(my_weights > 0, my_weights, lacking.mean()), counts * weights
-        return float(one[np.searchsorted(mine, own[shared])] @ two[shared] / np.sqrt((one @ one) * (two @ two)))
+        """The cosine of a window's shingles and an item's, rounded so that 20 of 25 are 0.8."""
+        (mine, one), (own, two) = np.unique(found, return_counts=True), self.vectors[item]
+        shared = one[np.isin(mine, own)] @ two[np.isin(own, mine)]
+        return round(float(shared / np.sqrt((one @ one) * (two @ two))), 9)
 
     def near(self, prints: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a window and an item of its size whose fingerprints differ in at most ``RADIUS`` bits."""
@@ -138,12 +124,19 @@ class BenchmarkIndex:
         return best
 
 
+def unsearched_items(items: DataFrame, item_key: str) -> DataFrame:
+    """The items that ``find_leaks`` can't look for, with ``reason``: 'no key', 'no text' or 'too short' (under five words)."""
+    words = F.size(F.filter(F.split("text", "[^0-9A-Za-z\\x{80}-\\x{10FFFF}]+"), lambda w: w != ""))
+    reason = F.when(F.col(item_key).isNull(), "no key").when(F.col("text").isNull(), "no text").when(words < SHINGLE, "too short")
+    return pick(items, item_key, "text").withColumn("reason", reason).filter("reason is not null")
+
+
 def find_leaks(texts: DataFrame, key: str, items: DataFrame, item_key: str) -> DataFrame:
     """``key``, the item's key, ``similarity`` and ``passage`` for every text that holds an item.
 
     Both tables have a column ``text``. A passage is as long as the item and has a cosine similarity of
-    ``SIMILARITY`` or more with it. Null and empty texts hold nothing; items with fewer than five words are
-    found nowhere, as they would be found everywhere. Repeated rows are searched one by one.
+    ``SIMILARITY`` or more with it. Null and empty texts hold nothing. Items without a key or text, or with
+    fewer than five words, aren't looked for; see ``unsearched_items``. Repeated rows are searched one by one.
     """
     rows, benchmark = pick(texts, key, "text"), pick(items, item_key, "text").dropna()
     parts = -(-max(benchmark.count(), 1) // ITEMS_AT_ONCE)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flowpulse.llm.components import connected_components
 from flowpulse.llm.filters import membership_filter, passes, without_keys
-from flowpulse.llm.tables import pick, read_corpus, small_batches, utf8
+from flowpulse.llm.tables import pick, read_corpus, small_batches, utf8, with_row_key
 from flowpulse.llm.words import LOWER, mix, shingles, split_words
 from flowpulse.session import work_dir
 
@@ -250,9 +250,11 @@ def candidates(met: DataFrame, percent: int, every: bool = False) -> DataFrame:
             .mapInArrow(paired, "a long, b long").filter("a < b").distinct())
 
 
-def entries_of(classes: DataFrame, some: DataFrame) -> DataFrame:
-    """``id`` and ``entry`` of the index entries that a document of ``some`` has."""
-    own = classes.join(some, "id", "left_semi").select(F.explode("entries").alias("entry"))
+def entries_of(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``id`` and ``entry`` of all documents under the index entries that both documents of one of ``pairs`` have."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id")).join(classes.select("id", "entries"), "id")
+    both = ends.groupBy("a", "b").agg(F.min_by("entries", "id").alias("one"), F.max_by("entries", "id").alias("two"))
+    own = both.select(F.explode(F.array_intersect("one", "two")).alias("entry")).distinct().checkpoint()
     wanted = membership_filter(own, "entry")
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,10 +314,10 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
     checked = verified(pairs, texts, key, size, percent).checkpoint()
     components = connected_components(checked.filter("linked"))
 
-    # Where a pair turned out not to be similar, it may have stood in for others: compare these too.
+    # Where a pair turned out not to be similar, it may have stood in for others that met with both: compare these too.
     classes = classes.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "label", F.coalesce("component", "id")).withColumn("pattern", F.col("wide")).drop("component")
-    failed = checked.filter("not linked").select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    failed = checked.filter("not linked")
     others = candidates(meetings(entries_of(classes, failed), classes), percent, every=True).join(pairs, ["a", "b"], "left_anti")
     others = verified(others.checkpoint(), texts, key, size, percent).checkpoint()
     if not others.filter("linked").isEmpty():
@@ -328,10 +330,15 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
 
 
 def one_of_each(texts: DataFrame, key: str, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``texts`` without near duplicates: of each group the one with the smallest ``key`` stays."""
-    found = near_duplicates(texts, key, size, percent).select(F.col(key).alias("id"), "component").checkpoint()
-    return without_keys(texts, key, found.filter("id <> component").select("id"),
-                        once=found.groupBy("id").count().filter("count > 1 and id is not null").select("id"))
+    """The rows of ``texts`` without near duplicates: one row of each group stays.
+
+    Rows are told apart by ``key`` and text together. So different texts with one key both stay, and copies
+    go whether they have a key or not.
+    """
+    keyed, row = with_row_key(texts, key, "text")
+    found = near_duplicates(keyed, row, size, percent).select(F.col(row).alias("id"), "component").checkpoint()
+    return without_keys(keyed, row, found.filter("id <> component").select("id"),
+                        once=found.groupBy("id").count().filter("count > 1").select("id")).drop(row)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,14 @@ def pick(df: DataFrame, *names: str) -> DataFrame:
     return numbered.select(*(numbered[f"c{df.columns.index(n)}"].alias(n) for n in names))
 
 
+def with_row_key(rows: DataFrame, *names: str) -> tuple[DataFrame, str]:
+    """``rows`` with a whole number as last column that is equal for rows equal in the columns ``names``, and its name."""
+    numbered = rows.toDF(*(f"c{i}" for i in range(len(rows.columns))))
+    taken = {c.lower() for c in rows.columns}
+    key = next(k for k in ("row_key", *(f"row_key_{i}" for i in range(len(taken) + 1))) if k not in taken)
+    return numbered.withColumn("key", F.xxhash64(*(f"c{rows.columns.index(n)}" for n in names))).toDF(*rows.columns, key), key
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text begins (with the end of the last); null is empty."""
     column = column.cast(pa.large_binary())

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from flowpulse.llm.decontamination import RADIUS, BenchmarkIndex, find_leaks
+from flowpulse.llm import decontamination
+from flowpulse.llm.decontamination import RADIUS, BenchmarkIndex, find_leaks, unsearched_items
 
 rng = random.Random(4)
 
@@ -57,3 +58,37 @@ def test_repeated_items_and_shared_preambles_are_found_with_a_changed_word(spark
     benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in find_leaks(texts, "doc_id", benchmark, "item_id").collect()}
     assert got == {(0, 0), (0, 1), (0, 2), (1, 3)}
+
+
+def changes(words):
+    """Made-up copies of a passage with some words replaced."""
+    size, new = len(words), prose(len(words))
+    cut, at = rng.randrange(size // 10, size // 5 + 1), rng.randrange(size - 4)
+    return [words[:size - cut] + new[:cut], words[:at] + new[:4] + words[at + 4:], words[:at] + new[:1] + words[at + 1:],
+            [new[k] if k in (at, size // 2) else w for k, w in enumerate(words)]]
+
+
+def cosine(one, two):
+    one, two = ({tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in (one, two))
+    return len(one & two) / (len(one) * len(two)) ** 0.5
+
+
+def test_changed_passages_are_found_however_the_benchmark_is_cut(spark, monkeypatch):
+    shared = prose(20)
+    items = [prose(rng.randrange(30, 70)) for _ in range(60)] + [shared + prose(20) for _ in range(60)]
+    rows = [(item, changed) for item, words in enumerate(items) for changed in changes(words) if cosine(words, changed) >= 0.8]
+    texts = spark.createDataFrame([(k, " ".join(prose(15) + changed + prose(15))) for k, (_, changed) in enumerate(rows)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    found = {tuple(r) for r in find_leaks(texts, "doc_id", benchmark, "item_id").collect()}
+    for first, last in ((0, 60), (60, 120)):
+        wanted = [(k, item) for k, (item, _) in enumerate(rows) if first <= item < last]
+        assert len({(r[0], r[1]) for r in found} & set(wanted)) >= 0.95 * len(wanted) > 50
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 40)
+    assert {tuple(r) for r in find_leaks(texts, "doc_id", benchmark, "item_id").collect()} == found
+
+
+def test_items_that_are_not_looked_for_are_listed(spark):
+    rows = [(1, "one two three four five"), (2, "one, two - three four"), (3, None), (None, "one two three four five"), (4, ""), (5, "é ü ß ñ 中")]
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    assert {(r.item_id, r.reason) for r in unsearched_items(items, "item_id").collect()} == {
+        (2, "too short"), (3, "no text"), (None, "no key"), (4, "too short")}
