@@ -1,7 +1,8 @@
 """From raw documents to token ids: known languages, no near copies, no repeated passages, no benchmark leaks.
 
 Each stage takes (spark, docs, folder of the tables) and returns what it keeps, with the columns of
-documents; the last returns token ids. Between stages the rows are written as Parquet, so a stage that
+documents; the last returns token ids. Rows are told apart by doc_id and text together, so neither missing nor
+repeated ids drop or keep a wrong one. Between stages the rows are written as Parquet, so a stage that
 fails or loses executors starts from what the one before it has finished.
 """
 
@@ -16,7 +17,7 @@ from flowpulse.llm.filters import without_keys
 from flowpulse.llm.languages import fit_languages, in_known_languages
 from flowpulse.llm.near_duplicates import one_of_each
 from flowpulse.llm.repeated_text import remove_repeats
-from flowpulse.llm.tables import read_corpus
+from flowpulse.llm.tables import read_corpus, with_row_key
 from flowpulse.session import new_run_dir
 
 
@@ -42,8 +43,9 @@ def no_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    leaks = find_leaks(docs, "doc_id", read_corpus(spark, folder, "benchmark"), "item_id")
-    return without_keys(docs, "doc_id", leaks.select(F.col("doc_id").alias("id")).distinct().checkpoint())
+    keyed, row = with_row_key(docs, "doc_id", "text")  # so that a leak doesn't take another text with the same doc_id along
+    leaks = find_leaks(keyed, row, read_corpus(spark, folder, "benchmark"), "item_id")
+    return without_keys(keyed, row, leaks.select(F.col(row).alias("id")).distinct().checkpoint()).drop(row)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
