@@ -307,21 +307,26 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
     work_dir(texts.sparkSession)
     described = describe_sets(texts, key, size, percent, frequent_shingles(pick(texts, "text"), size)).checkpoint()
     first = described.filter("shingles > 0").groupBy("set").agg(F.min("id").alias("id"))
-    classes = described.join(first, ["set", "id"]).dropDuplicates(["id"]).withColumn("label", F.col("id"))
-
-    entries = classes.select("id", F.explode("entries").alias("entry"))
-    pairs = candidates(meetings(entries, classes), percent).checkpoint()
-    checked = verified(pairs, texts, key, size, percent).checkpoint()
-    components = connected_components(checked.filter("linked"))
-
-    # Where a pair turned out not to be similar, it may have stood in for others that met with both: compare these too.
-    classes = classes.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "label", F.coalesce("component", "id")).withColumn("pattern", F.col("wide")).drop("component")
-    failed = checked.filter("not linked")
-    others = candidates(meetings(entries_of(classes, failed), classes), percent, every=True).join(pairs, ["a", "b"], "left_anti")
-    others = verified(others.checkpoint(), texts, key, size, percent).checkpoint()
-    if not others.filter("linked").isEmpty():
-        components = connected_components(checked.union(others).filter("linked"))
+    classes = described.join(first, ["set", "id"]).dropDuplicates(["id"])
+
+    # Where a pair turned out not to be similar, it may have stood in for others that met with both. So look
+    # again there: first with patterns that tell almost all sets apart, then at every pair not yet connected.
+    components = failed = checked = None
+    for pattern, every in (("pattern", False), ("wide", False), ("wide", True)):
+        labelled = classes.withColumn("pattern", F.col(pattern))
+        if failed is None:
+            labelled, entries = labelled.withColumn("label", F.col("id")), classes.select("id", F.explode("entries").alias("entry"))
+        else:
+            labelled = labelled.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id"))
+            entries = entries_of(classes, failed)
+        pairs = candidates(meetings(entries, labelled), percent, every).checkpoint()
+        found = verified(pairs, texts, key, size, percent).checkpoint()
+        checked = found if checked is None else checked.union(found)
+        if components is None or not found.filter("linked").isEmpty():
+            components = connected_components(checked.filter("linked"))
+        failed = found.filter("not linked")
+        if failed.isEmpty():
+            break
 
     named = first.join(components, first["id"] == components["node"], "left").select(
         "set", F.coalesce("component", "id").alias("component"))
