@@ -13,11 +13,11 @@ is linked with few others, enough to connect the group, so the work doesn't grow
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowpulse.llm.components import connected_components
@@ -152,8 +152,8 @@ def similar(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     return (100 + percent) * shared >= percent * sizes
 
 
-def describe_sets(texts: DataFrame, key: str, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``id``, number of shingles, ``set`` (equal for equal sets), bit pattern and index entries of every row."""
+def describe_sets(rows: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """``id``, ``key``, number of shingles, ``set`` (equal for equal sets), bit pattern and index entries of every row."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column("text"), size))
@@ -161,29 +161,46 @@ def describe_sets(texts: DataFrame, key: str, size: int, percent: int, frequent:
             entries = [index_entries(s, frequent, percent).view(np.int64) for s in sets]
             ends = np.cumsum([0, *map(len, entries)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()),
-                 pa.array([bit_pattern(s) for s in sets], pa.binary()), pa.array([bit_pattern(s, WIDER) for s in sets], pa.binary()),
+                [batch.column("id"), batch.column("key"), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()),
+                 pa.array([bit_pattern(s) for s in sets], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(entries), pa.int64()))],
-                ["id", "shingles", "set", "pattern", "wide", "entries"])
+                ["id", "key", "shingles", "set", "pattern", "entries"])
 
-    return pick(texts, key, "text").withColumn(key, F.col(key).cast("long")).mapInArrow(
-        described, "id long, shingles long, set binary, pattern binary, wide binary, entries array<long>")
+    return rows.mapInArrow(described, "id long, key long, shingles long, set binary, pattern binary, entries array<long>")
 
 
-def meetings(entries: DataFrame, classes: DataFrame) -> DataFrame:
+def under_entries(classes: DataFrame, entries: DataFrame) -> DataFrame:
+    """``id`` and ``entry`` of all documents under some index entries, with the other columns of ``entries``.
+
+    Most documents' other entries are dropped by a filter before the shuffle.
+    """
+    wanted = membership_filter(entries, "entry")
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = np.repeat(batch.column("id").to_numpy(), batch.column("entries").value_lengths().to_numpy())
+            own = batch.column("entries").flatten().to_numpy()
+            kept = passes(wanted, own)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(own[kept])], ["id", "entry"])
+
+    return classes.select("id", "entries").mapInArrow(chosen, "id long, entry long").join(entries, "entry")
+
+
+def meetings(entries: DataFrame, classes: DataFrame, labelled: DataFrame) -> DataFrame:
     """A row for each index entry (in blocks, if it has many documents) and document, where two or more meet.
 
-    Similar documents meet under many entries. The entries of a small group have the same ``place``, to
-    be compared in one task; those of a large one are spread.
+    ``entries`` has ``id`` and ``entry``; ``labelled`` has what the comparison needs of each document. Similar
+    documents meet under many entries. The entries of a small group have the same ``place``, to be compared
+    in one task; those of a large one are spread.
     """
-    shared = entries.groupBy("entry").agg(F.count("*").alias("count"), F.min("id").alias("least")).filter("count > 1")
+    shared = entries.groupBy("entry").agg(F.count("*").alias("count"), F.min("id").alias("least")).filter("count > 1").checkpoint()
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    return (entries.join(shared, "entry").withColumn("own", own)
+    return (under_entries(classes, shared).withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("place", F.xxhash64("least", F.pmod("entry", F.ceil(F.col("count") / SPREAD))))
             .select("id", "entry", "place", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-            .join(classes.select("id", "shingles", "pattern", "label"), "id"))
+            .join(labelled.select("id", "shingles", "pattern", "label"), "id"))
 
 
 def connecting(ids: np.ndarray, sizes: np.ndarray, patterns: Patterns, labels: np.ndarray,
@@ -250,37 +267,37 @@ def candidates(met: DataFrame, percent: int, every: bool = False) -> DataFrame:
             .mapInArrow(paired, "a long, b long").filter("a < b").distinct())
 
 
-def entries_of(classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``id`` and ``entry`` of all documents under the index entries that both documents of one of ``pairs`` have."""
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id")).join(classes.select("id", "entries"), "id")
-    both = ends.groupBy("a", "b").agg(F.min_by("entries", "id").alias("one"), F.max_by("entries", "id").alias("two"))
-    own = both.select(F.explode(F.array_intersect("one", "two")).alias("entry")).distinct().checkpoint()
-    wanted = membership_filter(own, "entry")
+def common_entries(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The index entries that both documents of one of ``pairs`` have."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    both = with_ids(classes.select("id", "entries"), ends).join(ends, "id").groupBy("a", "b").agg(
+        F.min_by("entries", "id").alias("one"), F.max_by("entries", "id").alias("two"))
+    return both.select(F.explode(F.array_intersect("one", "two")).alias("entry")).distinct()
+
+
+def with_ids(rows: DataFrame, some: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is in ``some``, and a few others; the rest is dropped without a shuffle."""
+    wanted = membership_filter(some.select(F.xxhash64("id").alias("hash")), "hash")
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = np.repeat(batch.column("id").to_numpy(), batch.column("entries").value_lengths().to_numpy())
-            entries = batch.column("entries").flatten().to_numpy()
-            kept = passes(wanted, entries)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(entries[kept])], ["id", "entry"])
+            yield batch.filter(pa.array(passes(wanted, batch.column("hash").to_numpy()))).drop_columns("hash")
 
-    return classes.select("id", "entries").mapInArrow(chosen, "id long, entry long").join(own, "entry", "left_semi")
+    return rows.withColumn("hash", F.xxhash64("id")).mapInArrow(chosen, rows.schema)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, key: str, size: int, percent: int) -> DataFrame:
-    """The pairs with ``linked``: whether the whole sets of shingles are similar enough."""
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    wanted = membership_filter(ends.select(F.xxhash64("id").alias("hash")), "hash")
-    rows = (pick(texts, key, "text").select(F.col(key).cast("long").alias("id"), "text")
-            .withColumn("hash", F.xxhash64("id")))
+def per_set(rows: DataFrame, size: int, value: Callable[[np.ndarray], bytes], name: str) -> DataFrame:
+    """``id`` and a value of every row's set of shingles."""
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            values = [value(s) for s in shingle_sets(batch.column("text"), size)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values, pa.binary())], ["id", name])
+
+    return rows.select("id", "text").mapInArrow(described, f"id long, {name} binary")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            some = batch.filter(pa.array(passes(wanted, batch.column("hash").to_numpy())))
-            for part in small_batches(iter([some])):
-                found = [s.tobytes() for s in shingle_sets(part.column("text"), size)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.binary())], ["id", "found"])
 
+def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs with ``linked``: whether the whole sets of shingles are similar enough."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -289,9 +306,9 @@ def verified(pairs: DataFrame, texts: DataFrame, key: str, size: int, percent: i
                 linked.append(bool(similar(len(hashes) - len(np.unique(hashes)), len(hashes), percent)))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
-    return (ends.join(rows.filter("id is not null").mapInArrow(sets, "id long, found binary"), "id").groupBy("a", "b")
-            .agg(F.max(F.when(F.col("id") == F.col("a"), F.col("found"))).alias("one"),
-                 F.max(F.when(F.col("id") == F.col("b"), F.col("found"))).alias("two"))
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    sets = per_set(with_ids(rows.select("id", "text"), ends), size, np.ndarray.tobytes, "found")
+    return (ends.join(sets, "id").groupBy("a", "b").agg(F.min_by("found", "id").alias("one"), F.max_by("found", "id").alias("two"))
             .mapInArrow(compared, "a long, b long, linked boolean"))
 
 
@@ -301,26 +318,30 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
     ``shingles`` is the number of different runs of ``size`` words, ASCII letters in lower case. Two
     documents are linked if the shingles that they share are ``percent`` (over 50) or more of all that
     they have. ``component`` is the smallest key among the documents reachable by links. A text without
-    words, or null, has no shingles and is linked with none. A row without a key has a component only
-    through an equal set. Keys should be unique; of rows that repeat one, one set is compared.
+    words, or null, has no shingles and is linked with none. Rows that repeat a key are compared one by one;
+    rows without a key are compared too, and ``component`` passes over them. Texts of any length are compared whole.
     """
     work_dir(texts.sparkSession)
-    described = describe_sets(texts, key, size, percent, frequent_shingles(pick(texts, "text"), size)).checkpoint()
-    first = described.filter("shingles > 0").groupBy("set").agg(F.min("id").alias("id"))
-    classes = described.join(first, ["set", "id"]).dropDuplicates(["id"])
+    keyed, row = with_row_key(pick(texts, key, "text"), key, "text")
+    rows = keyed.select(F.col(row).alias("id"), F.col(key).cast("long").alias("key"), "text")
+    described = describe_sets(rows, size, percent, frequent_shingles(rows, size)).checkpoint()
+    least = Window.partitionBy("set").orderBy("id")
+    classes = (described.filter("shingles > 0").withColumn("nth", F.row_number().over(least)).filter("nth = 1")
+               .select("set", "id", "shingles", "pattern", "entries").checkpoint())
 
     # Where a pair turned out not to be similar, it may have stood in for others that met with both. So look
     # again there: first with patterns that tell almost all sets apart, then at every pair not yet connected.
     components = failed = checked = None
-    for pattern, every in (("pattern", False), ("wide", False), ("wide", True)):
-        labelled = classes.withColumn("pattern", F.col(pattern))
+    for wider, every in ((False, False), (True, False), (True, True)):
         if failed is None:
-            labelled, entries = labelled.withColumn("label", F.col("id")), classes.select("id", F.explode("entries").alias("entry"))
+            labelled, entries = classes.withColumn("label", F.col("id")), classes.select("id", F.explode("entries").alias("entry"))
         else:
-            labelled = labelled.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id"))
-            entries = entries_of(classes, failed)
-        pairs = candidates(meetings(entries, labelled), percent, every).checkpoint()
-        found = verified(pairs, texts, key, size, percent).checkpoint()
+            entries = under_entries(classes, common_entries(classes, failed).checkpoint()).checkpoint()
+            patterns = per_set(with_ids(rows, entries), size, lambda found: bit_pattern(found, WIDER), "pattern").dropDuplicates(["id"])
+            labelled = (with_ids(classes.select("id", "shingles"), entries).join(patterns, "id")
+                        .join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id")))
+        pairs = candidates(meetings(entries, classes, labelled), percent, every).checkpoint()
+        found = verified(pairs, rows, size, percent).checkpoint()
         checked = found if checked is None else checked.union(found)
         if components is None or not found.filter("linked").isEmpty():
             components = connected_components(checked.filter("linked"))
@@ -328,10 +349,13 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
         if failed.isEmpty():
             break
 
-    named = first.join(components, first["id"] == components["node"], "left").select(
-        "set", F.coalesce("component", "id").alias("component"))
-    return described.join(named, "set", "left").select(
-        F.col("id").alias(key), "shingles", F.coalesce("component", "id").alias("component"))
+    # A component is named by the smallest key of all its rows.
+    sets = (described.groupBy("set").agg(F.min("key").alias("key")).join(classes.select("set", "id"), "set")
+            .join(components, F.col("id") == F.col("node"), "left").select("set", "key", F.coalesce("component", "id").alias("component")))
+    names = sets.groupBy("component").agg(F.min("key").alias("name"))
+    named = sets.join(names, "component").select("set", "name")
+    return described.select("set", "key", "shingles").join(named, "set", "left").select(
+        F.col("key").alias(key), "shingles", F.coalesce("name", "key").alias("component"))
 
 
 def one_of_each(texts: DataFrame, key: str, size: int = 5, percent: int = 80) -> DataFrame:
