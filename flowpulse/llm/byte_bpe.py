@@ -151,12 +151,12 @@ def byte_bpe(path: str) -> ByteBPE:
     return ByteBPE(path)
 
 
-def encode_texts(texts: DataFrame, key: str, folder: str | None = None, ranks: str = RANKS) -> DataFrame:
+def encode_texts(texts: DataFrame, key: str, folder: str | None = None, ranks: str = RANKS, decode: bool = False) -> DataFrame:
     """``key`` and ``ids`` of every row's ``text``: its token ids as little-endian unsigned 32-bit integers.
 
     Special tokens' strings are ordinary text. A null text has no ids, as an empty one; repeated rows
     are encoded one by one. ``folder`` holds the rank file on every executor; by default TOKENIZER_DIR
-    names it there.
+    names it there. With ``decode``, ``decoded`` has the bytes that the ids stand for, as ``decode_ids`` gives them.
     """
     rows = pick(texts, key, "text")
 
@@ -164,9 +164,10 @@ def encode_texts(texts: DataFrame, key: str, folder: str | None = None, ranks: s
         bpe = byte_bpe(os.path.join(folder or os.environ["TOKENIZER_DIR"], ranks))
         for batch in small_batches(batches):
             ids = bpe.encode([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], [key, "ids"])
+            columns = {key: batch.column(0), "ids": pa.array(ids, pa.binary())}
+            yield pa.RecordBatch.from_pydict(columns | ({"decoded": pa.array([bpe.decode(i) for i in ids], pa.binary())} if decode else {}))
 
-    return rows.mapInArrow(encoded, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(encoded, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids binary" + ", decoded binary" * decode)
 
 
 def decode_ids(tokens: DataFrame, key: str, folder: str | None = None, ranks: str = RANKS) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowpulse.llm.components import connected_components
@@ -147,7 +147,7 @@ class Patterns:
         return differing
 
 
-def similar(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+def similar(shared: np.ndarray | Column, sizes: np.ndarray | Column, percent: int) -> np.ndarray | Column:
     """Whether ``shared`` shingles are ``percent`` of the union of two sets with ``sizes`` shingles together."""
     return (100 + percent) * shared >= percent * sizes
 
@@ -286,30 +286,24 @@ def with_ids(rows: DataFrame, some: DataFrame) -> DataFrame:
     return rows.withColumn("hash", F.xxhash64("id")).mapInArrow(chosen, rows.schema)
 
 
-def per_set(rows: DataFrame, size: int, value: Callable[[np.ndarray], bytes], name: str) -> DataFrame:
-    """``id`` and a value of every row's set of shingles."""
+def per_set(rows: DataFrame, size: int, value: Callable[[np.ndarray], bytes | np.ndarray], kind: str) -> DataFrame:
+    """``id`` and a ``value`` of every row's set of shingles, of the SQL type ``kind``."""
+    arrow = {"binary": pa.binary(), "array<long>": pa.list_(pa.int64())}[kind]
+
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             values = [value(s) for s in shingle_sets(batch.column("text"), size)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values, pa.binary())], ["id", name])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values, arrow)], ["id", "value"])
 
-    return rows.select("id", "text").mapInArrow(described, f"id long, {name} binary")
+    return rows.select("id", "text").mapInArrow(described, f"id long, value {kind}")
 
 
 def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs with ``linked``: whether the whole sets of shingles are similar enough."""
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for one, two in zip(batch.column("one"), batch.column("two")):
-                hashes = np.frombuffer(one.as_py() + two.as_py(), np.uint64)
-                linked.append(bool(similar(len(hashes) - len(np.unique(hashes)), len(hashes), percent)))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
-
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    sets = per_set(with_ids(rows.select("id", "text"), ends), size, np.ndarray.tobytes, "found")
-    return (ends.join(sets, "id").groupBy("a", "b").agg(F.min_by("found", "id").alias("one"), F.max_by("found", "id").alias("two"))
-            .mapInArrow(compared, "a long, b long, linked boolean"))
+    sets = per_set(with_ids(rows.select("id", "text"), ends), size, lambda found: found.view(np.int64), "array<long>")
+    both = ends.join(sets, "id").groupBy("a", "b").agg(F.min_by("value", "id").alias("one"), F.max_by("value", "id").alias("two"))
+    return both.select("a", "b", similar(F.size(F.array_intersect("one", "two")), F.size("one") + F.size("two"), percent).alias("linked"))
 
 
 def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80) -> DataFrame:
@@ -337,7 +331,7 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
             labelled, entries = classes.withColumn("label", F.col("id")), classes.select("id", F.explode("entries").alias("entry"))
         else:
             entries = under_entries(classes, common_entries(classes, failed).checkpoint()).checkpoint()
-            patterns = per_set(with_ids(rows, entries), size, lambda found: bit_pattern(found, WIDER), "pattern").dropDuplicates(["id"])
+            patterns = per_set(with_ids(rows, entries), size, lambda found: bit_pattern(found, WIDER), "binary").toDF("id", "pattern").dropDuplicates(["id"])
             labelled = (with_ids(classes.select("id", "shingles"), entries).join(patterns, "id")
                         .join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id")))
         pairs = candidates(meetings(entries, classes, labelled), percent, every).checkpoint()
