@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowpulse.llm.byte_bpe import decode_ids, encode_texts
+from flowpulse.llm.byte_bpe import encode_texts
 from flowpulse.llm.decontamination import find_leaks
 from flowpulse.llm.filters import without_keys
 from flowpulse.llm.languages import fit_languages, in_known_languages
@@ -50,7 +50,7 @@ def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, ids and their number, with the number of bytes that they decode to."""
-    return decode_ids(encode_texts(docs, "doc_id"), "doc_id").select(
+    return encode_texts(docs, "doc_id", decode=True).select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.octet_length("decoded").alias("n_bytes"))
 
 
