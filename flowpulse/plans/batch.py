@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowpulse.functions.columns import DEFAULT_AS_OF, DEFAULT_BASE_URL, DEFAULT_RECIPIENTS
 from flowpulse.operators import (
-    alert_times, alerts, catalog, durations, failures, history, jobs, landing, models, quality, recovery, reports, runs,
+    alert_times, alerts, catalog, cofailures, durations, failures, history, jobs, landing, models, quality, recovery, reports, runs,
     tasks, timing,
 )
 from flowpulse.session import ensure_utc
@@ -228,6 +228,11 @@ def top_failing_tasks(spark, folder):
     return failures.top_failing_tasks(*load_tables(spark, folder, "task_failures"))
 
 
+def tasks_failing_together(spark, folder, min_runs=3, min_percent=1):
+    """Groups of tasks that keep failing in the same runs, which points to a shared cause."""
+    return cofailures.tasks_failing_together(*load_tables(spark, folder, "task_failures"), min_runs, min_percent)
+
+
 def run_state_mismatch(spark, folder):
     """Runs whose final state disagrees with their tasks' states."""
     return quality.run_state_mismatch(*load_tables(spark, folder, "dag_runs", "task_instances"))
