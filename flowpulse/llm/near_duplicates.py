@@ -186,17 +186,17 @@ def under_entries(classes: DataFrame, entries: DataFrame) -> DataFrame:
     return classes.select("id", "entries").mapInArrow(chosen, "id long, entry long").join(entries, "entry")
 
 
-def meetings(entries: DataFrame, classes: DataFrame, labelled: DataFrame) -> DataFrame:
+def meetings(entries: DataFrame, labelled: DataFrame) -> DataFrame:
     """A row for each index entry (in blocks, if it has many documents) and document, where two or more meet.
 
     ``entries`` has ``id`` and ``entry``; ``labelled`` has what the comparison needs of each document. Similar
     documents meet under many entries. The entries of a small group have the same ``place``, to be compared
     in one task; those of a large one are spread.
     """
-    shared = entries.groupBy("entry").agg(F.count("*").alias("count"), F.min("id").alias("least")).filter("count > 1").checkpoint()
+    shared = entries.groupBy("entry").agg(F.count("*").alias("count"), F.min("id").alias("least")).filter("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    return (under_entries(classes, shared).withColumn("own", own)
+    return (entries.join(shared, "entry").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("place", F.xxhash64("least", F.pmod("entry", F.ceil(F.col("count") / SPREAD))))
             .select("id", "entry", "place", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
@@ -334,7 +334,7 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
             patterns = per_set(with_ids(rows, entries), size, lambda found: bit_pattern(found, WIDER), "binary").toDF("id", "pattern").dropDuplicates(["id"])
             labelled = (with_ids(classes.select("id", "shingles"), entries).join(patterns, "id")
                         .join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id")))
-        pairs = candidates(meetings(entries, classes, labelled), percent, every).checkpoint()
+        pairs = candidates(meetings(entries, labelled), percent, every).checkpoint()
         found = verified(pairs, rows, size, percent).checkpoint()
         checked = found if checked is None else checked.union(found)
         if components is None or not found.filter("linked").isEmpty():
