@@ -286,22 +286,24 @@ def with_ids(rows: DataFrame, some: DataFrame) -> DataFrame:
     return rows.withColumn("hash", F.xxhash64("id")).mapInArrow(chosen, rows.schema)
 
 
-def per_set(rows: DataFrame, size: int, value: Callable[[np.ndarray], bytes | np.ndarray], kind: str) -> DataFrame:
-    """``id`` and a ``value`` of every row's set of shingles, of the SQL type ``kind``."""
+def per_set(rows: DataFrame, some: DataFrame, size: int, value: Callable[[np.ndarray], bytes | np.ndarray], kind: str) -> DataFrame:
+    """``id`` and a ``value``, of the SQL type ``kind``, of the set of shingles of each row whose ``id`` is in ``some``, and of a few others."""
+    wanted = membership_filter(some.select(F.xxhash64("id").alias("hash")), "hash")
     arrow = {"binary": pa.binary(), "array<long>": pa.list_(pa.int64())}[kind]
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        chosen = (batch.filter(pa.array(passes(wanted, batch.column("hash").to_numpy()))) for batch in batches)
+        for batch in small_batches(chosen):
             values = [value(s) for s in shingle_sets(batch.column("text"), size)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values, arrow)], ["id", "value"])
 
-    return rows.select("id", "text").mapInArrow(described, f"id long, value {kind}")
+    return rows.select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(described, f"id long, value {kind}")
 
 
 def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs with ``linked``: whether the whole sets of shingles are similar enough."""
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    sets = per_set(with_ids(rows.select("id", "text"), ends), size, lambda found: found.view(np.int64), "array<long>")
+    sets = per_set(rows, ends, size, lambda found: found.view(np.int64), "array<long>")
     both = ends.join(sets, "id").groupBy("a", "b").agg(F.min_by("value", "id").alias("one"), F.max_by("value", "id").alias("two"))
     return both.select("a", "b", similar(F.size(F.array_intersect("one", "two")), F.size("one") + F.size("two"), percent).alias("linked"))
 
@@ -331,7 +333,7 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
             labelled, entries = classes.withColumn("label", F.col("id")), classes.select("id", F.explode("entries").alias("entry"))
         else:
             entries = under_entries(classes, common_entries(classes, failed).checkpoint()).checkpoint()
-            patterns = per_set(with_ids(rows, entries), size, lambda found: bit_pattern(found, WIDER), "binary").toDF("id", "pattern").dropDuplicates(["id"])
+            patterns = per_set(rows, entries, size, lambda found: bit_pattern(found, WIDER), "binary").toDF("id", "pattern").dropDuplicates(["id"])
             labelled = (with_ids(classes.select("id", "shingles"), entries).join(patterns, "id")
                         .join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id")))
         pairs = candidates(meetings(entries, labelled), percent, every).checkpoint()
