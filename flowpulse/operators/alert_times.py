@@ -44,6 +44,10 @@ class Passes:
     def time(self, number: str) -> Column:
         return F.timestamp_add("MINUTE", F.col(number) * self.minutes, ts_lit(self.first))
 
+    def each(self, spans: DataFrame, changes: DataFrame) -> DataFrame:
+        """``spans`` with a row for every pass from ``begin`` to ``end``, both included, as ``begin``."""
+        return spans.withColumn("begin", F.explode(F.sequence("begin", "end")))
+
 
 def current_during(changes: DataFrame, key, passes: Passes) -> DataFrame:
     """The changes that are some pass's current row of their key, with the passes ``begin`` to ``end`` (not included) that see it so.
@@ -75,8 +79,7 @@ def newest_runs(runs: DataFrame, passes: Passes) -> DataFrame:
     date, none = F.col("execution_date"), F.lit(None).cast("timestamp_ntz")
     lasting = runs.select("dag_id", "begin", date.alias("latest"), F.when(~F.col("retyped") & ~backfill, date).alias("scheduled"), none.alias("briefly"))
     # A run that turns into a backfill, or was one, counts pass by pass.
-    brief = (runs.where(F.col("retyped") & ~backfill)
-             .select("dag_id", "end", date.alias("date"), F.explode(F.sequence("begin", "end")).alias("begin"))
+    brief = (passes.each(runs.where(F.col("retyped") & ~backfill).select("dag_id", "begin", "end", date.alias("date")), runs)
              .select("dag_id", "begin", none, none, F.when(F.col("begin") < F.col("end"), F.col("date"))))
     by_pass = lasting.union(brief).groupBy("dag_id", "begin").agg(*(F.max(c).alias(c) for c in ("latest", "scheduled", "briefly")))
 

@@ -65,6 +65,23 @@ def unfinished_tasks(tasks: DataFrame, exclude=(STATUS_CHECK_TASK,)) -> DataFram
     return tasks.where(F.col("end_date").isNull() & ~F.col("task_id").isin(*exclude))
 
 
+def late_task_starts(task_instances: DataFrame, last_orders: DataFrame, max_gap_minutes: int = 5) -> DataFrame:
+    """Succeeded tasks whose next task started too late or has not started, with the time it was due at.
+
+    ``last_orders`` gives each DAG's greatest ``task_order`` as ``last_order``; no task follows that one. A next
+    task that gave up because of a failure before it isn't expected to start.
+    """
+    due = F.timestamp_add("MINUTE", F.lit(max_gap_minutes), F.col("end_date"))
+    done = (current_tasks(task_instances).where((norm_state() == "success") & F.col("end_date").isNotNull())
+            .select(*RUN, "task_order", F.col("task_id").alias("previous_task_id"), due.alias("due_at")))
+    following = task_instances.groupBy(*RUN, (F.col("task_order") - 1).alias("task_order")).agg(
+        F.min("start_date").alias("started_at"), F.max(norm_state() == "upstream_failed").alias("given_up"))
+    late = F.col("started_at").isNull() | (F.col("started_at") > F.col("due_at"))
+    return (done.join(following, [*RUN, "task_order"], "left").where(late & ~F.coalesce("given_up", F.lit(False)))
+            .join(last_orders.select("dag_id", "last_order"), "dag_id").where("task_order < last_order")
+            .select(*RUN, "previous_task_id", "due_at", "started_at"))
+
+
 def unfinished_task_runs(task_instances: DataFrame, exclude=(STATUS_CHECK_TASK,)) -> DataFrame:
     """Runs with current task instances that have no end, apart from ``exclude``."""
     return (unfinished_tasks(current_tasks(task_instances), exclude)
@@ -484,3 +501,19 @@ FROM t n JOIN t p ON p.dag_id = n.dag_id AND p.execution_date = n.execution_date
 LEFT JOIN task_config c ON c.dag_id = n.dag_id AND c.task_id = n.task_id
 WHERE n.start_date IS NOT NULL AND p.end_date IS NOT NULL AND lower(trim(p.state)) IN ('up_for_retry', 'failed')
 """
+
+LATE_TASK_STARTS_SQL = """
+WITH done AS (
+  SELECT dag_id, execution_date, task_id AS previous_task_id, task_order, end_date + INTERVAL 5 MINUTE AS due_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY dag_id, execution_date, task_id ORDER BY change_id DESC) AS rn FROM task_instances)
+  WHERE rn = 1 AND lower(trim(state)) = 'success' AND end_date IS NOT NULL),
+following AS (
+  SELECT d.dag_id, d.execution_date, d.previous_task_id, d.due_at, min(n.start_date) AS started_at,
+         coalesce(bool_or(lower(trim(n.state)) = 'upstream_failed'), false) AS given_up
+  FROM done d LEFT JOIN task_instances n
+    ON n.dag_id = d.dag_id AND n.execution_date = d.execution_date AND n.task_order = d.task_order + 1
+  WHERE d.task_order < (SELECT max(task_order) FROM task_instances a WHERE a.dag_id = d.dag_id)
+  GROUP BY ALL)
+SELECT dag_id, execution_date, previous_task_id, due_at, started_at FROM following
+WHERE (started_at IS NULL OR started_at > due_at) AND NOT given_up AND due_at < (SELECT max(landed_at) FROM task_instances)
+"""

@@ -285,6 +285,12 @@ def tasks_from_payloads(spark, folder):
     return payloads.tasks_from_payloads(*load_tables(spark, folder, "task_payloads")).drop("end_text")
 
 
+def payload_fields(spark, folder):
+    """Every field that the API responses carry, by type, with how often and when it was seen."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    return payloads.payload_fields(*load_tables(spark, folder, "run_payloads", "task_payloads"))
+
+
 def payload_fetch_health(spark, folder):
     """Fetches, failed statuses, unreadable and usable bodies per source and day."""
     return payloads.payload_fetch_health(*load_tables(spark, folder, "run_payloads", "task_payloads"))

@@ -16,7 +16,7 @@ from flowpulse.functions.columns import DEFAULT_AS_OF
 from flowpulse.operators.current import RUN_KEY, TASK_KEY
 from flowpulse.session import ensure_utc, new_run_dir
 from flowpulse.sources.tables import read_landed, stream_table
-from flowpulse.streaming import changes, history, monitor, upsert
+from flowpulse.streaming import changes, history, monitor, outbox, overdue, upsert
 from flowpulse.streaming.storage import read_parquet_if_exists
 
 
@@ -94,3 +94,22 @@ def monitor_stream(spark, folder, as_of=DEFAULT_AS_OF, run_dir=None):
                                       dag_config, f"{run_dir}/state", f"{run_dir}/outbox",
                                       f"{run_dir}/checkpoint", as_of))
     return monitor.read_outbox(spark, f"{run_dir}/outbox", f"{run_dir}/state")
+
+
+def overdue_alerts_stream(spark, folder, run_dir=None, max_files_per_trigger=None):
+    """Deadline and overrun alerts, each sent when it falls due; returns the outbox."""
+    ensure_utc(spark)
+    run_dir = run_dir or new_run_dir(spark, "overdue_alerts")
+    run_changes, task_changes = (stream_table(spark, folder, n, max_files_per_trigger) for n in ("dag_runs", "task_instances"))
+    _run(overdue.start_overdue_alerts(run_changes, task_changes, read_landed(spark, folder, "dag_config"), f"{run_dir}/outbox",
+                                      f"{run_dir}/state", f"{run_dir}/checkpoint"))
+    return outbox.read_sent(spark, f"{run_dir}/outbox", f"{run_dir}/state", overdue.OVERDUE_ALERTS)
+
+
+def late_task_starts_stream(spark, folder, max_gap_minutes=5, run_dir=None, max_files_per_trigger=None):
+    """Tasks that didn't start in time after the one before them, also if they never start; returns the outbox."""
+    ensure_utc(spark)
+    run_dir = run_dir or new_run_dir(spark, "late_task_starts")
+    _run(overdue.start_late_task_starts(stream_table(spark, folder, "task_instances", max_files_per_trigger), f"{run_dir}/outbox",
+                                        f"{run_dir}/state", f"{run_dir}/checkpoint", max_gap_minutes))
+    return outbox.read_sent(spark, f"{run_dir}/outbox", f"{run_dir}/state", overdue.LATE_STARTS)
