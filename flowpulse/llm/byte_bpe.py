@@ -4,6 +4,8 @@ The split pattern cuts a text into pieces. Pieces that a worker hasn't met yet a
 into padded matrices, one piece a row. In each round every row merges its leftmost pair of lowest
 rank; the columns behind it move up, and rows without a further pair leave the matrix. Ranks of pairs
 come from a hash table in two numpy arrays, so a round is a few array operations for all rows.
+A long piece is a matrix of its own, in which a round merges all pairs of lowest rank that would come next
+one after the other, so that its time doesn't grow with the square of its length.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED_PIECES = 400_000
 #: Cells of a matrix; more rows of a length go into further matrices.
 MATRIX_CELLS = 1 << 20
+#: Bytes from which a piece is merged by itself.
+LONG_PIECE = 1024
 NO_PAIR = np.int32(2**31 - 1)
 
 
@@ -97,6 +101,8 @@ class ByteBPE:
             raw = piece.encode()
             if raw in self.ranks:
                 self.seen[piece] = self.ranks[raw].to_bytes(4, "little")
+            elif len(raw) >= LONG_PIECE:
+                self.seen[piece] = self.merge_long(raw)
             else:
                 by_width.setdefault(len(raw) if len(raw) < 16 else 1 << len(raw).bit_length(), []).append((piece, raw))
         for width, rows in by_width.items():
@@ -138,6 +144,30 @@ class ByteBPE:
             ranks[every, before] = np.where(at > 0, self.pairs.find(ids[every, before], best), ranks[every, before])
         return done
 
+    def merge_long(self, raw: bytes) -> bytes:
+        """The ids of one piece. Pairs of lowest rank merge from left to right, up to the first that makes a pair of lower rank."""
+        ids = self.single[np.frombuffer(raw, np.uint8)]
+        ranks = np.append(self.pairs.find(ids[:-1], ids[1:]), NO_PAIR)
+        while (best := ranks.min()) != NO_PAIR:
+            at = np.flatnonzero(ranks == best)
+            # In an unbroken row of such pairs, every other one loses its left side to the pair before it.
+            opens = np.diff(at, prepend=-2) != 1
+            at = at[(at - at[opens][np.cumsum(opens) - 1]) % 2 == 0]
+            before = np.where(at > 0, ids[at - 1], -1)
+            before[1:][np.diff(at) == 2] = best
+            behind = np.where(at + 2 < len(ids), ids[np.minimum(at + 2, len(ids) - 1)], -1)
+            merged = np.full(len(at), best)
+            lower = np.minimum(self.pairs.find(before, merged), self.pairs.find(merged, behind)) < best
+            if lower.any():
+                at = at[:lower.argmax() + 1]
+            ids[at] = best
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at + 1)
+            at = at - np.arange(len(at))
+            for left in (at[at > 0] - 1, at):
+                right = np.minimum(left + 1, len(ids) - 1)
+                ranks[left] = np.where(right > left, self.pairs.find(ids[left], ids[right]), NO_PAIR)
+        return ids.astype("<u4").tobytes()
+
     @staticmethod
     def close_up(cells: np.ndarray, at: np.ndarray, blank: int) -> np.ndarray:
         """Remove the cell behind ``at`` from each row and pad the end."""

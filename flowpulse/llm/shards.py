@@ -28,9 +28,9 @@ def shard_by_bytes(rows: DataFrame, shards: int, size: Column) -> DataFrame:
     The rows are written to the checkpoint folder once, so that a recomputed task numbers them alike.
     """
     work_dir(rows.sparkSession)
-    kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
-    placed = rows.select(F.struct(*(rows[c] for c in kept)).alias("row"),
-                         F.coalesce(size.cast("long"), F.lit(0)).alias("bytes"),
+    numbered = rows.select("*", size.cast("long")).toDF(*(f"c{i}" for i in range(len(rows.columns))), "bytes")
+    kept = [F.col(f"c{i}").alias(c) for i, c in enumerate(rows.columns) if c.lower() not in ("shard", "slot")]
+    placed = numbered.select(F.struct(*kept).alias("row"), F.coalesce("bytes", F.lit(0)).alias("bytes"),
                          F.monotonically_increasing_id().alias("place")).checkpoint()
     placed = placed.withColumn("part", F.shiftright("place", 33))
 

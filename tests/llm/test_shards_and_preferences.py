@@ -26,6 +26,13 @@ def test_one_huge_row_null_sizes_and_no_rows(spark):
     assert [r.shard for r in shard_by_bytes(rows.filter("size is null"), 3, F.col("size")).collect()] == [0]
 
 
+def test_columns_that_differ_in_case(spark):
+    rows = spark.createDataFrame([("a", "b", 1), ("c", None, 1)], "text string, note string, size long").toDF("text", "TEXT", "size")
+    got = shard_by_bytes(rows, 2, F.col("size"))
+    assert got.columns == ["text", "TEXT", "size", "shard", "slot"]
+    assert sorted(map(tuple, got.collect()), key=str) == [("a", "b", 1, 0, 0), ("c", None, 1, 1, 0)]
+
+
 def text(pieces, trained=None):
     return "".join(p.text for p in pieces if trained in (None, p.train))
 

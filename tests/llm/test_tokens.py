@@ -40,6 +40,20 @@ def test_ids_are_the_library_s_and_decode_to_the_text():
         assert bpe.decode(ids).decode() == text
 
 
+def test_long_pieces():
+    """Made-up texts without a space, merged by themselves and, where short enough, also in a matrix."""
+    path, rng = os.path.join(FOLDER, RANKS), random.Random(3)
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
+    library, bpe = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), ByteBPE(path)
+    for letters in ("a", "ab", "etaoinshrdlu", "abcdefghijklmnopqrstuvwxyz", "日本語文字列的中国人是不了在有我", "éüñßøåабвгд", "=-", "0123456789"):
+        for count in (1, 2, 3, 10, 50, 51, 400, 6000):
+            text = "".join(rng.choice(letters) for _ in range(count))
+            ids = bpe.merge_long(text.encode())
+            assert [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)] == library.encode_ordinary(text), text[:50]
+            if count <= 400:
+                assert bpe.merge([text.encode()], len(text.encode())) == [ids]
+
+
 @pytest.fixture()
 def odd_rows(spark):
     """Null, empty and repeated rows, with a column that differs from text in case only."""
