@@ -27,6 +27,8 @@ from flowpulse.session import new_run_dir
 
 #: Bytes of text whose documents make one shard; a longer text is a shard of its own.
 SHARD_BYTES = 8 << 20
+#: Shards in one file. Parquet is written and read many rows at a time, whatever their size.
+SHARDS_IN_FILE = 2
 #: Bytes of text for each bucket of the dictionary, and the most buckets. One bucket's words are in memory at a time.
 BUCKET_BYTES, MOST_BUCKETS = 32 << 20, 1 << 14
 #: The filters, as letters of their orders. ``short``: under 100 words. ``repetitive``: under 80 % of the words are
@@ -121,7 +123,7 @@ def write_matrix(texts: DataFrame, folder: str, flags: Callable[[np.ndarray, np.
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = min(MOST_BUCKETS, 1 + size // BUCKET_BYTES)
-    cut_shards(texts, count, flags, flag_types).write.parquet(f"{folder}/shards")
+    cut_shards(texts, count, flags, flag_types).write.option("maxRecordsPerFile", SHARDS_IN_FILE).parquet(f"{folder}/shards")
     shards = spark.read.parquet(f"{folder}/shards")
     number_words(shards, count).write.parquet(f"{folder}/numbers")
     numbers = spark.read.parquet(f"{folder}/numbers")
@@ -139,22 +141,22 @@ def write_matrix(texts: DataFrame, folder: str, flags: Callable[[np.ndarray, np.
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
-    """The matrix's documents with their number of words (``n_words``) and of different words (``n_different``)."""
+    """The matrix's documents with their number of words (``n_words``) and of different words (``n_different``).
+
+    Each shard is a group of its own, so a task holds one of them at a time.
+    """
     row_type = matrix.schema["documents"].dataType.elementType.simpleString()
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in range(len(batch)):
-                rows, ends, column, count, terms = (
-                    batch.column(c)[shard].values for c in ("documents", "ends", "column", "count", "terms"))
-                ends = np.concatenate([[0], ends.to_numpy()])
-                sums = np.concatenate([[0], np.cumsum(count.to_numpy(), dtype=np.int64)])
-                term = terms.to_numpy()[column.to_numpy()]
-                nonzero = np.concatenate([[0], np.cumsum((count.to_numpy() > 0) & (term >= 0))])
-                yield pa.RecordBatch.from_arrays([rows, pa.array(np.diff(sums[ends])), pa.array(np.diff(nonzero[ends]), pa.int64())],
-                                                 ["document", "n_words", "n_different"])
-
-    return matrix.select("documents", "ends", "column", "count", "terms").mapInArrow(
+    def summed(shard: pa.Table) -> pa.Table:
+        rows, ends, column, count, terms = (shard.column(c)[0].values for c in ("documents", "ends", "column", "count", "terms"))
+        ends = np.concatenate([[0], ends.to_numpy()])
+        sums = np.concatenate([[0], np.cumsum(count.to_numpy(), dtype=np.int64)])
+        term = terms.to_numpy()[column.to_numpy()]
+        nonzero = np.concatenate([[0], np.cumsum((count.to_numpy() > 0) & (term >= 0))])
+        return pa.table([rows, pa.array(np.diff(sums[ends])), pa.array(np.diff(nonzero[ends]), pa.int64())],
+                        ["document", "n_words", "n_different"])
+
+    return matrix.select("shard", "documents", "ends", "column", "count", "terms").groupBy("shard").applyInArrow(
         summed, f"document {row_type}, n_words long, n_different long").select("document.*", "n_words", "n_different")
 
 

@@ -4,6 +4,9 @@ import re
 from collections import Counter
 from itertools import permutations
 
+from pyspark.sql import functions as F
+
+from flowpulse.llm import filter_audit
 from flowpulse.llm.filter_audit import document_filter_audit, row_totals, write_matrix
 from flowpulse.session import new_run_dir
 
@@ -70,3 +73,14 @@ def test_matrix_numbers_every_word_once(spark):
             begin = end
     assert found == {1: {"a": 2, "b": 1}, 2: {}, 3: {"c": 1, "a": 1}, 4: {"B": 1, "b": 1}}
     assert {r.id: (r.n_words, r.n_different) for r in row_totals(matrix).collect()} == {1: (3, 2), 2: (0, 0), 3: (2, 2), 4: (2, 2)}
+
+
+def test_few_shards_are_in_memory_at_once(spark, monkeypatch):
+    monkeypatch.setattr(filter_audit, "SHARD_BYTES", 1)  # each text is a shard
+    texts = spark.createDataFrame([(k, "a b " * k) for k in range(1, 12)], "id long, text string").coalesce(1)
+    folder = new_run_dir(spark, "matrix_test")
+    matrix, _ = write_matrix(texts, folder)
+    files = spark.read.parquet(f"{folder}/shards").groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count"), F.sum("count")).first()[:] == (filter_audit.SHARDS_IN_FILE, 11)
+    totals = row_totals(matrix)
+    assert {r.id: (r.n_words, r.n_different) for r in totals.collect()} == {k: (2 * k, 2) for k in range(1, 12)}
