@@ -327,7 +327,7 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
 
     # Where a pair turned out not to be similar, it may have stood in for others that met with both. So look
     # again there: first with patterns that tell almost all sets apart, then at every pair not yet connected.
-    components = failed = checked = None
+    components = failed = None
     for wider, every in ((False, False), (True, False), (True, True)):
         if failed is None:
             labelled, entries = classes.withColumn("label", F.col("id")), classes.select("id", F.explode("entries").alias("entry"))
@@ -338,9 +338,11 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
                         .join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id")))
         pairs = candidates(meetings(entries, labelled), percent, every).checkpoint()
         found = verified(pairs, rows, size, percent).checkpoint()
-        checked = found if checked is None else checked.union(found)
-        if components is None or not found.filter("linked").isEmpty():
-            components = connected_components(checked.filter("linked"))
+        links = found.filter("linked").select("a", "b")
+        if components is None:
+            components = connected_components(links)
+        elif not links.isEmpty():
+            components = connected_components(links.union(components.select("node", "component")))
         failed = found.filter("not linked")
         if failed.isEmpty():
             break

@@ -20,3 +20,11 @@ def test_components(spark):
 
 def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_links_to_the_smallest_need_no_turn(spark, monkeypatch):
+    links = spark.createDataFrame([(2, 1), (3, 1), (9, 8), (8, 9)], "a long, b long")
+    written, checkpoint = [], type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda df, *a, **k: written.append(1) or checkpoint(df, *a, **k))
+    assert {r.node: r.component for r in connected_components(links).collect()} == {1: 1, 2: 1, 3: 1, 8: 8, 9: 8}
+    assert len(written) == 1
