@@ -192,10 +192,13 @@ def encode_texts(texts: DataFrame, key: str, folder: str | None = None, ranks: s
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(os.path.join(folder or os.environ["TOKENIZER_DIR"], ranks))
-        for batch in small_batches(batches):
-            ids = bpe.encode([text or "" for text in batch.column("text").to_pylist()])
-            columns = {key: batch.column(0), "ids": pa.array(ids, pa.binary())}
-            yield pa.RecordBatch.from_pydict(columns | ({"decoded": pa.array([bpe.decode(i) for i in ids], pa.binary())} if decode else {}))
+        try:
+            for batch in small_batches(batches):
+                ids = bpe.encode([text or "" for text in batch.column("text").to_pylist()])
+                columns = {key: batch.column(0), "ids": pa.array(ids, pa.binary())}
+                yield pa.RecordBatch.from_pydict(columns | ({"decoded": pa.array([bpe.decode(i) for i in ids], pa.binary())} if decode else {}))
+        finally:
+            bpe.seen.clear()  # the worker lives on and may do other work next
 
     return rows.mapInArrow(encoded, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids binary" + ", decoded binary" * decode)
 

@@ -4,11 +4,12 @@ import base64
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from flowpulse.llm.byte_bpe import RANKS, SPLIT, ByteBPE, decode_ids, encode_texts
+from flowpulse.llm.byte_bpe import RANKS, SPLIT, ByteBPE, byte_bpe, decode_ids, encode_texts
 from flowpulse.llm.token_counts import VOCABULARY, WordCounter, count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -68,3 +69,15 @@ def test_odd_rows(spark, odd_rows):
     assert sorted((str(r.doc_id), bytes(r.decoded)) for r in decoded) == [
         ("1", b""), ("2", b""), ("3", b"two words"), ("3", b"two words"), ("None", b"x")]
     assert count_tokens(odd_rows.limit(0), "doc_id").count() == encode_texts(odd_rows.limit(0), "doc_id").count() == 0
+
+
+def test_workers_forget_pieces_after_a_task(spark):
+    path = os.path.join(FOLDER, RANKS)
+    texts = spark.createDataFrame([(k, f"piece{k} of text") for k in range(40)], "id long, text string").repartition(4)
+    assert len(encode_texts(texts, "id").collect()) == 40
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(byte_bpe(path).seen)]})
+
+    assert {r.n for r in spark.range(0, 40, 1, 4).mapInArrow(remembered, "n long").collect()} == {0}
