@@ -2,9 +2,9 @@
 
 The perplexity comes from two models of the bytes that follow each other, and both count all documents. A
 modified Kneser-Ney model has 256**``ORDER`` n-grams at most and fits in memory. Longer n-grams correct it. Their
-number grows with the corpus, so they are split by hash: each task counts one part in a sorted array and
-sends back what its n-grams add to the documents. An n-gram isn't evidence for itself: one that occurs once
-is as likely as the short model says.
+number grows with the corpus, so they are split by the hash of their beginnings: each task counts one part in a
+sorted array, where the n-grams that begin alike are neighbours, and sends back what they add to the documents of
+each batch of texts. An n-gram isn't evidence for itself: one that occurs once is as likely as the short model says.
 Text that repeats itself or is in capitals is easier to predict than its language's prose, and tables
 and symbols are harder, so each language has a lower and an upper limit. Short texts vary more, so the
 limits are set by length too.
@@ -12,7 +12,10 @@ limits are set by length too.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,12 +34,12 @@ BAND = 1.75
 LEAST_DOCUMENTS = 30
 #: Bytes in a longer n-gram, and how many occurrences of its beginning the short model weighs as much as.
 LONG, PRIOR = 5, 5
-#: A key is a longer n-gram, or its beginning with another bit, times an odd number that spreads the keys.
-KEY_BITS = 8 * LONG + 1
-SPREAD, GATHER = (np.uint64(n) for n in (0x9E3779B97F4A7C15 % (1 << KEY_BITS), pow(0x9E3779B97F4A7C15, -1, 1 << KEY_BITS)))
-KEYS = np.uint64((1 << KEY_BITS) - 1)
+#: A key is a longer n-gram. Its beginning, all but the last byte, is multiplied by an odd number that spreads the keys.
+KEY_BITS, BEGIN_BITS = 8 * LONG, 8 * (LONG - 1)
+SPREAD, GATHER = (np.uint64(n) for n in (0x9E3779B1, pow(0x9E3779B1, -1, 1 << BEGIN_BITS)))
+BEGINS, LAST, TEXT_BITS = np.uint64((1 << BEGIN_BITS) - 1), np.uint64(8), np.uint64(64 - KEY_BITS)
 #: Bytes of text whose keys are sent together, and whose keys are counted in one part.
-SENT_TOGETHER, PART_BYTES = 1 << 21, 1 << 24
+SENT_TOGETHER, PART_BYTES = 1 << 21, 1 << 25
 #: So many keys that are common in one of ``LOOKED_AT`` texts are counted apart and known to all tasks.
 #: This only decides where a key is counted.
 MOST_COMMON, LOOKED_AT = 1 << 17, 16
@@ -76,6 +79,25 @@ class KneserNey:
             chance = (counts - discount) / total[context] + left[context] * self.probability(codes, order - 1)
             self.levels.append((codes, chance, contexts, left))
 
+    @cached_property
+    def following(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each known context is in a table, and the table: the probability of every byte after it."""
+        contexts = self.levels[-1][2]
+        place = np.full(1 << 8 * (ORDER - 1), -1, np.int32)
+        place[contexts] = np.arange(len(contexts))
+        return place, self.probability(((contexts[:, None] << 8) + np.arange(256)).ravel())
+
+    def chances(self, codes: np.ndarray) -> np.ndarray:
+        """``probability`` for many n-grams."""
+        place, table = self.following
+        at = place[(codes >> 8) & ((1 << 8 * (ORDER - 1)) - 1)]
+        if len(new := np.flatnonzero(at < 0)):
+            result = np.empty(len(codes))
+            result[new], known = self.probability(codes[new]), at >= 0
+            result[known] = table[(at[known] << 8) + (codes[known] & 255)]
+            return result
+        return table[(at << 8) + (codes & 255)]
+
     def probability(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
         if not order or not len(self.levels[order - 1][0]):
             return np.full(len(codes), 1 / 256)
@@ -107,25 +129,31 @@ def byte_chances(model: KneserNey, data: np.ndarray, at: np.ndarray) -> np.ndarr
     result, text = np.zeros(len(data)), owners(at)
     codes, _ = ngrams(data, at)
     last = np.flatnonzero(text[ORDER - 1:] == text[:max(len(text) - ORDER + 1, 0)]) + ORDER - 1
-    result[last] = np.log(model.probability(codes.astype(np.int64)))
+    result[last] = np.log(model.chances(codes.astype(np.int64)))
     return result
 
 
 def long_keys(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The sorted keys of all longer n-grams and their beginnings, each with its text in the bits below."""
+    """The sorted keys of all longer n-grams, each with its text in the bits below."""
     count, text = max(len(data) - LONG + 1, 0), owners(at)
-    codes = np.zeros(count, np.uint64)
-    for k in range(LONG):
-        codes = (codes << np.uint64(8)) | data[k:k + count]
+    begins = np.zeros(count, np.uint64)
+    for k in range(LONG - 1):
+        begins = (begins << np.uint64(8)) | data[k:k + count]
+    keys = ((begins * SPREAD & BEGINS) << LAST) | data[len(data) - count:]
     inside = text[:count] == text[len(data) - count:]
-    codes, text = codes[inside], text[:count][inside].astype(np.uint64)
-    keys = np.concatenate([codes, (codes >> np.uint64(8)) | np.uint64(1 << 8 * LONG)]) * SPREAD & KEYS
-    return np.sort((keys << np.uint64(64 - KEY_BITS)) | np.tile(text, 2))
+    return np.sort((keys[inside] << TEXT_BITS) | text[:count][inside].astype(np.uint64))
+
 
+def with_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of sorted keys, and how often each occurs."""
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(first, append=len(keys))
 
-def counted_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in small_batches(batches):
-        yield np.unique(long_keys(*utf8(batch.column("text"))) >> np.uint64(64 - KEY_BITS), return_counts=True)
+
+def begin_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The beginnings of sorted different keys, how often each occurs, and how many keys have it."""
+    begins, many = with_counts(keys >> LAST)
+    return begins, np.add.reduceat(counts, np.cumsum(many) - many) if len(many) else many, many
 
 
 def place_of(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -136,33 +164,55 @@ def place_of(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(known[at] == keys, at, len(known))
 
 
-def common_keys(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted common keys, and how often each occurs in all texts."""
+class CommonKeys(NamedTuple):
+    """Common keys and their beginnings, each sorted, and how often each occurs in all texts."""
+
+    keys: np.ndarray
+    times: np.ndarray
+    begins: np.ndarray
+    begin_times: np.ndarray
+
+
+def common_keys(texts: DataFrame) -> CommonKeys:
+    def batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in small_batches(batches):
+            yield with_counts(long_keys(*utf8(batch.column("text"))) >> TEXT_BITS)
+
     def noticed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in counted_keys(batches):
+        for keys, counts in batch_counts(batches):
             yield pa.RecordBatch.from_arrays([pa.array(keys[counts > 1].astype(np.int64)), pa.array(counts[counts > 1])], ["key", "count"])
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(common) + 1, np.int64)
-        for keys, counts in counted_keys(batches):
-            np.add.at(total, place_of(common, keys), counts)
-        yield pa.RecordBatch.from_arrays([pa.array(common.astype(np.int64)), pa.array(total[:-1])], ["key", "count"])
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, begin_total = np.zeros(len(common) + 1, np.int64), np.zeros(len(begins) + 1, np.int64)
+        for keys, counts in batch_counts(batches):
+            own, times, _ = begin_counts(keys, counts)
+            total[place_of(common, keys)] += counts  # keys of a batch are different; the last place is for all others
+            begin_total[place_of(begins, own)] += times
+        keys = np.append(common.astype(np.int64), begins.astype(np.int64) - (1 << BEGIN_BITS))
+        counts = np.append(total[:-1], begin_total[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(keys[counts > 0]), pa.array(counts[counts > 0])], ["key", "count"])
 
     def summed(rows: DataFrame, function) -> DataFrame:
         return rows.select("text").mapInArrow(function, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
     some = summed(texts.filter(F.pmod("row", F.lit(LOOKED_AT)) == 0), noticed).orderBy(F.desc("count"), "key").limit(MOST_COMMON)
     common = np.sort(some.toPandas()["key"].to_numpy(np.uint64))
-    table = summed(texts, counted).filter("count > 0").toPandas().sort_values("key")
-    return table["key"].to_numpy(np.uint64), table["count"].to_numpy(np.int64)
+    begins = np.unique(common >> LAST)
+    table = summed(texts, totals).toPandas().sort_values("key")
+    key, count = table["key"].to_numpy(np.int64), table["count"].to_numpy(np.int64)
+    begun = int(np.searchsorted(key, 0))  # beginnings have negative numbers
+    return CommonKeys(key[begun:].astype(np.uint64), count[begun:], (key[:begun] + (1 << BEGIN_BITS)).astype(np.uint64), count[:begun])
 
 
 def gain(model: KneserNey, keys: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """What each occurrence of a key adds to the log probability that a text has by the short model."""
-    codes = (keys * GATHER & KEYS).astype(np.int64)
-    begins = codes >= 1 << 8 * LONG
-    chance = np.where(begins, 1, model.probability(codes))
-    return np.log1p((count - 1) / (PRIOR * chance)) * np.where(begins, -1, 1)
+    """What each occurrence of a key adds to the log probability that a text has by the short model, but for its beginning."""
+    codes = ((keys >> LAST) * GATHER & BEGINS) << LAST | keys & np.uint64(255)
+    return np.log1p((count - 1) / (PRIOR * model.chances(codes.astype(np.int64))))
+
+
+def begin_gain(count: np.ndarray) -> np.ndarray:
+    """What each occurrence of a beginning adds."""
+    return -np.log1p((count - 1) / PRIOR)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -177,44 +227,66 @@ def unpack(data: bytes, count: int, kind: type) -> np.ndarray:
 
 
 def long_gains(texts: DataFrame, model: KneserNey) -> DataFrame:
-    """What the longer n-grams add to the log probability of a text: ``row`` and ``gain``, to be summed up, from ``row`` and ``text``."""
+    """What the longer n-grams add to the log probability of each text: ``row`` and ``gain``, from ``row`` and ``text``.
+
+    A part has one row for each batch of texts, with all that it adds to them, so the rows between tasks are few.
+    """
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    common, times = common_keys(texts)
-    common_gain = np.append(gain(model, common, times), 0)
-    names, kinds = ["part", "count", "rows", "keys", "texts"], [pa.int32(), pa.int64(), *[pa.binary()] * 3]
+    common = common_keys(texts)
+    common_gain, common_begin_gain = np.append(gain(model, common.keys, common.times), 0), np.append(begin_gain(common.begin_times), 0)
+    names, kinds = ["part", "batch", "count", "keys", "texts"], [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, most=SENT_TOGETHER):
             found = long_keys(*utf8(batch.column("text")))
-            keys, text = found >> np.uint64(64 - KEY_BITS), (found & np.uint64((1 << 64 - KEY_BITS) - 1)).astype(np.uint32)
-            place, rows = place_of(common, keys), batch.column("row").to_numpy()
-            own = np.bincount(text, common_gain[place], minlength=len(batch)).astype(float)
-            rare = place == len(common)
-            keys, text = keys[rare], text[rare]
-            ends = np.searchsorted(keys, [-(-(part << KEY_BITS) // parts) for part in range(parts + 1)])
-            sets = [(-1 - int(rows[0]) % parts, 0, rows.tobytes(), None, own.tobytes())]  # needs no more counting
+            text = (found & ((np.uint64(1) << TEXT_BITS) - np.uint64(1))).astype(np.uint32)
+            keys, counts = with_counts(found >> TEXT_BITS)
+            begins, _, many = begin_counts(keys, counts)
+            place = place_of(common.keys, keys)
+            own = common_gain[place] + np.repeat(common_begin_gain[place_of(common.begins, begins)], many)
+            own = np.bincount(text, np.repeat(own, counts), minlength=len(batch)).astype(float)
+            rare = np.repeat(place == len(common.keys), counts)
+            keys, text = np.repeat(keys, counts)[rare], text[rare]
+            rows = batch.column("row").to_numpy().tobytes()
+            name = int.from_bytes(hashlib.blake2b(rows, digest_size=8).digest(), "little", signed=True)
+            sets = [(-1 - name % parts, name, len(batch), rows, own.tobytes())]  # needs no more counting
+            # All keys with the same beginning are in one part.
+            ends = np.searchsorted(keys, np.array([-(-(part << BEGIN_BITS) // parts) << 8 for part in range(parts + 1)], np.uint64))
             for part, (a, b) in enumerate(zip(ends, ends[1:])):
                 if a < b:
-                    some, short = np.unique(text[a:b], return_inverse=True)
-                    sets.append((part, b - a, rows[some].tobytes(), pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(short.astype(np.uint32))))
+                    sets.append((part, name, b - a, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(text[a:b])))
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*sets), kinds)], names)
 
     def added(table: pa.Table) -> pa.Table:
-        part, counts, rows, keys, texts = (table.column(c).to_pylist() for c in names)
-        rows = [np.frombuffer(r, np.int64) for r in rows]
+        part, batch, counts, keys, texts = (table.column(c).to_pylist() for c in names)
         if part[0] < 0:
-            gains = np.concatenate([np.frombuffer(t, np.float64) for t in texts])
-        else:
-            first = np.cumsum([0, *map(len, rows)])
-            keys = np.concatenate([np.cumsum(unpack(k, n, np.uint64), dtype=np.uint64) for k, n in zip(keys, counts)])
-            text = np.concatenate([unpack(t, n, np.uint32) + f for t, n, f in zip(texts, counts, first)])
-            known, times = np.unique(keys, return_counts=True)
-            gains = np.bincount(text, gain(model, known, times)[np.searchsorted(known, keys)], minlength=int(first[-1]))
-        return pa.table({"row": np.concatenate(rows), "gain": gains})
-
-    return (texts.mapInArrow(sent, "part int, count long, rows binary, keys binary, texts binary")
-            .groupBy("part").applyInArrow(added, "row long, gain double"))
+            return pa.table({"batch": batch, "texts": pa.array(keys, pa.binary()), "gains": pa.array(texts, pa.binary()), "named": [True] * len(batch)})
+        keys = np.concatenate([np.cumsum(unpack(k, n, np.uint64), dtype=np.uint64) for k, n in zip(keys, counts)])
+        known, times = np.unique(keys, return_counts=True)
+        begins, begin_times, many = begin_counts(known, times)
+        begin_gains = np.where(place_of(common.begins, begins) < len(common.begins), 0, begin_gain(begin_times))
+        gains = (gain(model, known, times) + np.repeat(begin_gains, many))[np.searchsorted(known, keys)]
+        some, sums = [], []
+        for own, text, n in zip(np.split(gains, np.cumsum(counts)[:-1]), texts, counts):
+            total = np.bincount(unpack(text, n, np.uint32), own)
+            some.append(np.flatnonzero(total).astype(np.uint32))
+            sums.append(total[some[-1]])
+        return pa.table({"batch": batch, "texts": pa.array([t.tobytes() for t in some], pa.binary()),
+                         "gains": pa.array([g.tobytes() for g in sums], pa.binary()), "named": [False] * len(batch)})
+
+    def summed(table: pa.Table) -> pa.Table:
+        _, texts, gains, named = (c.to_pylist() for c in table.columns)
+        rows = np.frombuffer(texts[named.index(True)], np.int64)
+        total = np.zeros(len(rows))
+        for text, own, whole in zip(texts, gains, named):
+            total[slice(None) if whole else np.frombuffer(text, np.uint32)] += np.frombuffer(own, np.float64)
+        # Batches of the same rows have one name; each of them gets its part.
+        return pa.table({"row": np.tile(rows, sum(named)), "gain": np.tile(total / sum(named), sum(named))})
+
+    return (texts.mapInArrow(sent, "part int, batch long, count long, keys binary, texts binary")
+            .groupBy("part").applyInArrow(added, "batch long, texts binary, gains binary, named boolean")
+            .groupBy("batch").applyInArrow(summed, "row long, gain double"))
 
 
 def basic_counts(data: np.ndarray, at: np.ndarray) -> pd.DataFrame:

@@ -90,6 +90,16 @@ def test_longer_ngrams_are_counted_in_all_documents(spark, monkeypatch):
         assert got.get(row, 0) == pytest.approx(want, abs=1e-6)
 
 
+def test_a_text_gets_one_sum_from_all_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PART_BYTES", 500)
+    rng = random.Random(8)
+    rows = spark.createDataFrame([(k, "".join(rng.choice("abcde ") for _ in range(60))) for k in range(100)], "row long, text string").coalesce(1)
+    twice = rows.union(rows)  # two batches with the same rows
+    got = long_gains(twice, fit_perplexity(twice)).toPandas()
+    assert sorted(got["row"]) == sorted([*range(100)] * 2)
+    assert (got.groupby("row")["gain"].nunique() == 1).all()
+
+
 def test_what_only_longer_ngrams_tell_counts(spark):
     rng = random.Random(6)
     digits = [[rng.choice("123456789") for _ in range(80)] for _ in range(41)]
