@@ -27,8 +27,8 @@ from flowpulse.llm.tables import pick, read_corpus, small_batches
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Where texts are split before merging; no token crosses a split.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces that a worker remembers; when there are more it starts afresh.
-REMEMBERED_PIECES = 400_000
+#: Pieces that a worker remembers from batch to batch.
+REMEMBERED_PIECES = 100_000
 #: Cells of a matrix; more rows of a length go into further matrices.
 MATRIX_CELLS = 1 << 20
 #: Bytes from which a piece is merged by itself.
@@ -85,11 +85,18 @@ class ByteBPE:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         pieces = [self.split(text) for text in texts]
-        if len(self.seen) > REMEMBERED_PIECES:
+        different = set().union(*pieces)
+        new = different - self.seen.keys()
+        if 10 * len(new) > 9 * len(different):  # another kind of text: what is remembered is of little use
             self.seen.clear()
-        self.learn({p for text in pieces for p in text if p not in self.seen})
+            new = different
+        self.learn(new)
         found = self.seen.__getitem__
-        return [b"".join(map(found, text)) for text in pieces]
+        ids = [b"".join(map(found, text)) for text in pieces]
+        if len(self.seen) > REMEMBERED_PIECES:  # frequent pieces came in earlier batches
+            for piece in new:
+                del self.seen[piece]
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -47,7 +47,10 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = BATCH_BYTES,
                   rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most ``most`` bytes of text and ``rows`` rows, or one row."""
+    """The same rows in batches with at most ``most`` bytes of text and ``rows`` rows, or one row.
+
+    Memory of earlier batches goes back to the system: a worker lives on after its task, next to others.
+    """
     for batch in batches:
         _, at = utf8(batch.column(text))
         first = 0
@@ -55,6 +58,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text", most: i
             last = min(first + rows, max(first + 1, int(np.searchsorted(at, at[first] + most, "right")) - 1))
             yield batch.slice(first, last - first)
             first = last
+        pa.default_memory_pool().release_unused()
 
 
 def share_of(key: str, wanted: int, there: int) -> Column:

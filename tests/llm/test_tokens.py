@@ -81,3 +81,14 @@ def test_workers_forget_pieces_after_a_task(spark):
             yield pa.RecordBatch.from_pydict({"n": [len(byte_bpe(path).seen)]})
 
     assert {r.n for r in spark.range(0, 40, 1, 4).mapInArrow(remembered, "n long").collect()} == {0}
+
+
+def test_few_pieces_are_remembered_between_batches(monkeypatch):
+    monkeypatch.setattr("flowpulse.llm.byte_bpe.REMEMBERED_PIECES", 100)
+    path = os.path.join(FOLDER, RANKS)
+    bpe, fresh = ByteBPE(path), ByteBPE(path)
+    for first in range(0, 1000, 50):
+        texts = [f"the same words and x{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676)}q" for k in range(first, first + 50)]
+        assert bpe.encode(texts) == [fresh.encode([text])[0] for text in texts]
+        assert len(bpe.seen) <= 100
+        fresh.seen.clear()
