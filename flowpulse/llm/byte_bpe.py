@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowpulse.llm.tables import pick, read_corpus, small_batches
+from flowpulse.session import limit_batches
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Where texts are split before merging; no token crosses a split.
@@ -195,6 +196,7 @@ def encode_texts(texts: DataFrame, key: str, folder: str | None = None, ranks: s
     are encoded one by one. ``folder`` holds the rank file on every executor; by default TOKENIZER_DIR
     names it there. With ``decode``, ``decoded`` has the bytes that the ids stand for, as ``decode_ids`` gives them.
     """
+    limit_batches(texts.sparkSession)
     rows = pick(texts, key, "text")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from flowpulse.llm.tables import pick, read_corpus, small_batches, utf8
 from flowpulse.llm.words import Words, shingles, split_words
+from flowpulse.session import limit_batches
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -138,6 +139,7 @@ def find_leaks(texts: DataFrame, key: str, items: DataFrame, item_key: str) -> D
     ``SIMILARITY`` or more with it. Null and empty texts hold nothing. Items without a key or text, or with
     fewer than five words, aren't looked for; see ``unsearched_items``. Repeated rows are searched one by one.
     """
+    limit_batches(texts.sparkSession)
     rows, benchmark = pick(texts, key, "text"), pick(items, item_key, "text").dropna()
     parts = -(-max(benchmark.count(), 1) // ITEMS_AT_ONCE)
     kind, item_kind = rows.schema[key].dataType.simpleString(), benchmark.schema[item_key].dataType.simpleString()

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowpulse.llm.tables import pick, read_corpus, share_of, small_batches, utf8
+from flowpulse.session import limit_batches
 
 COLUMNS = 4096
 CENTROIDS = 3
@@ -149,6 +150,7 @@ def in_known_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
             letters = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False)
             yield batch.filter(pc.and_(letters, pa.array(~model.nearest(batch.column("text"))[2])))
 
+    limit_batches(texts.sparkSession)
     return texts.mapInArrow(kept, texts.schema)
 
 

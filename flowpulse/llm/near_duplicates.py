@@ -24,7 +24,7 @@ from flowpulse.llm.components import connected_components
 from flowpulse.llm.filters import membership_filter, passes, without_keys
 from flowpulse.llm.tables import pick, read_corpus, small_batches, utf8, with_row_key
 from flowpulse.llm.words import LOWER, mix, shingles, split_words
-from flowpulse.session import work_dir
+from flowpulse.session import limit_batches, work_dir
 
 #: Shingles that are counted together when looking for frequent ones, and how often one must occur among them.
 COUNTED_TOGETHER, FREQUENT_TOGETHER = 1 << 21, 3
@@ -318,6 +318,7 @@ def near_duplicates(texts: DataFrame, key: str, size: int = 5, percent: int = 80
     rows without a key are compared too, and ``component`` passes over them. Texts of any length are compared whole.
     """
     work_dir(texts.sparkSession)
+    limit_batches(texts.sparkSession)
     keyed, row = with_row_key(pick(texts, key, "text"), key, "text")
     rows = keyed.select(F.col(row).alias("id"), F.col(key).cast("long").alias("key"), "text")
     described = describe_sets(rows, size, percent, frequent_shingles(rows, size)).checkpoint()

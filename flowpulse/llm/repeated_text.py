@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from flowpulse.llm.filters import membership_filter, passes
 from flowpulse.llm.tables import read_corpus, small_batches, utf8
 from flowpulse.llm.words import ODD, hash_runs
-from flowpulse.session import work_dir
+from flowpulse.session import limit_batches, work_dir
 
 LENGTH = 200
 RUN = 100
@@ -265,6 +265,7 @@ def remove_repeats(texts: DataFrame, key: str, length: int = LENGTH) -> DataFram
     of bytes that went. Repeated rows are copies of each other.
     """
     work_dir(texts.sparkSession)
+    limit_batches(texts.sparkSession)
     named = texts.toDF(*(f"c{i}" for i in range(len(texts.columns))))
     text, name = (named[f"c{texts.columns.index(c)}"] for c in ("text", key))
     other = F.struct(*(named[f"c{i}"].alias(c) for i, c in enumerate(texts.columns) if c != "text"))

@@ -12,8 +12,8 @@ import numpy as np
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-#: Bytes that are hashed at once.
-BLOCK = 1 << 20
+#: Bytes that are hashed at once; each takes about 50 bytes of memory meanwhile.
+BLOCK = 1 << 16
 ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                               0xA0761D6478BD642F)]
 

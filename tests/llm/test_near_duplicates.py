@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowpulse.llm.near_duplicates import Patterns, bit_pattern, index_entries, near_duplicates
@@ -60,3 +61,25 @@ def test_components_are_those_of_all_pairs(spark):
     assert len(got) == len(rows) + 1
     assert {r.doc_id: (r.shingles, r.component) for r in got} == brute_force(rows, 4, 85)
     assert near_duplicates(texts.limit(0), "doc_id").collect() == []
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    """Many long texts aren't held at once; a session's own limit stays."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 4000, 1, 1).selectExpr("id", "repeat(concat('word', id, ' '), 1000) AS text")
+    try:
+        spark.conf.unset(key)
+        assert near_duplicates(texts.limit(3), "id").count() == 3
+        found = [row["size"] for row in texts.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) > 30e6 and max(found) < 5e6
+        spark.conf.set(key, "1m")
+        near_duplicates(texts.limit(3), "id")
+        assert spark.conf.get(key) == "1m"
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
