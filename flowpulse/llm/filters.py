@@ -22,9 +22,9 @@ def bit_of(column: str) -> Column:
 def membership_filter(rows: DataFrame, column: str) -> np.ndarray:
     """A bit set for every hash in ``column``."""
     words = (rows.select(F.shiftright(bit_of(column), 5).alias("word"), (bit_of(column) % 32).cast("int").alias("bit"))
-             .groupBy("word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "bit")).alias("bits")).toPandas())
+             .groupBy("word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "bit")).alias("bits")).toArrow())
     table = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     while len(table) > 64 and 32 * len(table) > 2 * SPARE_BITS * int(np.bitwise_count(table).sum()):
         table = table[:len(table) // 2] | table[len(table) // 2:]
     return table

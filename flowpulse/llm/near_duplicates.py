@@ -72,8 +72,8 @@ def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
 
     rows = (texts.select("text").mapInArrow(counted, "shingle long, documents long").groupBy("shingle")
             .agg(F.sum("documents").alias("documents")).filter(F.col("documents") > FREQUENT)
-            .orderBy(F.desc("documents"), "shingle").limit(MOST_FREQUENT).select("shingle").toPandas())
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+            .orderBy(F.desc("documents"), "shingle").limit(MOST_FREQUENT).select("shingle").toArrow())
+    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
 def index_entries(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:

@@ -2,11 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from flowpulse.llm.filters import membership_filter, passes
 from flowpulse.llm.near_duplicates import Patterns, bit_pattern, index_entries, near_duplicates
 
 
@@ -83,3 +86,14 @@ def test_long_texts_reach_workers_in_small_batches(spark):
         assert spark.conf.get(key) == "1m"
     finally:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def test_filter_of_many_hashes_takes_little_memory_of_the_driver(spark):
+    hashes = spark.range(200_000).select(F.xxhash64("id").alias("hash"))
+    tracemalloc.start()
+    try:
+        table = membership_filter(hashes, "hash")
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+    assert passes(table, hashes.toArrow()["hash"].to_numpy()).all()
