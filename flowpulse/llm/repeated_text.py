@@ -66,13 +66,30 @@ def run_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each ``width`` neighbouring values, from running minima inside blocks of that width."""
-    blocks = np.full(-(-len(values) // width) * width, np.uint64(2**64 - 1))
-    blocks[:len(values)] = values
-    blocks = blocks.reshape(-1, width)
-    up = np.minimum.accumulate(blocks, axis=1).ravel()
-    down = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(down[:len(values) - width + 1], up[width - 1:len(values)])
+    """The least of each ``width`` neighbouring values, from the least of half as many."""
+    if width == 1:
+        return values
+    half = (width + 1) // 2
+    least = sliding_least(values, half)
+    return np.minimum(least[:len(least) - width + half], least[width - half:])
+
+
+def times_inside(runs: np.ndarray, start: np.ndarray, end: np.ndarray, key: np.ndarray, width: int) -> np.ndarray:
+    """How often each ``key`` is among the runs from ``start`` to ``end``, where it is the least of ``width`` neighbours.
+
+    So it is also the least of half as many on one side, which few runs are.
+    """
+    half = (width + 1) // 2
+    least = sliding_least(runs, half)
+    low = np.zeros(len(runs), bool)
+    low[:len(least)] = least == runs[:len(least)]
+    low[half - 1:] |= least == runs[half - 1:]
+    places = np.flatnonzero(low)
+    first = np.searchsorted(places, start)
+    count = np.searchsorted(places, end) - first
+    owner = np.repeat(np.arange(len(start)), count)
+    inside = places[np.arange(len(owner)) + np.repeat(first - np.cumsum(count) + count, count)]
+    return np.bincount(owner[runs[inside] == key[owner]], minlength=len(start))
 
 
 def fragments(data: np.ndarray, at: np.ndarray, length: int) -> Fragments:
@@ -91,9 +108,7 @@ def fragments(data: np.ndarray, at: np.ndarray, length: int) -> Fragments:
     part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     text, first, count = (np.repeat(x, pieces) for x in (text, begins, count))
     first, count = first + part * width, np.minimum(count - part * width, width)
-    near = np.arange(2 * width - 1)
-    here = runs[np.minimum(first[:, None] + near, len(runs) - 1)] == keys[first][:, None]
-    times = np.count_nonzero(here & (near < count[:, None] + width - 1), axis=1)
+    times = times_inside(runs, first, first + count + width - 1, keys[first], width)
     return Fragments(keys[first], text, first - at[text], count, times)
 
 
@@ -110,34 +125,31 @@ def repeated_in(texts: list[bytes], length: int) -> list[np.ndarray]:
     columns[(columns == 0) & (np.arange(longest) < sizes[:, None])] = 0xFF
     columns = np.hstack([columns, np.zeros((count, 1), np.uint8)]).T.copy()  # round, text
 
-    bwt, shared = columns[0].copy(), np.zeros(count, np.uint8)
+    bwt, shared = columns[0].copy(), np.zeros(count + 1, np.uint8)  # what a suffix shares with the one before it; 0 at the end
     place, active = np.arange(count), np.arange(count)
     for step in range(1, longest + 1):
-        going = bwt[place] != END
-        place, active = place[going], active[going]
         order = np.argsort(bwt, kind="stable")  # the suffixes by their preceding symbol: where each one's extension goes
-        target = np.empty(len(bwt), np.int64)
-        target[order] = np.arange(len(bwt))
+        text, latest = np.empty(len(bwt), np.int64), np.zeros(len(bwt), bool)
+        text[place], latest[place] = active, bwt[place] != END
+        nth = np.flatnonzero(latest[order])
+        place = order[nth]
+        active = text[place]
         ended = int(np.count_nonzero(bwt == END))
-        nth = target[place]
         new = nth - ended + count
         size = len(bwt) + len(place)
 
-        grown, grown_shared = np.empty(size, np.uint8), np.empty(size, np.uint8)
+        grown, grown_shared = np.empty(size, np.uint8), np.zeros(size + 1, np.uint8)
         old = np.ones(size, bool)
         old[new] = False
         grown[old], grown[new] = bwt, columns[step][active]
-        grown_shared[old] = shared
+        grown_shared[:-1][old] = shared[:-1]
         before = order[np.maximum(nth - 1, 0)]
         after = order[np.minimum(nth + 1, len(bwt) - 1)]
         grown_shared[new] = prefix_shared(shared, before, place, bwt, length)
-        follows = (after > place) & (bwt[after] == bwt[place])
-        grown_shared[new[follows] + 1] = prefix_shared(shared, place[follows], after[follows], bwt, length)
-        ends = new[~follows] + 1
-        grown_shared[ends[ends < size]] = 0
+        grown_shared[new + 1] = prefix_shared(shared, place, after, bwt, length)
         bwt, shared, place = grown, grown_shared, new
 
-    enough = np.append(shared >= length, False)
+    enough = shared >= length
     repeated = enough[:-1] | enough[1:]
     order = np.argsort(bwt, kind="stable")
     target = np.empty(len(bwt), np.int64)
@@ -156,16 +168,48 @@ def prefix_shared(shared: np.ndarray, one: np.ndarray, two: np.ndarray, bwt: np.
     if not len(one):
         return np.zeros(0, np.uint8)
     same = (one < two) & (bwt[one] == bwt[two])
-    order = np.argsort(-two)  # backwards, so that what lies between two ranges isn't read
-    bounds = np.stack([np.where(same, one + 1, two), two + 1], axis=1)[order].ravel()
-    least = np.minimum.reduceat(np.append(shared, 0), bounds)[::2]
-    result = np.empty(len(one), np.uint8)
-    result[order] = np.minimum(least, most - 1) + 1
-    return np.where(same, result, 0)
+    bounds = np.stack([np.where(same, one + 1, two), two + 1], axis=1)
+    least = np.minimum.reduceat(shared, bounds[::-1].ravel())[::2][::-1]  # backwards, so that little between two ranges is read
+    return np.where(same, np.minimum(least, most - 1) + 1, 0)
+
+
+def range_batch(row, first, after) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (row, first, after)], ["row", "first", "after"])
+
+
+def fragment_batch(*columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "row", "first", "again", "fragment"])
+
+
+def string_keys(data: np.ndarray, start: np.ndarray, row: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the strings that begin at ``start``, equal for equal strings, and which of these occur more than once here.
+
+    Only one of several equal strings gets their key. The others are known to be repeated and get any key,
+    so that the rows of a frequent string don't all meet in one task.
+    """
+    hashes = hash_runs(data, start, start + length).view(np.int64)
+    _, one, which, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    keys = row ^ start
+    keys[one] = hashes[one]
+    return keys, count[which] > 1
+
+
+def repeated_strings(last: list[np.ndarray], batch: pa.RecordBatch) -> tuple[list[np.ndarray], pa.RecordBatch]:
+    """Ranges of single strings, sorted by key, that are known to be repeated or share their key.
+
+    The last string waits for the next batch, which may begin with the same key.
+    """
+    columns = [c.to_numpy(False) for c in batch.columns[:4]]
+    key, row, first, again = (np.concatenate(x) for x in zip(last, columns)) if last else (c.copy() for c in columns)
+    same = key[1:] == key[:-1]
+    again[1:] |= same
+    again[:-1] |= same
+    found = np.flatnonzero(again[:-1])
+    return [x[-1:] for x in (key, row, first, again)], range_batch(row[found], first[found], first[found] + 1)
 
 
 def repeated_fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Ranges of repeated strings (row, first, after) from fragments that come sorted by key."""
+    """Ranges of repeated strings (row, first, after) from fragments, and single strings without one, that come sorted by key."""
     found: list[tuple[int, int, int]] = []
     held: dict[bytes, list[tuple[int, int]]] = {}  # places of each different fragment of finished keys
     own: dict[bytes, list[tuple[int, int]]] = {}  # and of the current key
@@ -186,14 +230,18 @@ def repeated_fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
                     breaks = np.flatnonzero(np.diff(strings) > 1)
                     for a, b in zip(strings[np.append(0, breaks + 1)], strings[np.append(breaks, -1)]):
                         found.append((row, first + int(a), first + int(b) + 1))
-        batch = pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(3)], ["row", "first", "after"])
+        batch = range_batch(*([f[k] for f in found] for k in range(3)))
         found.clear()
         held.clear()
         return batch
 
-    last, periodic = None, False
+    last, periodic, last_string = None, False, []
     for batch in batches:
-        for key, row, first, again, text in zip(*(c.to_pylist() for c in batch.columns)):
+        alone = batch.column("fragment").is_null()
+        if alone.true_count:
+            last_string, ranges = repeated_strings(last_string, batch.filter(alone))
+            yield ranges
+        for key, row, first, again, text in zip(*(c.to_pylist() for c in batch.filter(batch.column("fragment").is_valid()).columns)):
             if key != last:
                 close_key(periodic)
                 if len(held) >= COLLECTION:
@@ -203,6 +251,9 @@ def repeated_fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
             periodic |= again
     close_key(periodic)
     yield compare()
+    if last_string:
+        _, row, first, again = last_string
+        yield range_batch(row[again], first[again], first[again] + 1)
 
 
 def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
@@ -230,31 +281,23 @@ def repeated_ranges(rows: DataFrame, length: int) -> DataFrame:
               .filter("times > 1").checkpoint())
     shared, crowded = membership_filter(counts, "key"), membership_filter(counts.filter(F.col("fragments") > MOST_TOGETHER), "key")
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, data, at, found in split(batches):
-            key = found.key.view(np.int64)
-            some = np.flatnonzero(passes(shared, key) & ~passes(crowded, key))
-            start = at[found.text[some]] + found.first[some]
-            strings = [data[a:b].tobytes() for a, b in zip(start, start + found.count[some] + length - 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(key[some]), pa.array(row[found.text[some]]), pa.array(found.first[some]),
-                                              pa.array(found.times[some] > 1), pa.array(strings, pa.binary())],
-                                             ["key", "row", "first", "again", "fragment"])
-
-    def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, data, at, found in split(batches):
-            some = np.flatnonzero(passes(crowded, found.key.view(np.int64)))
-            count = found.count[some]
-            first = np.repeat(found.first[some], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            text = np.repeat(found.text[some], count)
-            start = at[text] + first
-            yield pa.RecordBatch.from_arrays([pa.array(hash_runs(data, start, start + length).view(np.int64)), pa.array(row[text]),
-                                              pa.array(first)], ["string", "row", "first"])
-
-    met = (long.mapInArrow(texts, "key long, row long, first long, again boolean, fragment binary").repartition("key").sortWithinPartitions("key")
-           .mapInArrow(lambda batches: repeated_fragments(batches, length), "row long, first long, after long"))
-    single = long.mapInArrow(single_strings, "string long, row long, first long")
-    again = single.groupBy("string").count().filter("count > 1").select("string")
-    return whole.union(met).union(single.join(again, "string").select("row", "first", (F.col("first") + 1).alias("after")))
+            key, row = found.key.view(np.int64), row[found.text]
+            start, many = at[found.text] + found.first, passes(crowded, key)
+            some = np.flatnonzero(passes(shared, key) & ~many)
+            texts = [data[a:b].tobytes() for a, b in zip(start[some], start[some] + found.count[some] + length - 1)]
+            yield fragment_batch(key[some], row[some], found.first[some], found.times[some] > 1, pa.array(texts, pa.binary()))
+            if many.any():
+                count = found.count[many]
+                step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                row, first, start = (np.repeat(x[many], count) for x in (row, found.first, start))
+                key, again = string_keys(data, start + step, row, length)
+                yield fragment_batch(key, row, first + step, again, pa.nulls(len(key), pa.binary()))
+
+    return whole.union(long.mapInArrow(strings, "key long, row long, first long, again boolean, fragment binary")
+                       .repartition("key").sortWithinPartitions("key")
+                       .mapInArrow(lambda batches: repeated_fragments(batches, length), "row long, first long, after long"))
 
 
 def remove_repeats(texts: DataFrame, key: str, length: int = LENGTH) -> DataFrame:

@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from flowpulse.llm.repeated_text import fragments, remove_repeats, repeated_in
+from flowpulse.llm import repeated_text
+from flowpulse.llm.repeated_text import RUN, fragments, remove_repeats, repeated_in
 from flowpulse.llm.tables import utf8
 
 
@@ -37,6 +38,17 @@ def test_fragments_hold_every_string_once():
     assert strings == Counter((t, i) for t, text in enumerate(texts) for i in range(len(text or "") - 199))
 
 
+def test_fragments_count_the_run_behind_their_key():
+    rng = random.Random(4)
+    texts = ["ab" * 300, "".join(rng.choice("abc") for _ in range(2000)), "".join(rng.choice("abc") for _ in range(130)) * 9]
+    data, at = utf8(pa.array(texts))
+    found = fragments(data, at, 200)
+    hashes = repeated_text.run_hashes(data)
+    start = at[found.text] + found.first
+    assert found.times.tolist() == [int((hashes[a:a + n + 200 - RUN] == k).sum()) for a, n, k in zip(start, found.count, found.key)]
+    assert found.times.max() > 1
+
+
 def check(spark, rows):
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").collect()
     raw = [(text or "").encode() for _, text in rows]
@@ -64,3 +76,18 @@ def test_odd_rows(spark):
 def test_documents(spark, data_dir):
     rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet")).select("doc_id", "text").collect()
     check(spark, [tuple(r) for r in rows])
+
+
+def test_keys_with_many_fragments(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "MOST_TOGETHER", 3)
+    rng = random.Random(5)
+    words = ["".join(rng.choice("aeioulmnprst") for _ in range(rng.randint(2, 9))) for _ in range(3000)]
+    passage, rare = " ".join(words[:70]), " ".join(words[70:130])
+    rows = [(n, " ".join(rng.choices(words, k=60)) + passage[n % 7:] + " ".join(rng.choices(words, k=50))) for n in range(40)]
+    check(spark, [*rows, (40, rare + "!" + rare), (41, "ha " * 300), (42, passage[:210] + "?")])
+
+
+def test_texts_are_cut_once_after_their_keys_are_counted(spark):
+    rows = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    plan = remove_repeats(rows, "doc_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 3  # cut texts, compare their fragments, remove what is repeated
